@@ -1,0 +1,22 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str],
+                 broadcast_limit: int, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only below a checked size.
+
+    ``small`` is counted first (it should be materialised, so this is cheap).
+    Below ``broadcast_limit`` rows it is broadcast and ``big`` is not
+    shuffled; otherwise a shuffled join is left to adaptive execution,
+    which also splits skewed keys.
+    """
+    if small.count() <= broadcast_limit:
+        return big.join(F.broadcast(small), list(keys), how)
+    return big.join(small, list(keys), how)
