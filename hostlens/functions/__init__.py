@@ -7,6 +7,8 @@ from hostlens.functions.time import (
     floor_to_seconds,
     hour_of_day_utc,
     parse_event_time,
+    utc_date,
+    utc_text,
 )
 
 __all__ = [
@@ -19,4 +21,6 @@ __all__ = [
     "hour_of_day_utc",
     "last_chars",
     "parse_event_time",
+    "utc_date",
+    "utc_text",
 ]

@@ -44,3 +44,26 @@ def hour_of_day_utc(ts: Column) -> Column:
     in_day = F.pmod(micros, F.lit(86_400 * _MICROS_PER_SECOND))
     hour_us = 3_600 * _MICROS_PER_SECOND
     return ((in_day - F.pmod(in_day, F.lit(hour_us))) / F.lit(hour_us)).cast("long")
+
+
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Universal", "Zulu"}
+
+
+def utc_text(df_or_spark, ts: Column, pattern: str) -> Column:
+    """Format ``ts`` as its UTC wall-clock text with a datetime ``pattern``.
+
+    ``date_format`` renders in the session zone; when that is not UTC the
+    instant is shifted first so the text still shows UTC.
+    """
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone in _UTC_NAMES:
+        return F.date_format(ts, pattern)
+    return F.date_format(F.to_utc_timestamp(ts, zone), pattern)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    micros = F.unix_micros(ts)
+    day_us = 86_400 * _MICROS_PER_SECOND
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day_us))) / F.lit(day_us)).cast("int"))

@@ -8,13 +8,22 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
+from hostlens.operators import approx as A
+from hostlens.operators import graph as G
+from hostlens.operators import hunting as H
 from hostlens.operators import normalize as N
+from hostlens.operators import quality as Q
+from hostlens.operators import reports as R
 from hostlens.operators import windows as W
 from hostlens.plans.analysis import EndpointAnalysis
+from hostlens.session import ensure_checkpoint_dir, fresh_dir
+from hostlens.sinks import exports as X
+from hostlens.sources import archives as ARC
+from hostlens.sources import snapshot as SNAP
 from hostlens.sources import tables
 
 
@@ -95,3 +104,240 @@ def suspicious_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid event inside a suspicious window, with that window's verdict."""
     return analysis(spark, data_dir).threats
+
+
+# -- reports ---------------------------------------------------------------------
+
+def rule_evidence_top_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen host windows with the most weighted rule evidence, and why."""
+    a = analysis(spark, data_dir)
+    ranked = R.ranked_top(
+        a.evidence.join(a.windows.select("_host", "time_window", "total_events"),
+                        ["_host", "time_window"]),
+        [F.col("rule_score").desc(), F.col("_host").asc(), F.col("time_window").asc()], 15)
+    return ranked.select("rank", "_host", "time_window", "rule_score", "top_reasons", "total_events")
+
+
+def top_windows_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's three windows with the most weighted rule evidence."""
+    ev = analysis(spark, data_dir).evidence
+    # The window table has one row per host and five minutes, so ranking
+    # within a host is bounded by the time span.
+    w = Window.partitionBy("_host").orderBy(F.col("rule_score").desc(), F.col("time_window").asc())
+    return (ev.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= 3)
+            .select("_host", "rank", "time_window", "rule_score", "top_reasons"))
+
+
+def threat_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicious host windows per five-minute window start."""
+    return R.threat_timeline(analysis(spark, data_dir).suspicious)
+
+
+def top_suspicious_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hosts with the most suspicious windows."""
+    return R.top_suspicious_hosts(analysis(spark, data_dir).suspicious)
+
+
+def event_id_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent event IDs among valid events, labelled."""
+    return R.event_id_distribution(analysis(spark, data_dir).normalized)
+
+
+def rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total hits of each detection rule over all valid events."""
+    return R.rule_breakdown(analysis(spark, data_dir).detected)
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of window anomaly scores for normal and anomalous windows."""
+    return R.score_histogram(analysis(spark, data_dir).scored)
+
+
+def top_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most severe suspicious windows, formatted for analysts."""
+    a = analysis(spark, data_dir)
+    return R.top_windows(a.scored, a.suspicious.count())
+
+
+def top_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty threat events with the highest event rule score, formatted."""
+    a = analysis(spark, data_dir)
+    suspicious_events = a.suspicious.agg(F.count(F.lit(1))).first()[0]
+    return R.top_threat_events(a.threats, a.detected, suspicious_events)
+
+
+def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals of the run."""
+    return R.summary_kpis(analysis(spark, data_dir).scored)
+
+
+def feature_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's mean over anomalous windows lies from its overall mean."""
+    return R.feature_deviation(analysis(spark, data_dir).scored)
+
+
+def top_processes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten process images with the most valid events."""
+    return R.ranked_groups(analysis(spark, data_dir).detected, "_process")
+
+
+def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most valid events."""
+    return R.ranked_groups(analysis(spark, data_dir).detected, "_user")
+
+
+# -- hunting -----------------------------------------------------------------------
+
+def lsass_access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LSASS accesses per host and accessing process."""
+    return H.lsass_access_summary(analysis(spark, data_dir).detected)
+
+
+def rule_severity_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert events per host graded by their highest rule severity."""
+    return H.rule_severity_events(analysis(spark, data_dir).detected)
+
+
+def rule_hits_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, alerts and rule hits per host and event ID with subtotals."""
+    return H.rule_hits_rollup(analysis(spark, data_dir).detected)
+
+
+def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's events and alerts by UTC hour of day."""
+    return H.hourly_activity_profile(analysis(spark, data_dir).detected)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collector lag per host, to tune stream lateness bounds."""
+    return H.late_arrivals(analysis(spark, data_dir, keep=("received_at",)).normalized)
+
+
+def new_process_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process images new to a host on the last day of data."""
+    return H.new_process_images(analysis(spark, data_dir).normalized)
+
+
+def rare_process_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process images seen on at most two hosts."""
+    return H.rare_process_images(analysis(spark, data_dir).normalized)
+
+
+def host_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One triage line per host."""
+    a = analysis(spark, data_dir)
+    return H.host_risk_summary(a.detected, a.windows, a.evidence)
+
+
+def host_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host window against the host's previous active window."""
+    a = analysis(spark, data_dir)
+    return H.host_window_change(a.windows, a.evidence)
+
+
+def host_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host activity split into sessions by fifteen idle minutes."""
+    return H.host_activity_sessions(analysis(spark, data_dir).detected, 15)
+
+
+def alert_context_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host activity in the minute before each LSASS access."""
+    return H.alert_context_events(analysis(spark, data_dir).detected, 60)
+
+
+def lsass_access_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest earlier creation of the process behind each LSASS access."""
+    return H.lsass_access_context(analysis(spark, data_dir).detected)
+
+
+def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process ancestry to the oldest known ancestor."""
+    a = analysis(spark, data_dir, keep=("process_guid", "parent_process_guid"))
+    return G.process_lineage(a.detected)
+
+
+def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts reachable over network connections from compromised-looking hosts."""
+    a = analysis(spark, data_dir, keep=("destination_hostname",))
+    return G.lateral_movement_reach(a.detected)
+
+
+# -- approximate -------------------------------------------------------------------
+
+def approx_distinct_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct processes, users and command lines per host and day."""
+    return A.approx_distinct_per_host(analysis(spark, data_dir).normalized)
+
+
+def heavy_hitter_command_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent command lines, estimated in one pass."""
+    return A.heavy_hitter_command_lines(analysis(spark, data_dir).normalized)
+
+
+def cmd_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate command-length percentiles per host."""
+    return A.cmd_length_quantiles(analysis(spark, data_dir).detected)
+
+
+def approx_anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th-percentile anomaly threshold and the windows below it."""
+    return A.approx_anomaly_threshold(analysis(spark, data_dir).scored)
+
+
+# -- input quality -------------------------------------------------------------------
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with repeated deliveries removed, written and normalised."""
+    raw = tables.endpoint_events(spark, data_dir)
+    out = fresh_dir(spark, "dedupe_events")
+    Q.dedupe_records(raw).write.mode("overwrite").parquet(out)
+    deduped = spark.read.parquet(out)
+    return N.normalize_events(deduped, keep=("received_at", "event_record_id")).select(
+        "event_time", "received_at", "event_record_id", "event_id", "_process", "_parent",
+        "_cmd", "_host", "_user", "_image_loaded", "_target_image", "_target_filename",
+        "signed", "signature_status", "hashes")
+
+
+def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the analysis drops or defaults, with reasons; writes clean and quarantine tables."""
+    raw = tables.endpoint_events(spark, data_dir)
+    out = fresh_dir(spark, "quarantine")
+    Q.valid_records(raw).write.mode("overwrite").parquet(f"{out}/clean")
+    Q.quarantine_reasons(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def field_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source fields are filled per channel and event type."""
+    return Q.field_coverage_profile(tables.endpoint_events(spark, data_dir))
+
+
+# -- archives and snapshots ------------------------------------------------------------
+
+def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive: readable or not, members, parsed and quarantined lines."""
+    return ARC.archive_ingest_report(tables.archive_files(spark, data_dir))
+
+
+def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per refresh request: snapshot reused, rebuilt or failed; writes snapshots and manifest."""
+    archives = tables.archive_files(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    report = ARC.archive_ingest_report(archives).checkpoint(eager=True)
+    plan = SNAP.refresh_plan(tables.refresh_requests(spark, data_dir), report).checkpoint(eager=True)
+    SNAP.write_snapshots(plan, ARC.ingest_archives(archives), fresh_dir(spark, "snapshots"))
+    return plan.select("request_id", "snapshot", "outcome", "snapshot_rows")
+
+
+# -- exports -----------------------------------------------------------------------------
+
+def export_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threat-event alert records written as CSV, returned as read back."""
+    records = analysis(spark, data_dir).threats.select(*EXPORT_CSV_COLUMNS)
+    out = fresh_dir(spark, "alerts_csv")
+    X.export_csv(records, out)
+    return X.read_csv_text(spark, out, EXPORT_CSV_COLUMNS)
+
+
+EXPORT_CSV_COLUMNS = ("event_time", "_host", "event_id", "_process", "_parent", "_cmd",
+                      "rule_score", "is_alert", "anomaly_score", "severity", "top_reasons")

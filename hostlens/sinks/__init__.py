@@ -1,0 +1 @@
+"""Distributed writers for the analysis results."""
