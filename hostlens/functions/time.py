@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date, 'T' or a space, time, optional fraction,
 # optional zone 'Z' or +HH:MM / -HH:MM. Anything else is not a valid time.
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -26,8 +25,11 @@ def parse_event_time(text: Column) -> Column:
     truncate to microseconds. Epoch digits are not accepted.
     """
     s = text.cast("string")
-    iso = F.regexp_replace(s, " ", "T")
-    zoned = F.when(s.rlike(_ZONE_SUFFIX), iso).otherwise(F.concat(iso, F.lit("Z")))
+    # Once the shape is valid, the separator is character 11 and an offset
+    # zone puts its sign six characters from the end.
+    iso = F.overlay(s, F.lit("T"), 11, 1)
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, iso).otherwise(F.concat(iso, F.lit("Z")))
     return F.when(s.rlike(EVENT_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.time import utc_date
-from hostlens.session import ensure_checkpoint_dir
+from hostlens.session import ensure_checkpoint_dir, ship_code
 
 
 def approx_distinct_per_host(normalized: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -75,6 +75,7 @@ def heavy_hitters(values: DataFrame, col: str, capacity: int = 2_000) -> DataFra
     most N / (``capacity`` + 1), N being the number of input rows.
     Output: value, est_count, and the input row count ``n_rows``.
     """
+    ship_code(values.sparkSession)
     data = values.select(F.col(col).alias("v"))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

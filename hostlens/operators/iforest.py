@@ -7,12 +7,12 @@ this module builds one from Spark primitives:
 * **Sample.** Each tree needs ``psi = min(256, n)`` rows drawn without
   replacement. A seeded hash of the row key orders all rows; the pool of the
   ``n_trees * psi`` smallest hashes is a uniform sample, taken with a bounded
-  top-k. Each tree then keeps the ``psi`` pool rows with the smallest
-  tree-specific hash. Training cost is bounded whatever the input size, and
-  the draw depends only on keys and the seed, not on partitioning.
-* **Fit.** ``groupBy("tree_id").applyInPandas`` grows each tree from at most
-  ``psi`` rows on an executor. Only the nodes come back: at most
-  ``n_trees * (2 ** (depth + 1) - 1)`` of them.
+  top-k (at most 51,200 rows of 24 doubles by default, about 10 MB) and
+  broadcast. Each tree then draws its own ``psi`` pool rows with a generator
+  seeded by (seed, tree). Training cost is bounded whatever the input size,
+  and the draw depends only on keys and the seed, not on partitioning.
+* **Fit.** ``mapInPandas`` over the tree ids grows the trees on executors.
+  Only the nodes come back: at most ``n_trees * (2 ** (depth + 1) - 1)``.
 * **Score.** The trees are broadcast (size bounded as above) and an
   Arrow-batched iterator pandas UDF walks whole batches through all trees
   with NumPy.
@@ -33,11 +33,12 @@ from typing import Tuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators.stats import exact_quantile
+from hostlens.session import ship_code
 
 _EULER_GAMMA = 0.5772156649
 
@@ -138,6 +139,7 @@ class IsolationForestModel:
 
     def score_column(self, spark: SparkSession) -> callable:
         """A pandas UDF ``(24 feature columns) -> anomaly_score`` over broadcast trees."""
+        ship_code(spark)
         payload = spark.sparkContext.broadcast(self._arrays())
 
         @F.pandas_udf("double")
@@ -270,6 +272,8 @@ def fit_isolation_forest(
     the fit reads it for a count, the sample and the calibration pass.
     Missing feature values count as 0; values are not scaled.
     """
+    spark = windows.sparkSession
+    ship_code(spark)
     features = tuple(f for f in features if f in windows.columns)
     key_cols = [F.col(k) for k in keys]
     vec = windows.select(*key_cols, *(
@@ -284,32 +288,33 @@ def fit_isolation_forest(
         return _model_from_nodes(pd.DataFrame(columns=NODE_SCHEMA_COLUMNS), meta)
 
     pool_size = min(n, n_trees * psi)
-    pool = vec.withColumn("_pool_hash", F.xxhash64(F.lit(seed), *key_cols))
-    if pool_size < n:
-        pool = pool.orderBy("_pool_hash", *keys).limit(pool_size)
-    per_tree = (
-        pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"))
-        .withColumn("_tree_hash", F.xxhash64(F.lit(seed), F.col("tree_id"), *key_cols))
-    )
-    order = Window.partitionBy("tree_id").orderBy("_tree_hash", *keys)
-    samples = (
-        per_tree.withColumn("_pick", F.row_number().over(order))
-        .where(F.col("_pick") <= psi)
-        .select("tree_id", "_pick", *features)
-    )
-    feature_names = list(features)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pick")
-        tree_id = int(pdf["tree_id"].iloc[0])
-        rng = np.random.default_rng([seed, tree_id])
-        nodes = _grow_tree(pdf[feature_names].to_numpy(dtype=float), rng, max_depth)
-        out = pd.DataFrame(nodes, columns=["node_id", "feature", "threshold",
-                                           "left_child", "right_child", "path"])
-        out.insert(0, "tree_id", tree_id)
-        return out
-
-    nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
+    # The pool: the pool_size rows with the smallest seeded key hash, a
+    # uniform sample taken by a bounded top-k. Its size is capped by
+    # n_trees * max_samples rows, so it can be broadcast whatever n is.
+    pool = (vec.withColumn("_pool_hash", F.xxhash64(F.lit(seed), *key_cols))
+            .orderBy("_pool_hash", *keys).limit(pool_size)
+            .select(*features).toPandas().to_numpy(dtype=float))
+    pool_bc = spark.sparkContext.broadcast(pool)
+
+    def grow(batches):
+        data = pool_bc.value
+        for batch in batches:
+            out = []
+            for tree_id in batch["id"].tolist():
+                # Each tree draws its own psi pool rows without replacement.
+                rng = np.random.default_rng([seed, tree_id])
+                pick = np.sort(rng.choice(len(data), size=psi, replace=False))
+                nodes = pd.DataFrame(_grow_tree(data[pick], rng, max_depth),
+                                     columns=NODE_SCHEMA_COLUMNS[1:])
+                nodes.insert(0, "tree_id", tree_id)
+                out.append(nodes)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    tasks = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
+    tree_ids = spark.range(0, n_trees, 1, tasks)
+    nodes = tree_ids.mapInPandas(grow, NODE_SCHEMA).toPandas()
+    pool_bc.unpersist()
     model = _model_from_nodes(nodes, meta)
     model.contamination = contamination
     if calibrate:

@@ -22,6 +22,19 @@ from hostlens.operators import detect, features, iforest, normalize, severity, t
 from hostlens.session import ensure_checkpoint_dir
 
 
+def spread_input(raw: DataFrame, key: str = "event_record_id") -> DataFrame:
+    """Hash-spread a scan that has fewer partitions than the cluster has cores.
+
+    A large table already arrives in many splits and is left alone. A small
+    one stored in a few row groups would otherwise run all per-event work
+    on a few cores; spreading it costs one shuffle of the pruned columns.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if key not in raw.columns or raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores, key)
+
+
 class EndpointAnalysis:
     """All stages of one analysis run over one raw event table."""
 
@@ -40,7 +53,7 @@ class EndpointAnalysis:
     # -- event level (lazy) ------------------------------------------------------
     @cached_property
     def normalized(self) -> DataFrame:
-        return normalize.normalize_events(self.raw, self.alias_mode, self.keep)
+        return normalize.normalize_events(spread_input(self.raw), self.alias_mode, self.keep)
 
     @cached_property
     def detected(self) -> DataFrame:

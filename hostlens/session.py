@@ -67,3 +67,28 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make the ``hostlens`` package importable on the executors' Python workers.
+
+    Pandas UDFs and ``mapInPandas`` functions refer to library code by
+    module, so the workers must import it. Once per application, the package
+    is zipped and registered with ``addPyFile`` (as ``--py-files`` would),
+    which distributes it to every executor, including ones added later.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    marker = "spark.hostlens.codeShipped"
+    if sc.getConf().get(marker, None) == "true" or spark.conf.get(marker, None) == "true":
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="hostlens-code-")) / "hostlens.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(str(archive))
+    spark.conf.set(marker, "true")
