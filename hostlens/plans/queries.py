@@ -8,6 +8,8 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from hostlens.operators import normalize as N
 from hostlens.operators import quality as Q
 from hostlens.operators import reports as R
 from hostlens.operators import windows as W
+from hostlens.plans import runs as RUN
 from hostlens.plans.analysis import EndpointAnalysis
 from hostlens.session import ensure_checkpoint_dir, fresh_dir
 from hostlens.sinks import exports as X
@@ -341,3 +344,29 @@ def export_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPORT_CSV_COLUMNS = ("event_time", "_host", "event_id", "_process", "_parent", "_cmd",
                       "rule_score", "is_alert", "anomaly_score", "severity", "top_reasons")
+
+
+# -- models and whole runs -------------------------------------------------------------
+
+FROZEN_MODEL_CUTOFF = dt.datetime(2026, 3, 4, 0, 0, 0)
+
+
+def score_new_windows_frozen_model(spark: SparkSession, data_dir: str,
+                                   cutoff: dt.datetime = FROZEN_MODEL_CUTOFF) -> DataFrame:
+    """Train on windows before the cutoff once, score later windows with the stored model."""
+    windows = analysis(spark, data_dir).windows
+    return RUN.frozen_model_scores(windows, cutoff, fresh_dir(spark, "models"))
+
+
+def iforest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the 200-tree forest over all host windows; return its node table."""
+    path = fresh_dir(spark, "models")
+    RUN.train_and_store_model(analysis(spark, data_dir).windows, path)
+    return RUN.model_nodes(spark, path)
+
+
+def endpoint_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run from refresh requests to exports and report tables; lists its outputs."""
+    return RUN.run_endpoint_analysis(
+        spark, tables.endpoint_events(spark, data_dir), tables.archive_files(spark, data_dir),
+        tables.refresh_requests(spark, data_dir), fresh_dir(spark, "runs"))
