@@ -95,8 +95,17 @@ def sliding_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- model and verdicts --------------------------------------------------------------
 
 def score_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All host windows scored by the forest, flagged, graded and explained."""
-    return analysis(spark, data_dir).scored
+    """All host windows scored by the forest, flagged, graded and explained.
+
+    Also stores the model (trees, feature order, threshold, score extremes)
+    and exports every scored window as JSON lines with epoch-millisecond
+    times. The scored table itself is persisted in the shared folder.
+    """
+    a = analysis(spark, data_dir)
+    out = fresh_dir(spark, "score_windows")
+    a.model.save(spark, f"{out}/model")
+    X.export_json_lines(a.scored, f"{out}/windows_json", ("time_window",))
+    return a.scored
 
 
 def suspicious_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +114,19 @@ def suspicious_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid event inside a suspicious window, with that window's verdict."""
-    return analysis(spark, data_dir).threats
+    """Every valid event inside a suspicious window, with that window's verdict.
+
+    Writes the suspicious windows as a side table and exports the records as
+    JSON lines (event time in epoch milliseconds, nulls written), then
+    returns the records read back from the written table.
+    """
+    a = analysis(spark, data_dir)
+    out = fresh_dir(spark, "threat_events")
+    a.suspicious.write.mode("overwrite").parquet(f"{out}/suspicious_windows")
+    a.threats.write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    X.export_json_lines(records, f"{out}/records_json", ("event_time",))
+    return records
 
 
 # -- reports ---------------------------------------------------------------------
