@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.time import utc_date
-from hostlens.session import ensure_checkpoint_dir, ship_code
+from hostlens.session import materialize, ship_code
 
 
 def approx_distinct_per_host(normalized: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -93,8 +93,7 @@ def heavy_hitters(values: DataFrame, col: str, capacity: int = 2_000) -> DataFra
 
     parts = data.mapInPandas(summarise, "v string, n long, marker boolean")
     merged = parts.groupBy("marker", "v").agg(F.sum("n").alias("n"))
-    ensure_checkpoint_dir(values.sparkSession)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "heavy_hitters")
     n_rows = merged.where(F.col("marker")).agg(F.sum("n")).first()[0] or 0
     return merged.where(~F.col("marker")).select(
         F.col("v").alias(col), F.col("n").alias("est_count"), F.lit(n_rows).cast("long").alias("n_rows"))

@@ -10,8 +10,9 @@ from hostlens.functions import contains_any
 
 
 def _eid(n: int) -> Column:
-    # Null IDs fail every ID test; the ID test runs before any text test.
-    return F.coalesce(F.col("event_id") == F.lit(n), F.lit(False))
+    # Null-safe equality: a null ID fails the test without making the flag
+    # null, and the comparison can still be pushed into the Parquet reader.
+    return F.col("event_id").eqNullSafe(F.lit(n))
 
 
 def rule_flags(strict_signature: bool = False) -> dict[str, Column]:

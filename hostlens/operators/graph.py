@@ -1,8 +1,8 @@
 """Graph jobs: process ancestry and lateral-movement reach.
 
-Both iterate joins on the cluster and cut lineage after every round with a
-reliable checkpoint in the shared folder, so a lost executor recomputes at
-most one round.
+Both iterate joins on the cluster and cut lineage after every round by
+writing the round's table to the shared folder, so a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.functions import canonical_host
-from hostlens.session import ensure_checkpoint_dir
+from hostlens.session import materialize
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    return materialize(df, "graph_rounds")
 
 
 def process_nodes(detected: DataFrame) -> DataFrame:
@@ -41,16 +45,14 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
     run into a cycle stop before revisiting a node; those rare nodes are
     finished by a bounded step-by-step walk.
     """
-    spark = detected.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = process_nodes(detected).checkpoint(eager=True)
+    nodes = process_nodes(detected).transform(_cut)
     edges = nodes.alias("n").join(
         nodes.select(F.col("guid").alias("p")).alias("q"), F.col("n.parent") == F.col("q.p"), "left")
     state = edges.select(
         F.col("guid").alias("v"), F.col("guid").alias("far"), F.lit(0).cast("long").alias("steps"),
         F.col("alert").alias("any_alert"),
         F.when(F.col("p") != F.col("guid"), F.col("p")).alias("next"),
-    ).checkpoint(eager=True)
+    ).transform(_cut)
     n_nodes = state.count()
     for _ in range(max_rounds):
         open_rows = state.where(F.col("next").isNotNull())
@@ -62,7 +64,7 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
         advanced = open_rows.join(hop, F.col("next") == F.col("u")).select(
             "v", F.col("u_far").alias("far"), (F.col("steps") + 1 + F.col("u_steps")).alias("steps"),
             (F.col("any_alert") | F.col("u_alert")).alias("any_alert"), F.col("u_next").alias("next"))
-        state = state.where(F.col("next").isNull()).unionByName(advanced).checkpoint(eager=True)
+        state = state.where(F.col("next").isNull()).unionByName(advanced).transform(_cut)
     done = state.where(F.col("next").isNull())
     cyclic = state.where(F.col("next").isNotNull()).select("v")
     if not cyclic.isEmpty():
@@ -90,7 +92,7 @@ def _walk_with_path(nodes: DataFrame, start: DataFrame) -> DataFrame:
         state = step.where(~stop).select(
             "v", F.col("u").alias("far"), F.concat("path", F.array("u")).alias("path"),
             (F.col("any_alert") | F.col("u_alert")).alias("any_alert"),
-            F.col("u_parent").alias("next")).checkpoint(eager=True)
+            F.col("u_parent").alias("next")).transform(_cut)
         if state.isEmpty():
             break
     return finished.select("v", "far", (F.size("path") - 1).cast("long").alias("steps"),
@@ -107,7 +109,6 @@ def lateral_movement_reach(detected: DataFrame, max_hops: int = 1_000) -> DataFr
     smallest seed name among its predecessors, which is the smallest of all
     nearest seeds.
     """
-    ensure_checkpoint_dir(detected.sparkSession)
     src = canonical_host(F.col("_host"))
     dst = canonical_host(F.col("destination_hostname"))
     edges = (detected.where((F.col("event_id") == C.EID_NETWORK_CONNECT)
@@ -115,20 +116,20 @@ def lateral_movement_reach(detected: DataFrame, max_hops: int = 1_000) -> DataFr
              .select(src.alias("src"), dst.alias("dst"))
              .where((F.col("src") != F.col("dst")) & (F.col("src") != "unknown")
                     & (F.col("dst") != "unknown"))
-             .distinct().checkpoint(eager=True))
+             .distinct().transform(_cut))
     seeds = (detected.where(F.col("f_hack_tool") | F.col("f_lsass_access"))
              .select(canonical_host(F.col("_host")).alias("host"))
              .where(F.col("host") != "unknown").distinct())
     reached = seeds.select("host", F.lit(0).cast("long").alias("hops"),
-                           F.col("host").alias("seed")).checkpoint(eager=True)
+                           F.col("host").alias("seed")).transform(_cut)
     frontier = reached
     for hop in range(1, max_hops + 1):
         step = frontier.join(edges, F.col("host") == F.col("src")).groupBy(
             F.col("dst").alias("host")).agg(F.min("seed").alias("seed"))
         new = step.join(reached.select("host"), "host", "left_anti").select(
-            "host", F.lit(hop).cast("long").alias("hops"), "seed").checkpoint(eager=True)
+            "host", F.lit(hop).cast("long").alias("hops"), "seed").transform(_cut)
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
+        reached = reached.unionByName(new).transform(_cut)
         frontier = new
     return reached

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.functions.time import floor_to_seconds, utc_date
+from hostlens.operators.joins import join_bounded
+from hostlens.session import materialize
 
 _US = 1_000_000
 
@@ -191,15 +193,20 @@ def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> Dat
     (host, process, time) with a count, then each access meets only the
     buckets its interval ``[t - lookback, t)`` touches.
     """
-    accesses = detected.where(F.col("f_lsass_access")).select(
-        F.monotonically_increasing_id().alias("_aid"), "_host", "event_time", "_process")
+    accesses = materialize(detected.where(F.col("f_lsass_access")).select(
+        F.monotonically_increasing_id().alias("_aid"), "_host", "event_time", "_process"),
+        "lsass_accesses")
     bucket_us = lookback_seconds * _US
-    points = detected.groupBy("_host", "_process", "event_time").agg(F.count(F.lit(1)).alias("n"))
-    points = points.withColumn("_b", F.floor(F.unix_micros("event_time") / F.lit(bucket_us)))
     probe = accesses.select(
         "_aid", "_host", F.col("event_time").alias("_t"),
         F.explode(F.array(F.floor(F.unix_micros("event_time") / F.lit(bucket_us)),
                           F.floor(F.unix_micros("event_time") / F.lit(bucket_us)) - 1)).alias("_b"))
+    # Only events in a bucket some access looks at take part: a semi join on
+    # the small key set runs before any aggregation of events.
+    wanted = probe.select("_host", "_b").distinct()
+    bucketed = detected.withColumn("_b", F.floor(F.unix_micros("event_time") / F.lit(bucket_us)))
+    points = (join_bounded(bucketed, wanted, ["_host", "_b"], 250_000, "left_semi")
+              .groupBy("_host", "_b", "_process", "event_time").agg(F.count(F.lit(1)).alias("n")))
     lo = F.col("_t") - F.expr(f"INTERVAL {lookback_seconds} SECONDS")
     matched = probe.join(points, ["_host", "_b"]).where(
         (F.col("event_time") >= lo) & (F.col("event_time") < F.col("_t")))
@@ -228,14 +235,18 @@ def lsass_access_context(detected: DataFrame, bucket_seconds: int = 3600) -> Dat
 
     creation = F.struct(F.col("event_time").alias("t"), F.col("_cmd").alias("cmd"),
                         F.col("_parent").alias("parent"))
-    creations = detected.where(F.col("event_id") == C.EID_PROCESS_CREATE).select(
+    accesses = materialize(detected.where(F.col("f_lsass_access")).select(
+        "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
+        F.lit(1).alias("_kind"), F.monotonically_increasing_id().alias("_aid")), "lsass_accesses")
+    # Only creations of a (host, process) that accessed LSASS take part.
+    pairs = accesses.select("_host", "_process").distinct()
+    creations = join_bounded(
+        detected.where(F.col("event_id") == C.EID_PROCESS_CREATE), pairs,
+        ["_host", "_process"], 250_000, "left_semi").select(
         "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
         F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_aid"),
         creation.alias("_c"))
-    accesses = detected.where(F.col("f_lsass_access")).select(
-        "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
-        F.lit(1).alias("_kind"), F.monotonically_increasing_id().alias("_aid"),
-        F.lit(None).cast(creations.schema["_c"].dataType).alias("_c"))
+    accesses = accesses.withColumn("_c", F.lit(None).cast(creations.schema["_c"].dataType))
     # Same hour: creations sort before accesses at equal times, and equal-time
     # creations sort by descending command and parent so the smallest is last.
     w = (Window.partitionBy("_host", "_process", "_b")

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators.stats import exact_quantile
-from hostlens.session import ship_code
+from hostlens.session import materialize, ship_code
 
 _EULER_GAMMA = 0.5772156649
 
@@ -151,6 +151,12 @@ class IsolationForestModel:
 
         return score
 
+    def add_scores(self, windows: DataFrame) -> DataFrame:
+        """Add only ``anomaly_score`` (no calibration needed)."""
+        scorer = self.score_column(windows.sparkSession)
+        cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in self.features]
+        return windows.withColumn("anomaly_score", scorer(*cols))
+
     def transform(self, windows: DataFrame, frozen: bool = False) -> DataFrame:
         """Add ``anomaly_score``, ``is_anomaly`` and ``anomaly_risk`` to feature rows.
 
@@ -158,10 +164,7 @@ class IsolationForestModel:
         ``anomaly_risk``: 0 for the least and 10 for the most anomalous
         training score; ``frozen`` clamps it to [0, 10] for later windows.
         """
-        spark = windows.sparkSession
-        scorer = self.score_column(spark)
-        cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in self.features]
-        scored = windows.withColumn("anomaly_score", scorer(*cols))
+        scored = self.add_scores(windows)
         return scored.withColumns(self.verdict_columns(F.col("anomaly_score"), frozen))
 
     def verdict_columns(self, score: Column, frozen: bool = False) -> dict[str, Column]:
@@ -327,19 +330,22 @@ NODE_SCHEMA_COLUMNS = ["tree_id", "node_id", "feature", "threshold", "left_child
 
 
 def calibrate_model(model: IsolationForestModel, windows: DataFrame) -> IsolationForestModel:
-    """Store the contamination threshold and score extremes of ``windows``.
+    """Store the contamination threshold and score extremes of ``windows``."""
+    cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in model.features]
+    scores = windows.select(model.score_column(windows.sparkSession)(*cols).alias("s"))
+    return calibrate_from_scores(model, materialize(scores, "calibration_scores"), "s")
+
+
+def calibrate_from_scores(model: IsolationForestModel, scores: DataFrame,
+                          col: str = "anomaly_score") -> IsolationForestModel:
+    """Calibrate from an already scored (and materialised) table.
 
     The threshold is the exact, linearly interpolated ``contamination``
-    quantile of the scores, found by distributed selection.
+    quantile of the scores, found by distributed selection; the extremes
+    are one aggregate.
     """
-    cols = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in model.features]
-    scores = windows.select(model.score_column(windows.sparkSession)(*cols).alias("s"))
-    scores = scores.checkpoint(eager=True) if _has_checkpoint_dir(windows) else scores.cache()
-    lo, hi = scores.agg(F.min("s"), F.max("s")).first()
+    lo, hi = scores.agg(F.min(col), F.max(col)).first()
     model.score_min, model.score_max = lo, hi
-    model.score_threshold = exact_quantile(scores, "s", model.contamination)
+    model.score_threshold = exact_quantile(scores, col, model.contamination)
     return model
 
-
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    return bool(df.sparkSession.sparkContext.getCheckpointDir())

@@ -26,7 +26,7 @@ def suspicious_windows(scored: DataFrame) -> DataFrame:
 
 
 def threat_events(events: DataFrame, suspicious: DataFrame,
-                  broadcast_limit: int = 2_000_000) -> DataFrame:
+                  broadcast_limit: int = 250_000) -> DataFrame:
     """Every event of a suspicious window, with that window's verdict.
 
     ``events`` are detected events with features. Benign events in a

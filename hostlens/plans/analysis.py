@@ -6,7 +6,7 @@ host windows -> forest -> scored windows -> suspicious windows -> threat
 events. Event-level stages stay lazy, so each report prunes them to the
 columns it reads. The window tables are small compared with the events and
 are read several times (model fit, calibration, reports), so they are
-materialised once with a reliable checkpoint in the shared folder, which
+written once as Parquet tables in the shared folder and read back, which
 also cuts their lineage back to the event scan.
 """
 
@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators import detect, features, iforest, normalize, severity, threats, windows
-from hostlens.session import ensure_checkpoint_dir
+from hostlens.session import materialize
 
 
 def spread_input(raw: DataFrame, key: str = "event_record_id") -> DataFrame:
@@ -63,8 +64,7 @@ class EndpointAnalysis:
     # -- window level (materialised) -------------------------------------------------
     @cached_property
     def windows(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        return windows.host_window_features(self.detected).checkpoint(eager=True)
+        return materialize(windows.host_window_features(self.detected), "host_windows")
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -72,16 +72,31 @@ class EndpointAnalysis:
 
     @property
     def model(self) -> iforest.IsolationForestModel:
+        """The forest, calibrated on these windows (fitted and scored on first use)."""
         if self._model is None:
-            self._model = iforest.fit_isolation_forest(self.windows, C.MODEL_FEATURES,
-                                                       **self.forest_params)
+            self.scored
         return self._model
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Every host window with its score, flag, risk, severity and reasons."""
-        scored = severity.grade_windows(self.model.transform(self.windows))
-        return scored.select(*severity.SCORED_WINDOW_COLUMNS).checkpoint(eager=True)
+        """Every host window with its score, flag, risk, severity and reasons.
+
+        Windows are scored once: the scores are written, the calibration
+        (threshold and extremes) is read off that table, and the verdicts
+        are projections of it.
+        """
+        model = self._model
+        if model is None:
+            model = iforest.fit_isolation_forest(self.windows, C.MODEL_FEATURES,
+                                                 calibrate=False, **self.forest_params)
+            with_scores = materialize(model.add_scores(self.windows), "window_scores")
+            iforest.calibrate_from_scores(model, with_scores)
+            self._model = model
+        else:
+            with_scores = model.add_scores(self.windows)
+        verdicts = with_scores.withColumns(model.verdict_columns(F.col("anomaly_score")))
+        scored = severity.grade_windows(verdicts)
+        return materialize(scored.select(*severity.SCORED_WINDOW_COLUMNS), "scored_windows")
 
     @cached_property
     def suspicious(self) -> DataFrame:

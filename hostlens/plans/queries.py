@@ -23,7 +23,7 @@ from hostlens.operators import reports as R
 from hostlens.operators import windows as W
 from hostlens.plans import runs as RUN
 from hostlens.plans.analysis import EndpointAnalysis
-from hostlens.session import ensure_checkpoint_dir, fresh_dir
+from hostlens.session import fresh_dir, materialize
 from hostlens.sinks import exports as X
 from hostlens.sources import archives as ARC
 from hostlens.sources import snapshot as SNAP
@@ -345,9 +345,8 @@ def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per refresh request: snapshot reused, rebuilt or failed; writes snapshots and manifest."""
     archives = tables.archive_files(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    report = ARC.archive_ingest_report(archives).checkpoint(eager=True)
-    plan = SNAP.refresh_plan(tables.refresh_requests(spark, data_dir), report).checkpoint(eager=True)
+    report = materialize(ARC.archive_ingest_report(archives), "archive_report")
+    plan = materialize(SNAP.refresh_plan(tables.refresh_requests(spark, data_dir), report), "refresh_plan")
     SNAP.write_snapshots(plan, ARC.ingest_archives(archives), fresh_dir(spark, "snapshots"))
     return plan.select("request_id", "snapshot", "outcome", "snapshot_rows")
 

@@ -12,7 +12,7 @@ from hostlens.operators import reports, severity
 from hostlens.operators.iforest import IsolationForestModel, fit_isolation_forest
 from hostlens.operators.windows import rule_evidence_columns
 from hostlens.plans.analysis import EndpointAnalysis
-from hostlens.session import ensure_checkpoint_dir
+from hostlens.session import materialize
 from hostlens.sinks.exports import export_json_lines
 from hostlens.sources import archives, snapshot
 
@@ -71,9 +71,8 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     the archive build in force after its refresh requests. Returns one row
     per written output: its name, path and row count.
     """
-    ensure_checkpoint_dir(spark)
-    report = archives.archive_ingest_report(archive_listing).checkpoint(eager=True)
-    plan = snapshot.refresh_plan(requests, report).checkpoint(eager=True)
+    report = materialize(archives.archive_ingest_report(archive_listing), "archive_report")
+    plan = materialize(snapshot.refresh_plan(requests, report), "refresh_plan")
     data_schema = snapshot.write_snapshots(plan, archives.ingest_archives(archive_listing),
                                            f"{out_dir}/snapshots")
     in_force = (plan.groupBy("snapshot").agg(F.max_by("build_id", F.struct("requested_at", "request_id")).alias("build"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library's jobs are designed for. AQE coalesces small shuffle
 # partitions and splits skewed join partitions at run time.
@@ -92,3 +92,15 @@ def ship_code(spark: SparkSession) -> None:
                 zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(archive))
     spark.conf.set(marker, "true")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan
+    only once and leaves a columnar table that later reads prune. A lost
+    executor then recomputes nothing upstream of this point.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
