@@ -69,6 +69,10 @@ def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+# Applications (SparkContexts) that already received the package.
+_SHIPPED: set[str] = set()
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the ``hostlens`` package importable on the executors' Python workers.
 
@@ -81,8 +85,7 @@ def ship_code(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    marker = "spark.hostlens.codeShipped"
-    if sc.getConf().get(marker, None) == "true" or spark.conf.get(marker, None) == "true":
+    if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
     archive = Path(tempfile.mkdtemp(prefix="hostlens-code-")) / "hostlens.zip"
@@ -91,7 +94,7 @@ def ship_code(spark: SparkSession) -> None:
             if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(str(archive))
-    spark.conf.set(marker, "true")
+    _SHIPPED.add(sc.applicationId)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
