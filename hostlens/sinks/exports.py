@@ -24,6 +24,11 @@ def export_json_lines(df: DataFrame, path: str, time_columns: Sequence[str] = ()
      .option("ignoreNullFields", "false").json(path))
 
 
+def write_raw_json_lines(raw: DataFrame, path: str) -> None:
+    """Store a combined raw dataset as JSON lines (overwriting), nulls written."""
+    raw.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 CSV_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 # RFC 4180 style: quotes doubled, fields with a delimiter, quote or line

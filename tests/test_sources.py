@@ -157,3 +157,35 @@ def test_window_store_is_idempotent_and_matches_batch(spark, tmp_path):
     expected = W.host_window_features(EndpointAnalysis(raw).detected).toPandas()
     assert_same_rows(once, expected)
     assert_same_rows(twice, expected)
+
+
+def test_fetch_and_read_json_lines(spark, tmp_path):
+    from hostlens.sources import fetch
+    good = tmp_path / "a.zip"
+    good.write_bytes(zip_bytes({"events.json": LINES}))
+    uris = spark.createDataFrame([(good.as_uri(),), (good.as_uri(),)], "uri string")
+    listing = fetch.fetch_archives(uris)
+    assert listing.count() == 1
+    assert archives.ingest_archives(listing).count() == 2
+    missing = spark.createDataFrame([((tmp_path / "none.zip").as_uri(),)], "uri string")
+    with pytest.raises(Exception, match="none.zip"):
+        fetch.fetch_archives(missing).collect()
+    plain = tmp_path / "plain"
+    plain.mkdir()
+    (plain / "x.json").write_text(LINES.split("\n\n")[0] + "\n")
+    rows = archives.read_json_lines(spark, str(plain)).collect()
+    assert sorted(r["event_id"] for r in rows) == [1, 10]
+    (plain / "y.json").write_text('{"EventID": 1, "Ima\n')
+    with pytest.raises(ValueError, match="malformed"):
+        archives.read_json_lines(spark, str(plain))
+    assert archives.read_json_lines(spark, str(plain), mode="DROPMALFORMED").count() == 2
+
+
+def test_union_sources_and_raw_sink(spark, tmp_path):
+    a = spark.createDataFrame([("x", 1)], "image string, event_id long")
+    b = spark.createDataFrame([("h",), ("h",)], "hostname string")
+    u = archives.union_sources(a, b)
+    assert u.count() == 3 and set(u.columns) == {"image", "event_id", "hostname"}
+    exports.write_raw_json_lines(u, str(tmp_path / "raw"))
+    back = spark.read.json(str(tmp_path / "raw"))
+    assert back.count() == 3 and back.where("hostname is null").count() == 1
