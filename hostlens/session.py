@@ -31,24 +31,28 @@ def build_session(app_name: str = "hostlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Private folders created for applications whose session names no shared folder.
+_PRIVATE_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir``. Only when the session names none
-    (a local run or a test) does this create a private folder and register
-    it as the checkpoint folder.
+    (a local run or a test) does this create a private folder, once per
+    application, and register it as the checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # Spark appends a per-application folder to the one it was given.
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="hostlens-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    app = spark.sparkContext.applicationId
+    if app not in _PRIVATE_DIRS:
+        local = tempfile.mkdtemp(prefix="hostlens-")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(local + "/rdd-checkpoints")
+        _PRIVATE_DIRS[app] = local
+    return _PRIVATE_DIRS[app]
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
