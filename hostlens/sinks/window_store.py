@@ -4,8 +4,10 @@ Distinct counts cannot be merged from partial results, so a window touched
 by a new batch (late rows included) is recomputed from all of its stored
 events. Events are kept per batch (``batch=<id>``) and UTC day, so
 re-applying a batch overwrites its own events and a recompute reads only
-the days the batch touched. Each applied batch writes a new table version,
-then a manifest line naming it; readers always go through the manifest.
+the days the batch touched. The table is versioned per UTC day: a batch
+writes new versions of only the days it touched, then manifest lines
+naming them; readers always go through the manifest, so a partly written
+version is never seen.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from hostlens.plans.analysis import EndpointAnalysis
 
 
 class HostWindowStore:
-    """Host-window features under ``root``: events, table versions and a manifest."""
+    """Host-window features under ``root``: events, day versions and a manifest."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,23 +33,37 @@ class HostWindowStore:
         return f"{self.root}/manifest"
 
     def versions(self) -> DataFrame:
+        """One manifest line per (version, day) written; the latest version of a day is current."""
         try:
             return self.spark.read.parquet(self._manifest)
         except Exception:
-            return self.spark.createDataFrame([], "version long, batch_id long, path string")
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+
+    def _current_days(self) -> list:
+        latest = self.versions().groupBy("day").agg(F.max_by("path", "version").alias("path"))
+        return latest.collect()
 
     def current(self) -> DataFrame | None:
-        latest = self.versions().orderBy(F.col("version").desc()).first()
-        if latest is None:
+        """The table: for every day, the rows of its latest version."""
+        days = self._current_days()
+        if not days:
             return None
-        return self.spark.read.parquet(latest["path"])
+        by_path: dict[str, list] = {}
+        for row in days:
+            by_path.setdefault(row["path"], []).append(row["day"])
+        parts = [self.spark.read.parquet(path).where(F.col("day").isin(ds)) for path, ds in by_path.items()]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.select(*WINDOW_KEYS, *C.MODEL_FEATURES)
 
     def apply_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch of raw records; returns the new current table.
 
         New windows are inserted; windows that gain events are replaced by
-        their values over all their events so far. Applying the same batch
-        again changes nothing.
+        their values over all their events so far. Only the UTC days the
+        batch touches are rewritten, as a new version of those days.
+        Applying the same batch again changes nothing.
         """
         detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
         (detected.write.mode("overwrite").partitionBy("day")
@@ -55,18 +71,27 @@ class HostWindowStore:
         batch_events = self.spark.read.parquet(f"{self.root}/events/batch={batch_id}")
         touched = batch_events.select(*WINDOW_KEYS, "day").distinct()
         days = [r[0] for r in touched.select("day").distinct().collect()]
+        if not days:
+            return self.current()
         stored = self.spark.read.parquet(f"{self.root}/events").where(F.col("day").isin(days))
         recomputed = host_window_features(
-            stored.join(touched.drop("day"), list(WINDOW_KEYS), "left_semi"))
+            stored.join(touched.drop("day"), list(WINDOW_KEYS), "left_semi")
+        ).withColumn("day", utc_date(F.col("time_window")))
         previous = self.current()
         if previous is None:
             merged = recomputed
         else:
-            merged = previous.join(touched.drop("day"), list(WINDOW_KEYS), "left_anti").unionByName(recomputed)
+            kept = (previous.withColumn("day", utc_date(F.col("time_window")))
+                    .where(F.col("day").isin(days))
+                    .join(touched.drop("day"), list(WINDOW_KEYS), "left_anti"))
+            merged = kept.unionByName(recomputed)
         version = self.versions().agg(F.max("version")).first()[0]
         version = 0 if version is None else version + 1
         path = f"{self.root}/table/v={version}"
-        merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES).write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, batch_id, path)], "version long, batch_id long, path string")
-        entry.write.mode("append").parquet(self._manifest)
-        return self.spark.read.parquet(path)
+        merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day").write.mode("overwrite").parquet(path)
+        entries = self.spark.createDataFrame([(version, batch_id, d, path) for d in days], MANIFEST_SCHEMA)
+        entries.write.mode("append").parquet(self._manifest)
+        return self.current()
+
+
+MANIFEST_SCHEMA = "version long, batch_id long, day date, path string"
