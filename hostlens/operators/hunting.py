@@ -187,36 +187,83 @@ def host_activity_sessions(detected: DataFrame, idle_minutes: int = 15) -> DataF
 
 
 def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> DataFrame:
-    """For each LSASS access, events and distinct processes on its host just before it.
-
-    A range join on bucketed time: events are first collapsed to one row per
-    (host, process, time) with a count, then each access meets only the
-    buckets its interval ``[t - lookback, t)`` touches.
+    """For each LSASS access at time t, host activity in ``[t - lookback, t)``.
+
+    Computed without pairing accesses with raw events, so a busy host costs
+    no more than a quiet one:
+
+    * ``prior_events`` is C(t) - C(t - lookback), where C(x) counts the
+      host's events before x. C is a prefix sum over per-(host, second)
+      counts (ordered per host, so bounded by the seconds in the span) plus
+      the rank of x among the events of its own second.
+    * ``prior_processes`` meets each access only with per-(host, process,
+      second) first and last times of the two lookback-wide buckets its
+      interval touches: a process counts if it has an event in an inner
+      second, or at or after t - lookback in the first second, or before t
+      in the last one. The work per access is bounded by the number of
+      processes, not by the number of events.
     """
+    us = 1_000_000
+    width = max(1, lookback_seconds)
+
+    def second(micros: Column) -> Column:
+        return ((micros - F.pmod(micros, F.lit(us))) / F.lit(us)).cast("long")
+
     accesses = materialize(detected.where(F.col("f_lsass_access")).select(
         F.monotonically_increasing_id().alias("_aid"), "_host", "event_time", "_process"),
         "lsass_accesses")
-    bucket_us = lookback_seconds * _US
-    probe = accesses.select(
-        "_aid", "_host", F.col("event_time").alias("_t"),
-        F.explode(F.array(F.floor(F.unix_micros("event_time") / F.lit(bucket_us)),
-                          F.floor(F.unix_micros("event_time") / F.lit(bucket_us)) - 1)).alias("_b"))
-    # Only events in a bucket some access looks at take part: a semi join on
-    # the small key set runs before any aggregation of events.
-    wanted = probe.select("_host", "_b").distinct()
-    bucketed = detected.withColumn("_b", F.floor(F.unix_micros("event_time") / F.lit(bucket_us)))
-    points = (join_bounded(bucketed, wanted, ["_host", "_b"], 250_000, "left_semi")
-              .groupBy("_host", "_b", "_process", "event_time").agg(F.count(F.lit(1)).alias("n")))
-    lo = F.col("_t") - F.expr(f"INTERVAL {lookback_seconds} SECONDS")
-    matched = probe.join(points, ["_host", "_b"]).where(
-        (F.col("event_time") >= lo) & (F.col("event_time") < F.col("_t")))
-    counts = matched.groupBy("_aid").agg(
-        F.sum("n").cast("long").alias("prior_events"),
-        F.size(F.collect_set("_process")).cast("long").alias("prior_processes"))
-    return accesses.join(counts, "_aid", "left").select(
-        "_host", "event_time", "_process",
-        F.coalesce("prior_events", F.lit(0).cast("long")).alias("prior_events"),
-        F.coalesce("prior_processes", F.lit(0).cast("long")).alias("prior_processes"))
+    acc = accesses.select(
+        "_aid", "_host", F.unix_micros("event_time").alias("_t"),
+        (F.unix_micros("event_time") - F.lit(lookback_seconds * us)).alias("_lo"))
+    acc = acc.withColumns({"_s_hi": second(F.col("_t")), "_s_lo": second(F.col("_lo"))})
+    events = detected.select("_host", "_process", F.unix_micros("event_time").alias("_x"))
+    events = events.withColumn("_s", second(F.col("_x")))
+
+    # prior_events: C(x) at both ends of every access interval.
+    ends = acc.select("_aid", "_host", F.col("_t").alias("_x"), F.col("_s_hi").alias("_s"),
+                      F.lit(1).alias("_sign")).unionByName(
+        acc.select("_aid", "_host", F.col("_lo").alias("_x"), F.col("_s_lo").alias("_s"),
+                   F.lit(-1).alias("_sign")))
+    per_second = events.groupBy("_host", "_s").agg(F.count(F.lit(1)).alias("_n"))
+    before_second = Window.partitionBy("_host").orderBy("_s").rangeBetween(Window.unboundedPreceding, -1)
+    prefix = (per_second.select("_host", "_s", "_n", F.lit(None).cast("long").alias("_aid"),
+                                F.lit(0).alias("_sign"))
+              .unionByName(ends.select("_host", "_s", F.lit(0).cast("long").alias("_n"), "_aid", "_sign"))
+              .withColumn("_p", F.coalesce(F.sum("_n").over(before_second), F.lit(0).cast("long")))
+              .where(F.col("_aid").isNotNull()).select("_aid", "_sign", "_p"))
+    seconds = ends.select("_host", "_s").distinct()
+    in_seconds = join_bounded(events, seconds, ["_host", "_s"], 250_000, "left_semi")
+    # Within a second, an end point sorts before events at its own time, so
+    # only strictly earlier events are counted.
+    within = (Window.partitionBy("_host", "_s").orderBy("_x", "_kind")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    ranks = (in_seconds.select("_host", "_s", "_x", F.lit(1).alias("_kind"),
+                               F.lit(None).cast("long").alias("_aid"), F.lit(0).alias("_sign"))
+             .unionByName(ends.select("_host", "_s", "_x", F.lit(0).alias("_kind"), "_aid", "_sign"))
+             .withColumn("_r", F.sum("_kind").over(within))
+             .where(F.col("_aid").isNotNull()).select("_aid", "_sign", "_r"))
+    counts = (prefix.join(ranks, ["_aid", "_sign"])
+              .groupBy("_aid").agg(F.sum(F.col("_sign") * (F.col("_p") + F.col("_r"))).cast("long")
+                                   .alias("prior_events")))
+
+    # prior_processes: process-seconds of the buckets each interval touches.
+    probe = acc.withColumn("_b", F.explode(F.sequence(
+        F.floor(F.col("_s_lo") / width), F.floor(F.col("_s_hi") / width))))
+    spans = (events.withColumn("_b", F.floor(F.col("_s") / width))
+             .transform(lambda df: join_bounded(df, probe.select("_host", "_b").distinct(),
+                                                ["_host", "_b"], 250_000, "left_semi"))
+             .groupBy("_host", "_b", "_process", "_s")
+             .agg(F.min("_x").alias("_first"), F.max("_x").alias("_last")))
+    inside = (((F.col("_s") > F.col("_s_lo")) & (F.col("_s") < F.col("_s_hi")))
+              | ((F.col("_s") == F.col("_s_lo")) & (F.col("_last") >= F.col("_lo")))
+              | ((F.col("_s") == F.col("_s_hi")) & (F.col("_first") < F.col("_t"))))
+    processes = (probe.join(spans, ["_host", "_b"]).where(inside)
+                 .groupBy("_aid").agg(F.count_distinct("_process").alias("prior_processes")))
+
+    return (accesses.join(counts, "_aid", "left").join(processes, "_aid", "left")
+            .select("_host", "event_time", "_process",
+                    F.coalesce("prior_events", F.lit(0).cast("long")).alias("prior_events"),
+                    F.coalesce("prior_processes", F.lit(0).cast("long")).alias("prior_processes")))
 
 
 def lsass_access_context(detected: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
