@@ -30,8 +30,14 @@ def spread_input(raw: DataFrame, key: str = "event_record_id") -> DataFrame:
     one stored in a few row groups would otherwise run all per-event work
     on a few cores; spreading it costs one shuffle of the pruned columns.
     """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if key not in raw.columns or raw.rdd.getNumPartitions() >= cores:
+    if key not in raw.columns:
+        return raw
+    try:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        return raw  # no RDD view (for example a remote session): leave the scan as is
+    if splits >= cores:
         return raw
     return raw.repartition(cores, key)
 
