@@ -211,15 +211,16 @@ class IsolationForestModel:
 
     def nodes_frame(self, spark: SparkSession) -> DataFrame:
         """The trees as a table: one row per node (bounded by trees x nodes)."""
-        rows = []
-        for t in range(self.n_trees):
-            for node in range(self.feature.shape[1]):
-                if self.path[t, node] < 0:
-                    continue  # padding
-                rows.append((t, node, int(self.feature[t, node]), float(self.threshold[t, node]),
-                             int(self.left[t, node]), int(self.right[t, node]),
-                             float(self.path[t, node])))
-        return spark.createDataFrame(rows, NODE_SCHEMA)
+        t, node = np.nonzero(self.path >= 0)  # padding slots hold -1
+        pdf = pd.DataFrame({
+            "tree_id": t.astype("int32"), "node_id": node.astype("int32"),
+            "feature": self.feature[t, node].astype("int32"),
+            "threshold": self.threshold[t, node].astype("float64"),
+            "left_child": self.left[t, node].astype("int32"),
+            "right_child": self.right[t, node].astype("int32"),
+            "path": self.path[t, node].astype("float64"),
+        })
+        return spark.createDataFrame(pdf, NODE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the nodes, then the metadata (feature order and calibration)."""
