@@ -76,6 +76,21 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("any_alert").alias("alert_in_chain"))
 
 
+def process_tree_alerts(lineage: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per root process: tree size, depth, and how many of its processes alerted.
+
+    ``lineage`` is ``process_lineage`` output and ``nodes`` ``process_nodes``;
+    one aggregation per root, so a huge tree costs one partial row per task.
+    """
+    own = nodes.select(F.col("guid").alias("process_guid"), F.col("alert").alias("_own_alert"))
+    return (lineage.join(own, "process_guid")
+            .groupBy("root_guid", "root_process")
+            .agg(F.count(F.lit(1)).alias("processes"),
+                 F.max("depth").alias("max_depth"),
+                 F.count_if("_own_alert").alias("alerting_processes"))
+            .withColumn("has_alert", F.col("alerting_processes") > 0))
+
+
 def _walk_with_path(nodes: DataFrame, start: DataFrame) -> DataFrame:
     """Step-by-step walk, remembering the path, for nodes whose chain has a cycle."""
     parent = nodes.select(F.col("guid").alias("u"), F.col("parent").alias("u_parent"),

@@ -279,6 +279,12 @@ def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.process_lineage(a.detected)
 
 
+def process_tree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per process tree root: size, depth and alerting processes."""
+    a = analysis(spark, data_dir, keep=("process_guid", "parent_process_guid"))
+    return G.process_tree_alerts(G.process_lineage(a.detected), G.process_nodes(a.detected))
+
+
 def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts reachable over network connections from compromised-looking hosts."""
     a = analysis(spark, data_dir, keep=("destination_hostname",))
@@ -342,6 +348,11 @@ def archive_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ARC.archive_ingest_report(tables.archive_files(spark, data_dir))
 
 
+def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events parsed from the first member of every readable archive."""
+    return ARC.ingest_archives(tables.archive_files(spark, data_dir))
+
+
 def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per refresh request: snapshot reused, rebuilt or failed; writes snapshots and manifest."""
     archives = tables.archive_files(spark, data_dir)

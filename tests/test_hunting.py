@@ -147,3 +147,37 @@ def test_approx_threshold_rank_bounds(spark, folder):
     lo = sum(1 for s in scores if s < scores[max(0, math.floor(0.04 * n) - 1)])
     hi = sum(1 for s in scores if s < scores[min(n - 1, math.ceil(0.06 * n))])
     assert lo <= row["flagged"] <= hi
+
+
+def test_process_tree_alerts_rolls_up_lineage(spark, folder):
+    lineage = queries.process_lineage(spark, folder).toPandas()
+    trees = {r["root_guid"]: r for r in queries.process_tree_alerts(spark, folder).collect()}
+    expected = lineage.groupby("root_guid").agg(n=("process_guid", "size"), d=("depth", "max"))
+    assert set(trees) == set(expected.index)
+    for root, row in expected.iterrows():
+        assert (trees[root]["processes"], trees[root]["max_depth"]) == (row.n, row.d)
+        assert trees[root]["alerting_processes"] <= row.n
+
+
+def test_ingest_archives_matches_python_parse(spark, folder):
+    import io
+    import json
+    import zipfile
+    listing = spark.read.parquet(f"{folder}/archive_files.parquet").collect()
+    expected = 0
+    for row in listing:
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(row["content"]))
+            names = [i.filename for i in zf.infolist() if not i.is_dir()]
+            if not names:
+                continue
+            text = zf.read(names[0]).decode("utf-8", "replace")
+        except Exception:
+            continue
+        for line in text.splitlines():
+            if line.strip():
+                try:
+                    expected += isinstance(json.loads(line), dict)
+                except ValueError:
+                    pass
+    assert queries.ingest_archives(spark, folder).count() == expected
