@@ -25,8 +25,10 @@ def rule_flags(strict_signature: bool = False) -> dict[str, Column]:
     signed = F.lower(F.col("signed"))
     status = F.lower(F.col("signature_status"))
     if strict_signature:
-        unsigned = F.coalesce(signed.isin(*C.UNSIGNED_VALUES), F.lit(False)) | F.coalesce(
-            ~status.contains("valid") | (status == "invalid"), F.lit(False))
+        # Evidence only: an explicit unsigned value or a signature status
+        # that is present and not valid. Missing data does not fire.
+        unsigned = (F.coalesce(signed.isin("false", "0"), F.lit(False))
+                    | F.coalesce(~status.contains("valid") | (status == "invalid"), F.lit(False)))
     else:
         unsigned = (
             signed.isNull()
