@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.functions import canonical_host
-from hostlens.session import materialize
+from hostlens.session import fresh_dir, materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
     run into a cycle stop before revisiting a node; those rare nodes are
     finished by a bounded step-by-step walk.
     """
+    spark = detected.sparkSession
     nodes = process_nodes(detected).transform(_cut)
     edges = nodes.alias("n").join(
         nodes.select(F.col("guid").alias("p")).alias("q"), F.col("n.parent") == F.col("q.p"), "left")
@@ -54,19 +55,25 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("p") != F.col("guid"), F.col("p")).alias("next"),
     ).transform(_cut)
     n_nodes = state.count()
+    # Finished nodes never change: they are appended to one table once,
+    # and only the still open ones are rewritten each round.
+    finished_path = fresh_dir(spark, "lineage_finished")
+    state.where(F.col("next").isNull()).write.mode("overwrite").parquet(finished_path)
+    open_rows = state.where(F.col("next").isNotNull()).transform(_cut)
     for _ in range(max_rounds):
-        open_rows = state.where(F.col("next").isNotNull())
         if open_rows.where(F.col("steps") <= n_nodes).isEmpty():
             break
-        hop = state.select(F.col("v").alias("u"), F.col("far").alias("u_far"),
-                           F.col("steps").alias("u_steps"), F.col("any_alert").alias("u_alert"),
-                           F.col("next").alias("u_next"))
+        hop = spark.read.parquet(finished_path).unionByName(open_rows).select(
+            F.col("v").alias("u"), F.col("far").alias("u_far"), F.col("steps").alias("u_steps"),
+            F.col("any_alert").alias("u_alert"), F.col("next").alias("u_next"))
         advanced = open_rows.join(hop, F.col("next") == F.col("u")).select(
             "v", F.col("u_far").alias("far"), (F.col("steps") + 1 + F.col("u_steps")).alias("steps"),
-            (F.col("any_alert") | F.col("u_alert")).alias("any_alert"), F.col("u_next").alias("next"))
-        state = state.where(F.col("next").isNull()).unionByName(advanced).transform(_cut)
-    done = state.where(F.col("next").isNull())
-    cyclic = state.where(F.col("next").isNotNull()).select("v")
+            (F.col("any_alert") | F.col("u_alert")).alias("any_alert"),
+            F.col("u_next").alias("next")).transform(_cut)
+        advanced.where(F.col("next").isNull()).write.mode("append").parquet(finished_path)
+        open_rows = advanced.where(F.col("next").isNotNull()).transform(_cut)
+    done = spark.read.parquet(finished_path)
+    cyclic = open_rows.select("v")
     if not cyclic.isEmpty():
         done = done.unionByName(_walk_with_path(nodes, cyclic))
     roots = nodes.select(F.col("guid").alias("far"), F.col("process").alias("root_process"))
