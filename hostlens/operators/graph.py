@@ -7,6 +7,7 @@ recomputes at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,15 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
         hop = spark.read.parquet(finished_path).unionByName(open_rows).select(
             F.col("v").alias("u"), F.col("far").alias("u_far"), F.col("steps").alias("u_steps"),
             F.col("any_alert").alias("u_alert"), F.col("next").alias("u_next"))
+        # The round's join result is kept in executor storage while its two
+        # parts are written; both writes then read it instead of joining twice.
         advanced = open_rows.join(hop, F.col("next") == F.col("u")).select(
             "v", F.col("u_far").alias("far"), (F.col("steps") + 1 + F.col("u_steps")).alias("steps"),
             (F.col("any_alert") | F.col("u_alert")).alias("any_alert"),
-            F.col("u_next").alias("next")).transform(_cut)
+            F.col("u_next").alias("next")).persist(StorageLevel.MEMORY_AND_DISK)
         advanced.where(F.col("next").isNull()).write.mode("append").parquet(finished_path)
         open_rows = advanced.where(F.col("next").isNotNull()).transform(_cut)
+        advanced.unpersist()
     done = spark.read.parquet(finished_path)
     cyclic = open_rows.select("v")
     if not cyclic.isEmpty():
