@@ -15,7 +15,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions sized by bytes at run time, not by a fixed count.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits of this size keep per-task memory flat on large tables.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming window state (per-window sets for distinct counts) can
+    # outgrow executor memory; RocksDB keeps it on local disk.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
