@@ -157,3 +157,35 @@ def test_flags_evaluate_without_python(spark):
     raw = rows_df(spark, [{}])
     plan = detect.detect_events(normalize.normalize_events(raw))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def _events(spark, rows):
+    schema = ("_host string, _process string, t string, event_id long, _cmd string, _parent string, "
+              "f_lsass_access boolean, is_alert boolean, rule_score long")
+    df = spark.createDataFrame(rows, schema)
+    return df.selectExpr("*", "cast(t as timestamp) as event_time").drop("t")
+
+
+def test_lsass_context_ties_and_same_time(spark):
+    from hostlens.operators import hunting
+    rows = [
+        ("h", "p.exe", "2024-01-01 10:00:00", 1, "b-cmd", "z", False, False, 0),
+        ("h", "p.exe", "2024-01-01 10:00:00", 1, "a-cmd", "y", False, False, 0),
+        ("h", "p.exe", "2024-01-01 10:00:00", 10, "x", "x", True, True, 2),   # same time: creation counts
+        ("h", "p.exe", "2024-01-01 12:30:00", 10, "x", "x", True, True, 2),   # found in an earlier hour
+        ("h", "q.exe", "2024-01-01 12:30:00", 10, "x", "x", True, True, 2),   # no creation at all
+        ("h", "p.exe", "2024-01-01 13:00:00", 1, "later", "w", False, False, 0),
+    ]
+    got = sorted((r["event_time"].hour, r["event_time"].minute, r["_process"], r["creator_cmd"], r["creator_parent"])
+                 for r in hunting.lsass_access_context(_events(spark, rows)).collect())
+    assert got == [(10, 0, "p.exe", "a-cmd", "y"), (12, 30, "p.exe", "a-cmd", "y"), (12, 30, "q.exe", None, None)]
+
+
+def test_sessions_split_only_after_more_than_fifteen_minutes(spark):
+    from hostlens.operators import hunting
+    times = ["2024-01-01 00:00:00", "2024-01-01 00:15:00", "2024-01-01 00:30:00.001",
+             "2024-01-01 00:44:59", "2024-01-01 02:00:00"]
+    rows = [("h", "p", t, 3, "c", "p", False, i == 1, i) for i, t in enumerate(times)]
+    out = sorted((r["session_start"].strftime("%H:%M:%S.%f"), r["events"], r["alerts"], r["max_rule_score"])
+                 for r in hunting.host_activity_sessions(_events(spark, rows)).collect())
+    assert out == [("00:00:00.000000", 2, 1, 1), ("00:30:00.001000", 2, 0, 3), ("02:00:00.000000", 1, 0, 4)]
