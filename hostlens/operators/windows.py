@@ -118,25 +118,29 @@ def sliding_window_features(events: DataFrame, width_seconds: int = 60,
                             slide_seconds: int = 10) -> DataFrame:
     """Host activity over sliding windows ``[s, s + width)``, ``s`` a multiple of the slide.
 
-    Each event is replicated once per window holding it (width / slide
-    times), then aggregated; the replication is a fixed factor, not a join.
+    Events are first aggregated per host and slide-long bucket (counts and
+    the bucket's set of processes), with map-side partial aggregation; each
+    bucket then contributes to the width / slide windows that contain it,
+    and the windows merge their buckets' counts and process sets. Busy hosts
+    thus replicate one row per bucket, not every event.
     """
     if width_seconds % slide_seconds:
         raise ValueError("the width must be a multiple of the slide")
     copies = width_seconds // slide_seconds
-    last_start = floor_to_seconds(F.col("event_time"), slide_seconds)
+    buckets = events.groupBy("_host", floor_to_seconds(F.col("event_time"), slide_seconds).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("is_alert").alias("_alerts"),
+        F.count_if("f_lsass_access").alias("_lsass"), F.collect_set("_process").alias("_procs"))
     starts = F.transform(
         F.sequence(F.lit(0), F.lit(copies - 1)),
-        lambda i: F.timestamp_micros(F.unix_micros(last_start) - i * F.lit(slide_seconds * 1_000_000)),
+        lambda i: F.timestamp_micros(F.unix_micros("_b") - i * F.lit(slide_seconds * 1_000_000)),
     )
     return (
-        events.select("_host", "_process", "is_alert", "f_lsass_access",
-                      F.explode(starts).alias("window_start"))
+        buckets.select("_host", "_n", "_alerts", "_lsass", "_procs", F.explode(starts).alias("window_start"))
         .groupBy("_host", "window_start")
         .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            F.count_if("is_alert").alias("alerts"),
-            _distinct_count("_process").alias("unique_processes"),
-            F.count_if("f_lsass_access").alias("lsass_accesses"),
+            F.sum("_n").cast("long").alias("total_events"),
+            F.sum("_alerts").cast("long").alias("alerts"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_procs")))).cast("long").alias("unique_processes"),
+            F.sum("_lsass").cast("long").alias("lsass_accesses"),
         )
     )

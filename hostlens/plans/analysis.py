@@ -99,10 +99,10 @@ class EndpointAnalysis:
             iforest.calibrate_from_scores(model, with_scores)
             self._model = model
         else:
-            with_scores = model.add_scores(self.windows)
+            with_scores = materialize(model.add_scores(self.windows), "window_scores")
+        # Verdicts, severity and reasons are projections of the written scores.
         verdicts = with_scores.withColumns(model.verdict_columns(F.col("anomaly_score")))
-        scored = severity.grade_windows(verdicts)
-        return materialize(scored.select(*severity.SCORED_WINDOW_COLUMNS), "scored_windows")
+        return severity.grade_windows(verdicts).select(*severity.SCORED_WINDOW_COLUMNS)
 
     @cached_property
     def suspicious(self) -> DataFrame:
