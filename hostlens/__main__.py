@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"hostlens-{args.job}", master=args.master)
     result = available[args.job](spark, args.data_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write  # refuses an existing output path
     if args.format == "csv":
         writer = writer.option("header", "true")
     getattr(writer, args.format)(args.output)

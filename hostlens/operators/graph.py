@@ -59,7 +59,7 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
     # Finished nodes never change: they are appended to one table once,
     # and only the still open ones are rewritten each round.
     finished_path = fresh_dir(spark, "lineage_finished")
-    state.where(F.col("next").isNull()).write.mode("overwrite").parquet(finished_path)
+    state.where(F.col("next").isNull()).write.parquet(finished_path)
     open_rows = state.where(F.col("next").isNotNull()).transform(_cut)
     for _ in range(max_rounds):
         if open_rows.where(F.col("steps") <= n_nodes).isEmpty():

@@ -223,10 +223,10 @@ class IsolationForestModel:
         return spark.createDataFrame(pdf, NODE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the nodes, then the metadata (feature order and calibration)."""
-        self.nodes_frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+        """Write the nodes, then the metadata (feature order and calibration), to a new ``path``."""
+        self.nodes_frame(spark).coalesce(1).write.parquet(f"{path}/nodes")
         meta = spark.createDataFrame([(json.dumps(self.metadata()),)], "metadata string")
-        meta.coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
+        meta.coalesce(1).write.text(f"{path}/metadata")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "IsolationForestModel":

@@ -122,8 +122,8 @@ def threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     a = analysis(spark, data_dir)
     out = fresh_dir(spark, "threat_events")
-    a.suspicious.write.mode("overwrite").parquet(f"{out}/suspicious_windows")
-    a.threats.write.mode("overwrite").parquet(f"{out}/records")
+    a.suspicious.write.parquet(f"{out}/suspicious_windows")
+    a.threats.write.parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
     X.export_json_lines(records, f"{out}/records_json", ("event_time",))
     return records
@@ -319,7 +319,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with repeated deliveries removed, written and normalised."""
     raw = tables.endpoint_events(spark, data_dir)
     out = fresh_dir(spark, "dedupe_events")
-    Q.dedupe_records(raw).write.mode("overwrite").parquet(out)
+    Q.dedupe_records(raw).write.parquet(out)
     deduped = spark.read.parquet(out)
     return N.normalize_events(deduped, keep=("received_at", "event_record_id")).select(
         "event_time", "received_at", "event_record_id", "event_id", "_process", "_parent",
@@ -331,8 +331,8 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the analysis drops or defaults, with reasons; writes clean and quarantine tables."""
     raw = tables.endpoint_events(spark, data_dir)
     out = fresh_dir(spark, "quarantine")
-    Q.valid_records(raw).write.mode("overwrite").parquet(f"{out}/clean")
-    Q.quarantine_reasons(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    Q.valid_records(raw).write.parquet(f"{out}/clean")
+    Q.quarantine_reasons(raw).write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -107,7 +107,7 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     }
     for name, df in tables.items():
         path = f"{out_dir}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         written.append((name, path))
     counts = [(name, path, spark.read.format("json" if "/exports/" in path else "parquet").load(path).count())
               for name, path in written]

@@ -109,6 +109,15 @@ def ship_code(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a readable, completely written Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -117,5 +126,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     executor then recomputes nothing upstream of this point.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

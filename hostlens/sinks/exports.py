@@ -19,14 +19,16 @@ def _epoch_millis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def export_json_lines(df: DataFrame, path: str, time_columns: Sequence[str] = ()) -> None:
-    """Write ``df`` as JSON lines, times as epoch milliseconds, nulls written out."""
-    (_epoch_millis(df, time_columns).write.mode("overwrite")
-     .option("ignoreNullFields", "false").json(path))
+    """Write ``df`` as JSON lines, times as epoch milliseconds, nulls written out.
+
+    ``path`` must not exist yet; exports never replace earlier files.
+    """
+    _epoch_millis(df, time_columns).write.option("ignoreNullFields", "false").json(path)
 
 
 def write_raw_json_lines(raw: DataFrame, path: str) -> None:
-    """Store a combined raw dataset as JSON lines (overwriting), nulls written."""
-    raw.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Store a combined raw dataset as JSON lines at a new ``path``, nulls written."""
+    raw.write.option("ignoreNullFields", "false").json(path)
 
 
 CSV_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -71,8 +73,8 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line each."""
-    csv_ready(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV files with a header line each, at a new ``path``."""
+    csv_ready(df).write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

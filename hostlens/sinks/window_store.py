@@ -2,9 +2,9 @@
 
 Distinct counts cannot be merged from partial results, so a window touched
 by a new batch (late rows included) is recomputed from all of its stored
-events. Events are kept per batch (``batch=<id>``) and UTC day, so
-re-applying a batch overwrites its own events and a recompute reads only
-the days the batch touched. The table is versioned per UTC day: a batch
+events. Events are kept per batch (``batch=<id>``) and UTC day, stored
+once, so re-applying a batch reuses its stored events and a recompute reads
+only the days the batch touched. The table is versioned per UTC day: a batch
 writes new versions of only the days it touched, then manifest lines
 naming them; readers always go through the manifest, so a partly written
 version is never seen.
@@ -19,6 +19,7 @@ from hostlens import catalog as C
 from hostlens.functions.time import utc_date
 from hostlens.operators.windows import WINDOW_KEYS, host_window_features
 from hostlens.plans.analysis import EndpointAnalysis
+from hostlens.session import table_exists
 
 
 class HostWindowStore:
@@ -65,10 +66,12 @@ class HostWindowStore:
         batch touches are rewritten, as a new version of those days.
         Applying the same batch again changes nothing.
         """
-        detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
-        (detected.write.mode("overwrite").partitionBy("day")
-         .parquet(f"{self.root}/events/batch={batch_id}"))
-        batch_events = self.spark.read.parquet(f"{self.root}/events/batch={batch_id}")
+        batch_path = f"{self.root}/events/batch={batch_id}"
+        if not table_exists(self.spark, batch_path):
+            # A batch is stored once; applying it again reuses the stored copy.
+            detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
+            detected.write.partitionBy("day").parquet(batch_path)
+        batch_events = self.spark.read.parquet(batch_path)
         touched = batch_events.select(*WINDOW_KEYS, "day").distinct()
         days = [r[0] for r in touched.select("day").distinct().collect()]
         if not days:
@@ -88,7 +91,7 @@ class HostWindowStore:
         version = self.versions().agg(F.max("version")).first()[0]
         version = 0 if version is None else version + 1
         path = f"{self.root}/table/v={version}"
-        merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day").write.mode("overwrite").parquet(path)
+        merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day").write.parquet(path)
         entries = self.spark.createDataFrame([(version, batch_id, d, path) for d in days], MANIFEST_SCHEMA)
         entries.write.mode("append").parquet(self._manifest)
         return self.current()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hostlens.functions.time import utc_date
 from hostlens.operators import severity, threats
 from hostlens.operators.iforest import IsolationForestModel
+from hostlens.session import table_exists
 
 
 def scored_window_stream(windows: DataFrame, model: IsolationForestModel) -> DataFrame:
@@ -31,17 +32,22 @@ def start_scored_sink(scored: DataFrame, sink_path: str, checkpoint_path: str,
 def threat_batch_writer(spark: SparkSession, event_store: str, sink_path: str):
     """A ``foreachBatch`` function joining each batch of closed windows to stored events.
 
-    Each micro-batch writes to its own ``batch=<id>`` folder with overwrite,
-    so a batch replayed after a failure replaces its own output instead of
-    adding duplicates.
+    Each micro-batch writes to its own ``batch=<id>`` folder: a batch that
+    is replayed after a restart finds its output complete and writes
+    nothing, and an attempt that failed half way is replaced by the retry,
+    so no record is written twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{sink_path}/batch={batch_id}"
+        if table_exists(spark, target):
+            return  # this batch was already written before a restart
         suspicious = threats.suspicious_windows(batch).persist()
         days = [r[0] for r in suspicious.select(utc_date(F.col("time_window"))).distinct().collect()]
         if days:
             events = spark.read.parquet(event_store).where(F.col("day").isin(days)).drop("day")
             out = threats.threat_events(events, suspicious)
-            out.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+            # Only a leftover of a failed attempt at this same batch can be here.
+            out.write.mode("overwrite").parquet(target)
         suspicious.unpersist()
 
     return write

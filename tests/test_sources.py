@@ -189,3 +189,26 @@ def test_union_sources_and_raw_sink(spark, tmp_path):
     exports.write_raw_json_lines(u, str(tmp_path / "raw"))
     back = spark.read.json(str(tmp_path / "raw"))
     assert back.count() == 3 and back.where("hostname is null").count() == 1
+
+
+def test_snapshot_store_is_append_only(spark, listing, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    reqs = [(1, "s", t, ["file:///a.zip"], False)]
+    requests = spark.createDataFrame(reqs, "request_id long, snapshot string, requested_at timestamp, "
+                                           "source_uris array<string>, force_refresh boolean")
+    plan = snapshot.refresh_plan(requests, archives.archive_ingest_report(listing))
+    root = str(tmp_path / "store")
+    events = archives.ingest_archives(listing)
+    snapshot.write_snapshots(plan, events, root)
+    snapshot.write_snapshots(plan, events, root)
+    assert spark.read.parquet(f"{root}/manifest").count() == 1
+    assert snapshot.read_snapshot(spark, root, "s").count() == 2
+
+
+def test_exports_refuse_existing_paths(spark, tmp_path):
+    df = spark.createDataFrame([(1,)], "x int")
+    path = str(tmp_path / "out")
+    exports.export_json_lines(df, path)
+    with pytest.raises(Exception):
+        exports.export_json_lines(df, path)
+    assert spark.read.json(path).count() == 1
