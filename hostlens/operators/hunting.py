@@ -209,14 +209,18 @@ def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> Dat
     def second(micros: Column) -> Column:
         return ((micros - F.pmod(micros, F.lit(us))) / F.lit(us)).cast("long")
 
-    accesses = materialize(detected.where(F.col("f_lsass_access")).select(
+    # One narrow copy of the events feeds every pass below, so the raw
+    # records are parsed and flagged once.
+    narrow = materialize(detected.select("_host", "_process", "event_time", "f_lsass_access"),
+                         "context_events")
+    accesses = materialize(narrow.where(F.col("f_lsass_access")).select(
         F.monotonically_increasing_id().alias("_aid"), "_host", "event_time", "_process"),
         "lsass_accesses")
     acc = accesses.select(
         "_aid", "_host", F.unix_micros("event_time").alias("_t"),
         (F.unix_micros("event_time") - F.lit(lookback_seconds * us)).alias("_lo"))
     acc = acc.withColumns({"_s_hi": second(F.col("_t")), "_s_lo": second(F.col("_lo"))})
-    events = detected.select("_host", "_process", F.unix_micros("event_time").alias("_x"))
+    events = narrow.select("_host", "_process", F.unix_micros("event_time").alias("_x"))
     events = events.withColumn("_s", second(F.col("_x")))
 
     # prior_events: C(x) at both ends of every access interval.
