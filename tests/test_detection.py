@@ -189,3 +189,29 @@ def test_sessions_split_only_after_more_than_fifteen_minutes(spark):
     out = sorted((r["session_start"].strftime("%H:%M:%S.%f"), r["events"], r["alerts"], r["max_rule_score"])
                  for r in hunting.host_activity_sessions(_events(spark, rows)).collect())
     assert out == [("00:00:00.000000", 2, 1, 1), ("00:30:00.001000", 2, 0, 3), ("02:00:00.000000", 1, 0, 4)]
+
+
+def test_rare_images_and_new_images_on_built_rows(spark):
+    from hostlens.operators import hunting
+    rows = [
+        {"event_time": "2024-01-01T00:00:00Z", "hostname": "b", "image": "rare.exe"},
+        {"event_time": "2024-01-01T00:00:00Z", "hostname": "a", "image": "rare.exe"},
+        {"event_time": "2024-01-01T00:00:00Z", "hostname": "a", "image": "common.exe"},
+        {"event_time": "2024-01-01T00:00:00Z", "hostname": "b", "image": "common.exe"},
+        {"event_time": "2024-01-01T00:00:00Z", "hostname": "c", "image": "common.exe"},
+        {"event_time": "2024-01-02T05:00:00Z", "hostname": "c", "image": "rare.exe"},
+        {"event_time": "2024-01-02T06:00:00Z", "hostname": "c", "image": "rare.exe"},
+        {"event_time": "2024-01-02T06:00:00Z", "hostname": "a", "image": "common.exe"},
+        {"event_time": "2024-01-02T07:00:00Z", "hostname": "a", "image": None},
+    ]
+    norm = normalize.normalize_events(rows_df(spark, rows))
+    rare = {r["_process"]: (r["hosts"], r["events"], r["host_list"])
+            for r in hunting.rare_process_images(norm).collect()}
+    assert rare == {}  # rare.exe is on a, b and c
+    rare2 = {r["_process"]: (r["hosts"], r["events"], r["host_list"])
+             for r in hunting.rare_process_images(norm.where("_host != 'c'")).collect()}
+    # Without host c both images are on a and b only.
+    assert rare2 == {"rare.exe": (2, 2, ["a", "b"]), "common.exe": (2, 3, ["a", "b"])}
+    new = {(r["_host"], r["_process"]): (r["first_seen"].hour, r["events"])
+           for r in hunting.new_process_images(norm).collect()}
+    assert new == {("c", "rare.exe"): (5, 2), ("a", "UNKNOWN"): (7, 1)}
