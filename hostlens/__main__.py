@@ -42,15 +42,19 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output path")
 
+    from pyspark.sql import SparkSession
+
     from hostlens.session import build_session
 
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(f"hostlens-{args.job}", master=args.master)
     result = available[args.job](spark, args.data_dir)
     writer = result.write  # refuses an existing output path
     if args.format == "csv":
         writer = writer.option("header", "true")
     getattr(writer, args.format)(args.output)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 
