@@ -1,4 +1,4 @@
-"""Properties: time parsing against a plain reference, partitioning, plan shape."""
+"""Properties: time parsing against a plain statement, partitioning, plan shape."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from tests.conftest import assert_same_rows, data_root
 SHAPE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
 
 
-def reference_parse(text):
+def expected_parse(text):
     """Plain-Python statement of the accepted event-time text."""
     if text is None:
         return None
@@ -53,10 +53,10 @@ def render(p):
 
 @settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(parts.map(render), st.text(max_size=30), st.none()), min_size=1, max_size=30))
-def test_parse_matches_reference(spark, texts):
+def test_parse_matches_plain_statement(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_event_time(F.col("s"))).collect()]
-    assert got == [reference_parse(t) for t in texts]
+    assert got == [expected_parse(t) for t in texts]
 
 
 def test_windows_do_not_depend_on_partitioning(spark):

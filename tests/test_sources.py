@@ -66,7 +66,7 @@ def test_ingest_archives(listing):
 
 
 def simulate(requests, report):
-    """Sequential reference for refresh outcomes."""
+    """Refresh outcomes decided one request at a time, for comparison."""
     ok = {p: s == "ok" for p, s, _ in report}
     lines = {p: n for p, _, n in report}
     state, out = {}, {}
