@@ -157,6 +157,29 @@ def host_window_change(windows: DataFrame, evidence: DataFrame) -> DataFrame:
     )
 
 
+def host_baseline_drift(windows: DataFrame, history: int = 12, min_history: int = 6,
+                        threshold: float = 3.0) -> DataFrame:
+    """Each host window's event volume against the host's own trailing baseline.
+
+    The baseline is the mean and (population) standard deviation of
+    ``total_events`` over the host's previous ``history`` active windows.
+    ``z_score`` is the distance from that mean in standard deviations (null
+    with fewer than ``min_history`` earlier windows or no spread);
+    ``drifted`` marks ``z_score >= threshold``. Runs on the window table, so
+    the per-host ordering is bounded by the time span.
+    """
+    w = Window.partitionBy("_host").orderBy("time_window").rowsBetween(-history, -1)
+    x = F.col("total_events").cast("double")
+    base = windows.select("_host", "time_window", "total_events",
+                          F.count(F.lit(1)).over(w).alias("history_windows"),
+                          F.avg(x).over(w).alias("baseline_mean"),
+                          F.stddev_pop(x).over(w).alias("baseline_std"))
+    z = F.when((F.col("history_windows") >= min_history) & (F.col("baseline_std") > 0),
+               (x - F.col("baseline_mean")) / F.col("baseline_std"))
+    return base.withColumn("z_score", z).withColumn(
+        "drifted", F.coalesce(F.col("z_score") >= threshold, F.lit(False)))
+
+
 def host_activity_sessions(detected: DataFrame, idle_minutes: int = 15) -> DataFrame:
     """Split each host's activity into sessions separated by more than ``idle_minutes``.
 

@@ -258,6 +258,11 @@ def host_window_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.host_window_change(a.windows, a.evidence)
 
 
+def host_baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host windows whose volume departs from the host's own recent baseline."""
+    return H.host_baseline_drift(analysis(spark, data_dir).windows)
+
+
 def host_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host activity split into sessions by fifteen idle minutes."""
     return H.host_activity_sessions(analysis(spark, data_dir).detected, 15)

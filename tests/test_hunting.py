@@ -181,3 +181,20 @@ def test_ingest_archives_matches_python_parse(spark, folder):
                 except ValueError:
                     pass
     assert queries.ingest_archives(spark, folder).count() == expected
+
+
+def test_host_baseline_drift_matches_plain_rolling_stats(spark, folder):
+    windows = queries.host_window_features(spark, folder).toPandas().sort_values(["_host", "time_window"])
+    got = {(r["_host"], r["time_window"]): r for r in queries.host_baseline_drift(spark, folder).collect()}
+    assert len(got) == len(windows)
+    for host, group in windows.groupby("_host"):
+        values = group["total_events"].to_numpy(dtype=float)
+        for i, tw in enumerate(group["time_window"]):
+            prev = values[max(0, i - 12):i]
+            row = got[(host, tw.to_pydatetime())]
+            assert row["history_windows"] == len(prev)
+            if len(prev) >= 6 and prev.std() > 0:
+                assert row["z_score"] == pytest.approx((values[i] - prev.mean()) / prev.std())
+                assert row["drifted"] == (row["z_score"] >= 3)
+            else:
+                assert row["z_score"] is None and not row["drifted"]
