@@ -185,8 +185,9 @@ def top_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_threat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty threat events with the highest event rule score, formatted."""
     a = analysis(spark, data_dir)
-    suspicious_events = a.suspicious.agg(F.count(F.lit(1))).first()[0]
-    return R.top_threat_events(a.threats, a.detected, suspicious_events)
+    # Every suspicious window holds at least one event, so threat events
+    # exist exactly when suspicious windows do.
+    return R.top_threat_events(a.threats, a.detected, a.suspicious.count())
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
