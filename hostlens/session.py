@@ -68,12 +68,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-
-
 def join_path(base: str, *parts: str) -> str:
     """Join path parts; works for URIs and local paths alike."""
     if "://" in base:

@@ -212,3 +212,29 @@ def test_exports_refuse_existing_paths(spark, tmp_path):
     with pytest.raises(Exception):
         exports.export_json_lines(df, path)
     assert spark.read.json(path).count() == 1
+
+
+def test_archive_folder_and_security_only_logs(spark, tmp_path):
+    from hostlens.plans.analysis import EndpointAnalysis
+    from hostlens.sources import fetch
+    # Made-up Security-channel lines: no Image field, only NewProcessName.
+    security = "\n".join(json.dumps({"@timestamp": "2024-01-01T00:00:0%dZ" % i, "EventID": 4688,
+                                     "Computer": "dc1", "NewProcessName": "C:\\Tools\\PsExec.exe"})
+                         for i in range(3))
+    folder = tmp_path / "archives"
+    folder.mkdir()
+    (folder / "sec.zip").write_bytes(zip_bytes({"sec.json": security}))
+    (folder / "notes.txt").write_text("not an archive")
+    listing = archives.read_archive_folder(spark, str(folder))
+    assert [r["status"] for r in archives.archive_ingest_report(listing).collect()] == ["ok"]
+    raw = archives.ingest_archives(listing)
+    # With the explicit schema, image exists but is never filled: drop it so
+    # the table-level fallback to new_process_name applies.
+    as_read = EndpointAnalysis(raw).detected.collect()
+    assert {r["_process"] for r in as_read} == {"UNKNOWN"}
+    cleaned = EndpointAnalysis(archives.drop_unfilled(raw)).detected.collect()
+    assert {r["_process"] for r in cleaned} == {"C:\\Tools\\PsExec.exe"}
+    assert {r["_host"] for r in cleaned} == {"dc1"} and all(r["f_hack_tool"] for r in cleaned)
+    requests = spark.createDataFrame([(1, [(folder / "sec.zip").as_uri(), (folder / "sec.zip").as_uri()])],
+                                     "request_id long, source_uris array<string>")
+    assert fetch.fetch_archives(fetch.manifest_uris(requests)).count() == 1
