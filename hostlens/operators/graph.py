@@ -7,13 +7,12 @@ recomputes at most one round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.functions import canonical_host
-from hostlens.session import fresh_dir, materialize
+from hostlens.session import materialize
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -46,7 +45,6 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
     run into a cycle stop before revisiting a node; those rare nodes are
     finished by a bounded step-by-step walk.
     """
-    spark = detected.sparkSession
     nodes = process_nodes(detected).transform(_cut)
     edges = nodes.alias("n").join(
         nodes.select(F.col("guid").alias("p")).alias("q"), F.col("n.parent") == F.col("q.p"), "left")
@@ -56,27 +54,29 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("p") != F.col("guid"), F.col("p")).alias("next"),
     ).transform(_cut)
     n_nodes = state.count()
-    # Finished nodes never change: they are appended to one table once,
-    # and only the still open ones are rewritten each round.
-    finished_path = fresh_dir(spark, "lineage_finished")
-    state.where(F.col("next").isNull()).write.parquet(finished_path)
-    open_rows = state.where(F.col("next").isNotNull()).transform(_cut)
+    # Finished nodes never change. Each round writes only its join result
+    # (the nodes open at its start); the finished rows of all rounds are a
+    # union of those tables, and the open ones a filter of the latest.
+    finished = [state.where(F.col("next").isNull())]
+    open_rows = state.where(F.col("next").isNotNull())
     for _ in range(max_rounds):
         if open_rows.where(F.col("steps") <= n_nodes).isEmpty():
             break
-        hop = spark.read.parquet(finished_path).unionByName(open_rows).select(
+        known = open_rows
+        for part in finished:
+            known = known.unionByName(part)
+        hop = known.select(
             F.col("v").alias("u"), F.col("far").alias("u_far"), F.col("steps").alias("u_steps"),
             F.col("any_alert").alias("u_alert"), F.col("next").alias("u_next"))
-        # The round's join result is kept in executor storage while its two
-        # parts are written; both writes then read it instead of joining twice.
         advanced = open_rows.join(hop, F.col("next") == F.col("u")).select(
             "v", F.col("u_far").alias("far"), (F.col("steps") + 1 + F.col("u_steps")).alias("steps"),
             (F.col("any_alert") | F.col("u_alert")).alias("any_alert"),
-            F.col("u_next").alias("next")).persist(StorageLevel.MEMORY_AND_DISK)
-        advanced.where(F.col("next").isNull()).write.mode("append").parquet(finished_path)
-        open_rows = advanced.where(F.col("next").isNotNull()).transform(_cut)
-        advanced.unpersist()
-    done = spark.read.parquet(finished_path)
+            F.col("u_next").alias("next")).transform(_cut)
+        finished.append(advanced.where(F.col("next").isNull()))
+        open_rows = advanced.where(F.col("next").isNotNull())
+    done = finished[0]
+    for part in finished[1:]:
+        done = done.unionByName(part)
     cyclic = open_rows.select("v")
     if not cyclic.isEmpty():
         done = done.unionByName(_walk_with_path(nodes, cyclic))
