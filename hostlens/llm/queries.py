@@ -5,16 +5,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.chat_format import END, START, format_conversations, read_back
 from hostlens.llm.common import store
 from hostlens.llm.exact_dedup import find_duplicates
+from hostlens.llm.language_id import fit_languages, identify_languages
 from hostlens.llm.license_scan import PHRASES, scan_licenses
 from hostlens.llm.packing import pack_documents
 from hostlens.llm.quality_rules import judge, learn_rules, text_statistics
 from hostlens.llm.source_mixing import mix_sources
+from hostlens.llm.substring_dedup import remove_repeats
+from hostlens.llm.toxicity import fit_toxicity, score_toxicity
 from hostlens.sources.tables import read_table
 
 
@@ -82,3 +85,31 @@ def default_vocabulary() -> bytes:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), default_vocabulary())
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold: rows kept back from training have a fixed one."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_languages(docs.where(_fold(5) != 0))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
+    found = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents without passages of 13 words that earlier ones have."""
+    left = remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -13,6 +13,9 @@ SLICE_BYTES = 2_000_000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but letters; other signs count as letters.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [2**64 - 1], np.uint64)
@@ -56,20 +59,24 @@ def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data if data is not None else b"", np.uint8), offsets
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words between ASCII white space, of whole texts, in slices of the batch."""
+def split_words(column: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Iterator[Words]:
+    """Words of whole texts, in slices of the batch.
+
+    They stand between ASCII white space, or the bytes that ``between`` marks.
+    """
     data, offsets = texts(column)
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(column))
-        yield _split(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, last, lower)
+        yield _split(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first, last, lower, between)
         first = last
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, first: int, last: int, lower: bool) -> Words:
+def _split(data: np.ndarray, offsets: np.ndarray, first: int, last: int, lower: bool,
+           between: np.ndarray) -> Words:
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < n]
