@@ -8,9 +8,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.chat_format import END, START, format_conversations, read_back
+from hostlens.llm.chat_format import format_conversations, read_back
 from hostlens.llm.common import store
 from hostlens.llm.exact_dedup import find_duplicates
+from hostlens.llm.jaccard_join import link_documents
 from hostlens.llm.language_id import fit_languages, identify_languages
 from hostlens.llm.license_scan import PHRASES, scan_licenses
 from hostlens.llm.packing import pack_documents
@@ -37,16 +38,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct(F.concat(base, own))), ",").alias("labels"), score.alias("score"))
 
 
-def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of all conversations as read back from their training windows.
-
-    One made-up conversation whose texts hold the template's own marks is
-    formatted with them, to show that texts survive the template.
-    """
-    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
-    marks = f"{END}{START}assistant ok"
-    odd = spark.createDataFrame([(-1, 0, "user", marks), (-1, 1, "assistant", marks)], turns.schema)
-    back = read_back(format_conversations(turns.unionByName(odd)))
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of all conversations as read back from their training windows."""
+    back = read_back(format_conversations(turns))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return back.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
@@ -113,3 +107,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of all documents without passages of 13 words that earlier ones have."""
     left = remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return link_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
