@@ -15,7 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ from hostlens.session import ship_code
 ANCHOR = 8
 ROWS = 2
 BLOCK_BITS = 20
+# Candidate windows that a task compares among themselves before they are moved.
+GROUPED = 1_500_000
 
 
 def _anchors(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +88,8 @@ def repeated_cells(docs: DataFrame, width: int, bits: int) -> np.ndarray:
 
     schema = "block int, cells binary"
     merged = np.zeros(1 << (bits - 3), np.uint8)
-    for row in docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).toLocalIterator():
+    blocks = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
+    for row in store(blocks, "window-sketch").toLocalIterator():
         merged[row["block"] * size // 8:][:size // 8] = np.frombuffer(row["cells"], np.uint8)
     return merged
 
@@ -103,11 +106,11 @@ def repeated_windows(docs: DataFrame, width: int = 13, sketch_bits: int = 28) ->
     ship_code(spark)
     docs = docs.where("doc_id is not null").select("doc_id", text_of().alias("text"))
     shared = spark.sparkContext.broadcast(repeated_cells(docs, width, sketch_bits))
-    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()),
-                           docs.schema["doc_id"], T.StructField("at", T.IntegerType())])
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), docs.schema["doc_id"],
+                           T.StructField("at", T.IntegerType()), T.StructField("later", T.BooleanType())])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
+        bitmap, found, rows = shared.value, [], 0
         for batch in batches:
             for words in split_words(batch["text"]):
                 starts = windows_inside(words.offsets, width)
@@ -118,15 +121,40 @@ def repeated_windows(docs: DataFrame, width: int = 13, sketch_bits: int = 28) ->
                     maybe &= (bitmap[cell >> 3] >> (cell & 7).astype(np.uint8) & 1).astype(bool)
                 starts = starts[maybe]
                 text = np.searchsorted(words.offsets, starts, "right") - 1
-                yield pa.RecordBatch.from_arrays(
+                found.append(pa.RecordBatch.from_arrays(
                     [*[pa.array(shingles(words.hashes, width, seed)[starts].view(np.int64)) for seed in (1, 2)],
                      batch["doc_id"].take(pa.array(text + words.first)),
-                     pa.array((starts - words.offsets[text]).astype(np.int32))], schema.names)
+                     pa.array((starts - words.offsets[text]).astype(np.int32))], schema.names[:4]))
+                rows += len(starts)
+                if rows > GROUPED:
+                    yield from _settle(found)
+                    found, rows = [], 0
+        yield from _settle(found)
 
     windows = docs.mapInArrow(candidates, schema)
-    first = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("first < last").drop("last"))
-    return windows.join(first, ["a", "b"]).where("doc_id > first").select("doc_id", "at")
+    # What is left of a window is one document for each part of a partition, however common it is.
+    first = F.min("doc_id").over(Window.partitionBy("a", "b"))
+    return (windows.where("not later").withColumn("first", first).where("doc_id > first").select("doc_id", "at")
+            .union(windows.where("later").select("doc_id", "at")))
+
+
+def _settle(found: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark windows that an earlier document among the same rows has as well."""
+    if not found:
+        return
+    table = pa.Table.from_batches(found).combine_chunks()
+    if not table.num_rows:
+        return
+    a, b = table["a"].to_numpy(), table["b"].to_numpy()
+    rank = np.unique(table["doc_id"].to_numpy(), return_inverse=True)[1]
+    order = np.argsort(a, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(a[order]) != 0]))
+    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(a))))
+    # Windows that share only one of their hashes are left to the exact pass.
+    same = np.minimum.reduceat(b[order], starts) == np.maximum.reduceat(b[order], starts)
+    later = np.empty(len(a), bool)
+    later[order] = same[group] & (rank[order] > np.minimum.reduceat(rank[order], starts)[group])
+    yield from table.append_column("later", pa.array(later)).to_batches(max_chunksize=100_000)
 
 
 def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> DataFrame:
