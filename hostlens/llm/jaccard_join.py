@@ -29,7 +29,9 @@ from hostlens.session import ship_code
 
 # Shingle frequencies are kept in this many counters, whatever the corpus.
 COUNTERS = 1 << 20
-PRINT_BITS = 1024
+PRINT_BITS = 512
+# Bits of the filter that finds the documents of some pairs.
+FILTER_BITS = 1 << 26
 # Lists longer than this are compared block by block, in different tasks.
 LIST_BLOCK = 4096
 
@@ -78,40 +80,59 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n, key, prefix, print`` of each document's set.
+    """``doc_id, n, key, prefix, print, wide`` of each document's set.
 
     ``key`` tells sets apart (two 64-bit sums), ``prefix`` holds the rarest
-    shingles, one of which any two linked sets share, and ``print`` is the
-    parity of the set's shingles in :data:`PRINT_BITS` places.
+    shingles, one of which any two linked sets share. ``wide`` is the parity of
+    the set's shingles in two to four places for each, and ``print`` the same
+    in :data:`PRINT_BITS` places.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, width))
     schema = T.StructType([
         docs.schema["doc_id"], T.StructField("n", T.LongType()), T.StructField("key", T.ArrayType(T.LongType())),
-        T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("print", T.ArrayType(T.LongType()))])
+        T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("print", T.ArrayType(T.LongType())), T.StructField("wide", T.ArrayType(T.LongType()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for batch in batches:
-            sizes, keys, prefixes, prints = [], [], [], []
+            sizes, keys, prefixes, prints, wides = [], [], [], [], []
             for _, found in shingle_sets(batch["text"], width):
                 n = len(found)
                 often = frequency[(found >> np.uint64(44)).astype(np.int64)]
                 keep = n - -(-percent * n // 100) + 1 if n else 0
                 prefixes.append(found[np.lexsort((found, often))[:keep]].view(np.int64))
-                places = np.bincount((found & np.uint64(PRINT_BITS - 1)).astype(np.int64), minlength=PRINT_BITS)
-                prints.append(np.packbits(places & 1).view(np.int64))
+                for bits, out in ((PRINT_BITS, prints), (max(PRINT_BITS, 1 << (2 * n).bit_length()), wides)):
+                    places = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+                    out.append(np.packbits(places & 1).view(np.int64))
                 sizes.append(n)
                 keys.append([int(k.view(np.int64)) for k in (found.sum(dtype=np.uint64), mix(found).sum(dtype=np.uint64))])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(prints, pa.list_(pa.int64()))], schema.names)
+                 pa.array(prefixes, pa.list_(pa.int64())), *[pa.array(x, pa.list_(pa.int64())) for x in (prints, wides)]], schema.names)
 
     return docs.mapInArrow(describe, schema)
 
 
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents in ``pairs`` and, by chance, some others.
+
+    A bitmap of hashed identifiers, 8 MB at most, goes to every task, so that
+    the texts of all other documents needn't be moved.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(place("id").alias("x"))
+    bitmap = ids.groupBy(F.bitmap_bucket_number("x").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("x")).alias("bits"))
+    at = F.bitmap_bit_position(F.col("x"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("x", place("doc_id")).withColumn("bucket", F.bitmap_bucket_number("x"))
+            .join(F.broadcast(bitmap), "bucket").where(F.getbit(byte, F.pmod(at, F.lit(8)).cast("int")) == 1)
+            .select("doc_id", "text"))
+
+
 def compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those ``a, b`` of ``pairs`` whose whole sets reach the similarity."""
-    texts = docs.select("doc_id", "text")
+    texts = _texts_of(pairs, docs)
     both = (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
 
@@ -130,10 +151,11 @@ def compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
         check, T.StructType([T.StructField("a", node), T.StructField("b", node)]))
 
 
-def pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
+def pairs_between_groups(lists: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list and different groups that may be linked.
 
-    ``lists`` has ``token, doc_id, n, at, print, group``. Lists are read in
+    ``lists`` has ``token, doc_id, n, at, group``, and ``prints`` the
+    fingerprint of each ``doc_id``. Lists are read in
     order of size, and each set meets the ones after it until they are too
     large, its position leaves too few shingles, or the fingerprints differ in
     more places than linked sets could.
@@ -145,7 +167,8 @@ def pairs_between_groups(lists: DataFrame, percent: int) -> DataFrame:
     rows = (lists.join(open_lists, "token").withColumn("part", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("token", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"),
-                    "part", "doc_id", "n", "at", "print", "group"))
+                    "part", "doc_id", "n", "at", "group")
+            .join(prints.select("doc_id", "print"), "doc_id"))
     node = lists.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("a", node), T.StructField("b", node)])
 
@@ -202,12 +225,23 @@ def _pairs_in(table: pa.Table, percent: int, names: list[str]) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([take(left), take(right)], names)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and fingerprints of two described sets allow a link."""
-    n = F.col(f"{a}.n") + F.col(f"{b}.n")
-    differ = F.aggregate(F.zip_with(f"{a}.print", f"{b}.print", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+def _may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` whose sizes and wide fingerprints allow a link."""
+    n = F.col("s.n") + F.col("t.n")
+
+    def folded(a: str, b: str) -> Column:
+        # Linked sets are of similar size: one print is at most twice as wide.
+        half = F.size(f"{a}.wide") / 2
+        parts = [F.slice(f"{a}.wide", (half * k + 1).cast("int"), half.cast("int")) for k in (0, 1)]
+        return F.when(F.size(f"{a}.wide") > F.size(f"{b}.wide"), F.zip_with(*parts, lambda x, y: x.bitwiseXOR(y))).otherwise(
+            F.col(f"{a}.wide"))
+
+    differ = F.aggregate(F.zip_with(folded("s", "t"), folded("t", "s"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, x: total + x)
-    return differ <= n - 2 * F.ceil(percent * n / (100 + percent))
+    near = (F.col("s.n") * percent <= 100 * F.col("t.n")) & (F.col("t.n") * percent <= 100 * F.col("s.n"))
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.struct("n", "wide").alias("s")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.struct("n", "wide").alias("t")), "b")
+            .where(near).where(differ <= n - 2 * F.ceil(percent * n / (100 + percent))).select("a", "b"))
 
 
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -237,18 +271,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shares = index.groupBy("doc_id").agg((-F.count("*") / F.first("n")).alias("rank"))
     ranked = index.join(shares, "doc_id").select("token", "doc_id", F.struct("rank", "doc_id").alias("r"))
     pivots = ranked.groupBy("token").agg(F.min("r").alias("p")).select("token", F.col("p.doc_id").alias("b"))
-    prints = single.select("doc_id", F.struct("n", "print").alias("set"))
-    stars = (ranked.join(pivots, "token").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-             .join(prints.withColumnsRenamed({"doc_id": "a", "set": "s"}), "a")
-             .join(prints.withColumnsRenamed({"doc_id": "b", "set": "t"}), "b")
-             .where(_may_link("s", "t", percent)).select("a", "b"))
-    linked = store(compare(store(stars, "star-pairs"), docs, width, percent), "star-links")
+    stars = ranked.join(pivots, "token").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    linked = store(compare(store(_may_link(stars, single, percent), "star-pairs"), docs, width, percent), "star-links")
     groups = connected_components(linked)
 
     lists = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .join(single.select("doc_id", "print"), "doc_id")
              .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
-    others = store(compare(store(pairs_between_groups(lists, percent), "other-pairs"), docs, width, percent), "other-links")
+    others = _may_link(pairs_between_groups(lists, single, percent), single, percent)
+    others = store(compare(store(others, "other-pairs"), docs, width, percent), "other-links")
     groups = connected_components(linked.union(others)).withColumnRenamed("node", "same")
     found = owners.join(groups, "same", "left").select("doc_id", F.coalesce("component", "same").alias("component_id"))
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found.distinct(), "doc_id", "left").select(
