@@ -21,16 +21,20 @@ SYMBOLS = r"[#*$%&|<>]"
 
 # Ratios that rules may test; all lie between 0 and about 1, whatever the length.
 RATIOS = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "duplicate_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "capitals": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "exclamations": F.col("n_exclamations") / F.greatest("n_words", F.lit(1)),
-    "digits": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)) / 20,
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
+    "duplicate_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "capitals": "n_capitals / greatest(word_chars, 1)",
+    "exclamations": "n_exclamations / greatest(n_words, 1)",
+    "digits": "n_digits / greatest(word_chars, 1)",
+    "word_length": "word_chars / greatest(n_words, 1) / 20",
 }
 
 
+def _ratios() -> dict[str, Column]:
+    return {name: F.expr(f"least({ratio}, 1.0D)") for name, ratio in RATIOS.items()}
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside ``GRAM``-word windows that occur at least twice."""
     last = F.size(words) - GRAM
@@ -128,7 +132,7 @@ def learn_rules(labelled: DataFrame, precision: float = 0.98, most_rules: int =
     """
     rows = store(labelled.where("quality is not null").select(
         (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held"),
-        *[F.least(ratio, F.lit(1.0)).alias(name) for name, ratio in RATIOS.items()]), "quality-labels")
+        *[ratio.alias(name) for name, ratio in _ratios().items()]), "quality-labels")
     rules: list[tuple[Test, ...]] = []
     open_rows = rows
     while len(rules) < most_rules:
@@ -166,5 +170,4 @@ def verdict(rules: list[tuple[Test, ...]]) -> Column:
 
 def judge(statistics: DataFrame, rules: list[tuple[Test, ...]]) -> DataFrame:
     """``statistics`` with ``rule``, the number of the rule that rejects a row, or 0."""
-    ratios = {name: F.least(ratio, F.lit(1.0)) for name, ratio in RATIOS.items()}
-    return statistics.withColumns(ratios).withColumn("rule", verdict(rules)).drop(*RATIOS)
+    return statistics.withColumns(_ratios()).withColumn("rule", verdict(rules)).drop(*RATIOS)
