@@ -7,14 +7,10 @@ feed it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.time import utc_date
-from hostlens.session import materialize, ship_code
 
 
 def approx_distinct_per_host(normalized: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -55,60 +51,16 @@ def approx_anomaly_threshold(scored: DataFrame, quantile: float = 0.05,
                       F.count_if(F.col("anomaly_score") < F.lit(t)).alias("flagged"))
 
 
-def _misra_gries_merge(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep the ``capacity`` largest counters, all reduced by the next largest count."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(values: DataFrame, col: str, capacity: int = 2_000) -> DataFrame:
-    """Frequent values of ``col`` in one pass with Misra-Gries summaries.
-
-    Every task folds its Arrow batches into a summary of at most
-    ``capacity`` counters; each batch is counted with vectorised
-    ``value_counts`` before merging. Summaries are then summed per value.
-    An estimate never exceeds the true count and falls short of it by at
-    most N / (``capacity`` + 1), N being the number of input rows.
-    Output: value, est_count, and the input row count ``n_rows``.
-    """
-    ship_code(values.sparkSession)
-    data = values.select(F.col(col).alias("v"))
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["v"].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            summary = _misra_gries_merge(summary, capacity)
-        out = pd.DataFrame({"v": summary.index.astype(object), "n": summary.values.astype("int64")})
-        # One marker row per task carries its input row count.
-        marker = pd.DataFrame({"v": [None], "n": [seen]})
-        yield pd.concat([out.assign(marker=False), marker.assign(marker=True)], ignore_index=True)
-
-    parts = data.mapInPandas(summarise, "v string, n long, marker boolean")
-    merged = parts.groupBy("marker", "v").agg(F.sum("n").alias("n"))
-    merged = materialize(merged, "heavy_hitters")
-    n_rows = merged.where(F.col("marker")).agg(F.sum("n")).first()[0] or 0
-    return merged.where(~F.col("marker")).select(
-        F.col("v").alias(col), F.col("n").alias("est_count"), F.lit(n_rows).cast("long").alias("n_rows"))
-
-
-def heavy_hitter_command_lines(normalized: DataFrame, k: int = 20, min_share: float = 0.005,
-                               capacity: int = 2_000) -> DataFrame:
+def heavy_hitter_command_lines(normalized: DataFrame, k: int = 20, min_share: float = 0.006,
+                               tracked: int = 10_000) -> DataFrame:
     """Up to ``k`` command lines whose estimated count is at least ``min_share`` of N.
 
-    N counts the events with a known command line. With the default
-    capacity the estimate is within 0.05 % of N below the true count, so
-    every line above 1 % of N is found and no returned line is below
-    ``min_share`` of N.
+    N counts the events with a known command line. One pass keeps a
+    frequent-items sketch of ``tracked`` lines; its estimates are off by far
+    less than 0.1 % of N, so every line above 1 % of N is found.
     """
-    cmds = normalized.where(F.col("_cmd") != F.lit("UNKNOWN")).select("_cmd")
-    hh = heavy_hitters(cmds, "_cmd", capacity)
-    kept = hh.where(F.col("est_count") >= F.col("n_rows") * F.lit(min_share))
-    return kept.orderBy(F.col("est_count").desc(), F.col("_cmd")).limit(k).select("_cmd", "est_count")
+    cmds = normalized.where(F.col("_cmd") != F.lit("UNKNOWN"))
+    top = cmds.agg(F.expr(f"approx_top_k(_cmd, {k}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = top.select("n", F.explode("top").alias("t")).select("n", F.col("t.item").alias("_cmd"),
+                                                                F.col("t.count").alias("est_count"))
+    return found.where(F.col("est_count") >= F.col("n") * min_share).drop("n")

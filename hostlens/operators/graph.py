@@ -7,6 +7,8 @@ recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,19 @@ def process_nodes(detected: DataFrame) -> DataFrame:
     """One row per process GUID of creation events: parent, process image, alert.
 
     A node's parent and image come from its earliest creation row (ties:
-    smallest parent GUID, then image); it is an alert if any of its rows is.
+    smallest known parent GUID, then image); it is an alert if any of its rows is.
     """
     rows = detected.where((F.col("event_id") == C.EID_PROCESS_CREATE)
                           & F.col("process_guid").isNotNull())
-    order = F.struct("event_time", "parent_process_guid", "_process")
+    order = F.struct("event_time", F.col("parent_process_guid").isNull().alias("no_parent"),
+                     "parent_process_guid", "_process")
     return rows.groupBy(F.col("process_guid").alias("guid")).agg(
         F.min_by("parent_process_guid", order).alias("parent"),
         F.min_by("_process", order).alias("process"),
         F.max(F.col("is_alert").cast("int")).cast("boolean").alias("alert"))
 
 
-def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
+def process_lineage(detected: DataFrame) -> DataFrame:
     """Follow parent GUIDs from each process to its oldest known ancestor.
 
     Pointer doubling: every node keeps the furthest ancestor reached so far,
@@ -59,9 +62,8 @@ def process_lineage(detected: DataFrame, max_rounds: int = 64) -> DataFrame:
     # union of those tables, and the open ones a filter of the latest.
     finished = [state.where(F.col("next").isNull())]
     open_rows = state.where(F.col("next").isNotNull())
-    for _ in range(max_rounds):
-        if open_rows.where(F.col("steps") <= n_nodes).isEmpty():
-            break
+    # Steps double each round, so rows that stay open soon exceed any path without a cycle.
+    while not open_rows.where(F.col("steps") <= n_nodes).isEmpty():
         known = open_rows
         for part in finished:
             known = known.unionByName(part)
@@ -125,7 +127,7 @@ def _walk_with_path(nodes: DataFrame, start: DataFrame) -> DataFrame:
                            "any_alert", F.lit(None).cast("string").alias("next"))
 
 
-def lateral_movement_reach(detected: DataFrame, max_hops: int = 1_000) -> DataFrame:
+def lateral_movement_reach(detected: DataFrame) -> DataFrame:
     """Hosts reachable over observed network connections from compromised-looking hosts.
 
     Seeds are hosts with a hack-tool or LSASS-access event. Edges run from a
@@ -149,7 +151,7 @@ def lateral_movement_reach(detected: DataFrame, max_hops: int = 1_000) -> DataFr
     reached = seeds.select("host", F.lit(0).cast("long").alias("hops"),
                            F.col("host").alias("seed")).transform(_cut)
     frontier = reached
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = frontier.join(edges, F.col("host") == F.col("src")).groupBy(
             F.col("dst").alias("host")).agg(F.min("seed").alias("seed"))
         new = step.join(reached.select("host"), "host", "left_anti").select(

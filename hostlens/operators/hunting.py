@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.functions.time import floor_to_seconds, utc_date
-from hostlens.operators.joins import join_bounded
 from hostlens.session import materialize
 
 _US = 1_000_000
@@ -259,7 +258,7 @@ def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> Dat
               .withColumn("_p", F.coalesce(F.sum("_n").over(before_second), F.lit(0).cast("long")))
               .where(F.col("_aid").isNotNull()).select("_aid", "_sign", "_p"))
     seconds = ends.select("_host", "_s").distinct()
-    in_seconds = join_bounded(events, seconds, ["_host", "_s"], 250_000, "left_semi")
+    in_seconds = events.join(seconds, ["_host", "_s"], "left_semi")
     # Within a second, an end point sorts before events at its own time, so
     # only strictly earlier events are counted.
     within = (Window.partitionBy("_host", "_s").orderBy("_x", "_kind")
@@ -277,8 +276,7 @@ def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> Dat
     probe = acc.withColumn("_b", F.explode(F.sequence(
         F.floor(F.col("_s_lo") / width), F.floor(F.col("_s_hi") / width))))
     spans = (events.withColumn("_b", F.floor(F.col("_s") / width))
-             .transform(lambda df: join_bounded(df, probe.select("_host", "_b").distinct(),
-                                                ["_host", "_b"], 250_000, "left_semi"))
+             .join(probe.select("_host", "_b").distinct(), ["_host", "_b"], "left_semi")
              .groupBy("_host", "_b", "_process", "_s")
              .agg(F.min("_x").alias("_first"), F.max("_x").alias("_last")))
     inside = (((F.col("_s") > F.col("_s_lo")) & (F.col("_s") < F.col("_s_hi")))
@@ -314,9 +312,8 @@ def lsass_access_context(detected: DataFrame, bucket_seconds: int = 3600) -> Dat
         F.lit(1).alias("_kind"), F.monotonically_increasing_id().alias("_aid")), "lsass_accesses")
     # Only creations of a (host, process) that accessed LSASS take part.
     pairs = accesses.select("_host", "_process").distinct()
-    creations = join_bounded(
-        detected.where(F.col("event_id") == C.EID_PROCESS_CREATE), pairs,
-        ["_host", "_process"], 250_000, "left_semi").select(
+    creations = detected.where(F.col("event_id") == C.EID_PROCESS_CREATE).join(
+        pairs, ["_host", "_process"], "left_semi").select(
         "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
         F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_aid"),
         creation.alias("_c"))

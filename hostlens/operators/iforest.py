@@ -295,9 +295,15 @@ def fit_isolation_forest(
     # The pool: the pool_size rows with the smallest seeded key hash, a
     # uniform sample taken by a bounded top-k. Its size is capped by
     # n_trees * max_samples rows, so it can be broadcast whatever n is.
-    pool = (vec.withColumn("_pool_hash", F.xxhash64(F.lit(seed), *key_cols))
-            .orderBy("_pool_hash", *keys).limit(pool_size)
-            .select(*features).toPandas().to_numpy(dtype=float))
+    # Hashes above twice the expected limit are left out before the merge, so
+    # that tasks don't each send a whole pool.
+    hashed, share = vec.withColumn("_pool_hash", F.xxhash64(F.lit(seed), *key_cols)), 2.0 * pool_size / n
+    while True:
+        low = hashed.where(F.col("_pool_hash") < int(-2**63 + share * 2**64)) if share < 1 else hashed
+        pool = low.orderBy("_pool_hash", *keys).limit(pool_size).select(*features).toPandas().to_numpy(dtype=float)
+        if len(pool) == pool_size or share >= 1:
+            break
+        share *= 4
     pool_bc = spark.sparkContext.broadcast(pool)
 
     def grow(batches):

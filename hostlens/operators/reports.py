@@ -80,7 +80,8 @@ def score_histogram(scored: DataFrame, normal_bins: int = 30, anomaly_bins: int
     return counted.select(
         "class", "bin",
         F.when(span == 0, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        F.when(span == 0, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
+        # The last edge is the maximum itself, which a sum of widths may just miss.
+        F.when(F.col("bin") == F.col("bins"), F.col("hi")).when(span == 0, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
         "count",
     ).orderBy("class", "bin")
 

@@ -44,8 +44,15 @@ def kth_smallest(df: DataFrame, col: str, ranks: Sequence[int],
         if lo_v == hi_v:
             return [float(lo_v)] * len(ranks)
         if n_upto - n_below == m:
-            collect_limit = m  # nothing left to cut away; finish exactly
-            continue
+            # A few values repeat so often that no bracket separates them:
+            # read the ranks from the number of rows per value.
+            found, after = {}, None
+            while len(found) < len(ranks):
+                rest = cand if after is None else cand.where(v > after)
+                for value, rows in rest.groupBy("v").count().orderBy("v").limit(collect_limit).collect():
+                    found |= {r: value for r in ranks if below <= r < below + rows}
+                    below, after = below + rows, value
+            return [found[r] for r in ranks]
         below += n_below
         cand = cand.where((v >= lo_v) & (v <= hi_v))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
-from hostlens.operators.joins import join_bounded
 
 VERDICT_COLUMNS = ("severity", "severity_score", "anomaly_score", "top_reasons", "is_anomaly")
 
@@ -25,16 +24,14 @@ def suspicious_windows(scored: DataFrame) -> DataFrame:
     )
 
 
-def threat_events(events: DataFrame, suspicious: DataFrame,
-                  broadcast_limit: int = 250_000) -> DataFrame:
+def threat_events(events: DataFrame, suspicious: DataFrame) -> DataFrame:
     """Every event of a suspicious window, with that window's verdict.
 
     ``events`` are detected events with features. Benign events in a
     flagged window are kept, and the event keeps its own integer
-    ``rule_score``. The suspicious side is broadcast only while its row count
-    is below ``broadcast_limit``; beyond that the join shuffles and adaptive
-    execution splits skewed host windows.
+    ``rule_score``. Spark broadcasts the suspicious side if its bytes allow it;
+    otherwise adaptive execution splits skewed host windows.
     """
     verdicts = suspicious.select("_host", "time_window", "anomaly_score", "severity", "top_reasons")
-    joined = join_bounded(events, verdicts, ["_host", "time_window"], broadcast_limit)
+    joined = events.join(verdicts, ["_host", "time_window"])
     return joined.select(*THREAT_EVENT_COLUMNS)

@@ -23,34 +23,18 @@ from hostlens.operators import detect, features, iforest, normalize, severity, t
 from hostlens.session import materialize
 
 
-def spread_input(raw: DataFrame, key: str = "event_record_id") -> DataFrame:
-    """Hash-spread a scan that has fewer partitions than the cluster has cores.
-
-    A large table already arrives in many splits and is left alone. A small
-    one stored in a few row groups would otherwise run all per-event work
-    on a few cores; spreading it costs one shuffle of the pruned columns.
-    """
-    if key not in raw.columns:
-        return raw
-    try:
-        cores = raw.sparkSession.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
-    except Exception:
-        return raw  # no RDD view (for example a remote session): leave the scan as is
-    if splits >= cores:
-        return raw
-    return raw.repartition(cores, key)
-
-
 class EndpointAnalysis:
     """All stages of one analysis run over one raw event table."""
 
     def __init__(self, raw_events: DataFrame, *, alias_mode: str = "column",
                  keep: Sequence[str] = (), n_trees: int = 200, max_samples: int = 256,
                  seed: int = 42, contamination: float = 0.05,
-                 model: iforest.IsolationForestModel | None = None):
+                 model: iforest.IsolationForestModel | None = None,
+                 strict_signature: bool = False, input_partitions: int | None = None):
         self.spark: SparkSession = raw_events.sparkSession
-        self.raw = raw_events
+        # A table stored in a few row groups can be spread over more tasks.
+        self.raw = raw_events.repartition(input_partitions) if input_partitions else raw_events
+        self.strict_signature = strict_signature
         self.alias_mode = alias_mode
         self.keep = tuple(keep)
         self.forest_params = dict(n_trees=n_trees, max_samples=max_samples, seed=seed,
@@ -60,12 +44,12 @@ class EndpointAnalysis:
     # -- event level (lazy) ------------------------------------------------------
     @cached_property
     def normalized(self) -> DataFrame:
-        return normalize.normalize_events(spread_input(self.raw), self.alias_mode, self.keep)
+        return normalize.normalize_events(self.raw, self.alias_mode, self.keep)
 
     @cached_property
     def detected(self) -> DataFrame:
         """Detected events with the five event features."""
-        return features.event_features(detect.detect_events(self.normalized))
+        return features.event_features(detect.detect_events(self.normalized, self.strict_signature))
 
     # -- window level (materialised) -------------------------------------------------
     @cached_property

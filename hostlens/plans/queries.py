@@ -384,7 +384,7 @@ EXPORT_CSV_COLUMNS = ("event_time", "_host", "event_id", "_process", "_parent",
 
 # -- models and whole runs -------------------------------------------------------------
 
-FROZEN_MODEL_CUTOFF = dt.datetime(2026, 3, 4, 0, 0, 0)
+FROZEN_MODEL_CUTOFF = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)
 
 
 def score_new_windows_frozen_model(spark: SparkSession, data_dir: str,

@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     app = spark.sparkContext.applicationId
     if app not in _PRIVATE_DIRS:
         local = tempfile.mkdtemp(prefix="hostlens-")
@@ -104,12 +106,13 @@ def ship_code(spark: SparkSession) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable, completely written Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether ``path`` holds a completely written table.
+
+    Spark leaves a marker once a write is committed. A storage fault raises
+    instead of passing for a missing table.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

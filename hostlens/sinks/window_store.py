@@ -12,6 +12,9 @@ version is never seen.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +38,12 @@ class HostWindowStore:
 
     def versions(self) -> DataFrame:
         """One manifest line per (version, day) written; the latest version of a day is current."""
-        try:
-            return self.spark.read.parquet(self._manifest)
-        except Exception:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self._lines(self._manifest, MANIFEST_SCHEMA)
+
+    def _lines(self, path: str, schema: str) -> DataFrame:
+        if table_exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def _current_days(self) -> list:
         latest = self.versions().groupBy("day").agg(F.max_by("path", "version").alias("path"))
@@ -66,17 +71,22 @@ class HostWindowStore:
         batch touches are rewritten, as a new version of those days.
         Applying the same batch again changes nothing.
         """
-        batch_path = f"{self.root}/events/batch={batch_id}"
-        if not table_exists(self.spark, batch_path):
+        # Every attempt writes to a folder of its own; only finished ones are listed.
+        listed = f"{self.root}/batches"
+        batches = {r["batch_id"]: r["path"] for r in self._lines(listed, BATCH_SCHEMA).collect()}
+        if batch_id not in batches:
             # A batch is stored once; applying it again reuses the stored copy.
             detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
-            detected.write.partitionBy("day").parquet(batch_path)
-        batch_events = self.spark.read.parquet(batch_path)
+            path = batches[batch_id] = f"{self.root}/events/{uuid.uuid4().hex}"
+            detected.write.partitionBy("day").parquet(path)
+            self.spark.createDataFrame([(batch_id, path)], BATCH_SCHEMA).write.mode("append").parquet(listed)
+        batch_events = self.spark.read.parquet(batches[batch_id])
         touched = batch_events.select(*WINDOW_KEYS, "day").distinct()
         days = [r[0] for r in touched.select("day").distinct().collect()]
         if not days:
             return self.current()
-        stored = self.spark.read.parquet(f"{self.root}/events").where(F.col("day").isin(days))
+        stored = reduce(DataFrame.unionByName, map(self.spark.read.parquet, batches.values())).where(
+            F.col("day").isin(days))
         recomputed = host_window_features(
             stored.join(touched.drop("day"), list(WINDOW_KEYS), "left_semi")
         ).withColumn("day", utc_date(F.col("time_window")))
@@ -90,11 +100,12 @@ class HostWindowStore:
             merged = kept.unionByName(recomputed)
         version = self.versions().agg(F.max("version")).first()[0]
         version = 0 if version is None else version + 1
-        path = f"{self.root}/table/v={version}"
+        path = f"{self.root}/table/{uuid.uuid4().hex}"
         merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day").write.parquet(path)
         entries = self.spark.createDataFrame([(version, batch_id, d, path) for d in days], MANIFEST_SCHEMA)
         entries.write.mode("append").parquet(self._manifest)
         return self.current()
 
 
+BATCH_SCHEMA = "batch_id long, path string"
 MANIFEST_SCHEMA = "version long, batch_id long, day date, path string"
