@@ -16,8 +16,8 @@ def window_feature_stream(detected: DataFrame, lateness: str = "10 minutes",
 
     A window is emitted after the watermark (highest event time seen minus
     ``lateness``) passes its end; rows arriving behind the watermark are
-    dropped and counted by Spark as ``numRowsDroppedByWatermark``. Distinct
-    counts keep per-window sets in the state store, which streaming allows.
+    dropped; :func:`late_rows` counts them. Distinct counts keep per-window
+    sets in the state store, which streaming allows.
     """
     grouped = (detected.withWatermark("event_time", lateness)
                .groupBy("_host", F.window("event_time", window).alias("w"))
@@ -33,10 +33,11 @@ def start_window_sink(windows: DataFrame, sink_path: str, checkpoint_path: str,
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+def late_rows(received: DataFrame, windows: DataFrame) -> int:
+    """Valid events in ``received`` that no emitted window of their host counts.
+
+    Right once all windows have closed. Spark's own figure counts rows after
+    partial aggregation, so many late events of a window would pass for one.
+    """
+    counted = windows.agg(F.sum("total_events")).first()[0] or 0
+    return received.count() - int(counted)

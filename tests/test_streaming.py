@@ -38,7 +38,7 @@ def test_watermark_windows_and_late_rows(spark, tmp_path):
     land(spark, landing, 2, [row("2024-01-01T00:16:00Z")])
     land(spark, landing, 3, [row("2024-01-01T00:40:00Z")])
     # Far behind the watermark (00:30 by now): dropped.
-    land(spark, landing, 4, [row("2024-01-01T00:03:00Z")])
+    land(spark, landing, 4, [row("2024-01-01T00:03:00Z", rid=k) for k in range(20)])
     # Made-up marker far in the future so every real window closes.
     land(spark, landing, 5, [row("2030-01-01T00:00:00Z", host="marker")])
     windows = SW.window_feature_stream(SE.detected_stream(stream(spark, landing)))
@@ -47,7 +47,8 @@ def test_watermark_windows_and_late_rows(spark, tmp_path):
     got = {(r["time_window"].minute, r["total_events"])
            for r in spark.read.parquet(out + "/sink").where("_host = 'h'").collect()}
     assert got == {(0, 2), (15, 1), (20, 1), (40, 1)}
-    assert SW.dropped_by_watermark(query) == 1
+    received = SE.detected_stream(spark.read.schema(stream(spark, landing).schema).parquet(landing + "/*"))
+    assert SW.late_rows(received.where("_host = 'h'"), spark.read.parquet(out + "/sink").where("_host = 'h'")) == 20
 
 
 def test_alert_sink_restarts_without_duplicates(spark, tmp_path):
