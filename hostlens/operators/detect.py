@@ -28,7 +28,7 @@ def rule_flags(strict_signature: bool = False) -> dict[str, Column]:
         # Evidence only: an explicit unsigned value or a signature status
         # that is present and not valid. Missing data does not fire.
         unsigned = (F.coalesce(signed.isin("false", "0"), F.lit(False))
-                    | F.coalesce(~status.contains("valid") | (status == "invalid"), F.lit(False)))
+                    | F.coalesce(status != "valid", F.lit(False)))
     else:
         unsigned = (
             signed.isNull()

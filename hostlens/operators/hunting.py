@@ -8,10 +8,13 @@ time bucket), never by the event count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
+from hostlens.functions import canonical_host
 from hostlens.functions.time import floor_to_seconds, utc_date
 from hostlens.session import materialize
 
@@ -208,144 +211,162 @@ def host_activity_sessions(detected: DataFrame, idle_minutes: int = 15) -> DataF
     ).drop("_session")
 
 
-def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> DataFrame:
-    """For each LSASS access at time t, host activity in ``[t - lookback, t)``.
+def _sums_before(changes: DataFrame, points: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """For each ``_host, _x`` of ``points``, the ``sums`` over that host's earlier ``changes``.
 
-    Computed without pairing accesses with raw events, so a busy host costs
-    no more than a quiet one:
-
-    * ``prior_events`` is C(t) - C(t - lookback), where C(x) counts the
-      host's events before x. C is a prefix sum over per-(host, second)
-      counts (ordered per host, so bounded by the seconds in the span) plus
-      the rank of x among the events of its own second.
-    * ``prior_processes`` meets each access only with per-(host, process,
-      second) first and last times of the two lookback-wide buckets its
-      interval touches: a process counts if it has an event in an inner
-      second, or at or after t - lookback in the first second, or before t
-      in the last one. The work per access is bounded by the number of
-      processes, not by the number of events.
+    Times are in microseconds. Whole seconds are added up per host, so that
+    ordering is bounded by the seconds of the span; single times are ordered
+    only within the seconds that hold a point.
     """
-    us = 1_000_000
-    width = max(1, lookback_seconds)
+    def second(df: DataFrame) -> DataFrame:
+        return df.withColumn("_s", F.floor(F.col("_x") / _US))
+
+    changes = second(changes)
+    points = second(points.select("_host", "_x").distinct())
+    nothing = [F.lit(0).cast("long").alias(c) for c in sums]
+    totals = [F.sum(c).cast("long").alias(c) for c in sums]
+
+    def earlier(window: WindowSpec, prefix: str) -> list[Column]:
+        rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(rows), F.lit(0)).alias(prefix + c) for c in sums]
+
+    seconds = changes.select("_host", "_s", *sums).unionByName(
+        points.select("_host", "_s", *nothing)).groupBy("_host", "_s").agg(*totals)
+    before = seconds.select("_host", "_s", *earlier(Window.partitionBy("_host").orderBy("_s"), "_whole_"))
+    times = (changes.join(points.select("_host", "_s").distinct(), ["_host", "_s"], "left_semi")
+             .select("_host", "_s", "_x", *sums, F.lit(False).alias("_asked"))
+             .unionByName(points.select("_host", "_s", "_x", *nothing, F.lit(True).alias("_asked")))
+             .groupBy("_host", "_s", "_x").agg(*totals, F.bool_or("_asked").alias("_asked")))
+    inside = times.select("_host", "_s", "_x", "_asked",
+                          *earlier(Window.partitionBy("_host", "_s").orderBy("_x"), "_part_"))
+    return inside.where("_asked").join(before, ["_host", "_s"]).select(
+        "_host", "_x", *((F.col(f"_whole_{c}") + F.col(f"_part_{c}")).alias(c) for c in sums))
 
-    def second(micros: Column) -> Column:
-        return ((micros - F.pmod(micros, F.lit(us))) / F.lit(us)).cast("long")
 
+def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> DataFrame:
+    """For each LSASS access at time t, host activity in ``[t - lookback, t)``.
+
+    Accesses are never paired with events. An event at x counts for accesses
+    in ``(x, x + lookback]``, so it adds one after x and takes it back after
+    x + lookback; a process does the same once per run of events no further
+    apart than the lookback. Both counts are then sums of the changes before
+    t, looked up once per host and distinct access time.
+    """
+    span = lookback_seconds * _US
     # One narrow copy of the events feeds every pass below, so the raw
     # records are parsed and flagged once.
-    narrow = materialize(detected.select("_host", "_process", "event_time", "f_lsass_access"),
-                         "context_events")
-    accesses = materialize(narrow.where(F.col("f_lsass_access")).select(
-        F.monotonically_increasing_id().alias("_aid"), "_host", "event_time", "_process"),
-        "lsass_accesses")
-    acc = accesses.select(
-        "_aid", "_host", F.unix_micros("event_time").alias("_t"),
-        (F.unix_micros("event_time") - F.lit(lookback_seconds * us)).alias("_lo"))
-    acc = acc.withColumns({"_s_hi": second(F.col("_t")), "_s_lo": second(F.col("_lo"))})
-    events = narrow.select("_host", "_process", F.unix_micros("event_time").alias("_x"))
-    events = events.withColumn("_s", second(F.col("_x")))
-
-    # prior_events: C(x) at both ends of every access interval.
-    ends = acc.select("_aid", "_host", F.col("_t").alias("_x"), F.col("_s_hi").alias("_s"),
-                      F.lit(1).alias("_sign")).unionByName(
-        acc.select("_aid", "_host", F.col("_lo").alias("_x"), F.col("_s_lo").alias("_s"),
-                   F.lit(-1).alias("_sign")))
-    per_second = events.groupBy("_host", "_s").agg(F.count(F.lit(1)).alias("_n"))
-    before_second = Window.partitionBy("_host").orderBy("_s").rangeBetween(Window.unboundedPreceding, -1)
-    prefix = (per_second.select("_host", "_s", "_n", F.lit(None).cast("long").alias("_aid"),
-                                F.lit(0).alias("_sign"))
-              .unionByName(ends.select("_host", "_s", F.lit(0).cast("long").alias("_n"), "_aid", "_sign"))
-              .withColumn("_p", F.coalesce(F.sum("_n").over(before_second), F.lit(0).cast("long")))
-              .where(F.col("_aid").isNotNull()).select("_aid", "_sign", "_p"))
-    seconds = ends.select("_host", "_s").distinct()
-    in_seconds = events.join(seconds, ["_host", "_s"], "left_semi")
-    # Within a second, an end point sorts before events at its own time, so
-    # only strictly earlier events are counted.
-    within = (Window.partitionBy("_host", "_s").orderBy("_x", "_kind")
-              .rowsBetween(Window.unboundedPreceding, 0))
-    ranks = (in_seconds.select("_host", "_s", "_x", F.lit(1).alias("_kind"),
-                               F.lit(None).cast("long").alias("_aid"), F.lit(0).alias("_sign"))
-             .unionByName(ends.select("_host", "_s", "_x", F.lit(0).alias("_kind"), "_aid", "_sign"))
-             .withColumn("_r", F.sum("_kind").over(within))
-             .where(F.col("_aid").isNotNull()).select("_aid", "_sign", "_r"))
-    counts = (prefix.join(ranks, ["_aid", "_sign"])
-              .groupBy("_aid").agg(F.sum(F.col("_sign") * (F.col("_p") + F.col("_r"))).cast("long")
-                                   .alias("prior_events")))
-
-    # prior_processes: process-seconds of the buckets each interval touches.
-    probe = acc.withColumn("_b", F.explode(F.sequence(
-        F.floor(F.col("_s_lo") / width), F.floor(F.col("_s_hi") / width))))
-    spans = (events.withColumn("_b", F.floor(F.col("_s") / width))
-             .join(probe.select("_host", "_b").distinct(), ["_host", "_b"], "left_semi")
-             .groupBy("_host", "_b", "_process", "_s")
-             .agg(F.min("_x").alias("_first"), F.max("_x").alias("_last")))
-    inside = (((F.col("_s") > F.col("_s_lo")) & (F.col("_s") < F.col("_s_hi")))
-              | ((F.col("_s") == F.col("_s_lo")) & (F.col("_last") >= F.col("_lo")))
-              | ((F.col("_s") == F.col("_s_hi")) & (F.col("_first") < F.col("_t"))))
-    processes = (probe.join(spans, ["_host", "_b"]).where(inside)
-                 .groupBy("_aid").agg(F.count_distinct("_process").alias("prior_processes")))
-
-    return (accesses.join(counts, "_aid", "left").join(processes, "_aid", "left")
-            .select("_host", "event_time", "_process",
-                    F.coalesce("prior_events", F.lit(0).cast("long")).alias("prior_events"),
-                    F.coalesce("prior_processes", F.lit(0).cast("long")).alias("prior_processes")))
+    narrow = materialize(detected.select("_host", "_process", "event_time", "f_lsass_access",
+                                         F.unix_micros("event_time").alias("_x")), "context_events")
+    accesses = narrow.where("f_lsass_access").select("_host", "event_time", "_process", "_x")
+    events = narrow.join(accesses.select("_host").distinct(), "_host", "left_semi")
+
+    counts = events.groupBy("_host", "_x").agg(F.count(F.lit(1)).alias("_n"))
+    # Events in one bucket as wide as the lookback always belong to one run.
+    buckets = events.groupBy("_host", "_process", F.floor(F.col("_x") / span).alias("_b")).agg(
+        F.min("_x").alias("_first"), F.max("_x").alias("_last"))
+    w = Window.partitionBy("_host", "_process").orderBy("_b")
+    runs = buckets.select(
+        "_host", "_first", "_last",
+        F.coalesce(F.col("_first") > F.lag("_last").over(w) + span, F.lit(True)).alias("_opens"),
+        F.coalesce(F.lead("_first").over(w) > F.col("_last") + span, F.lit(True)).alias("_closes"))
+
+    def change(rows: DataFrame, at: Column, events: Column, processes: Column) -> DataFrame:
+        return rows.select("_host", at.alias("_x"), events.cast("long").alias("prior_events"),
+                           processes.cast("long").alias("prior_processes"))
+
+    none, one = F.lit(0), F.lit(1)
+    changes = (change(counts, F.col("_x"), F.col("_n"), none)
+               .unionByName(change(counts, F.col("_x") + span, -F.col("_n"), none))
+               .unionByName(change(runs.where("_opens"), F.col("_first"), none, one))
+               .unionByName(change(runs.where("_closes"), F.col("_last") + span, none, -one)))
+    found = _sums_before(changes, accesses, ("prior_events", "prior_processes"))
+    return accesses.join(found, ["_host", "_x"]).select(
+        "_host", "event_time", "_process", "prior_events", "prior_processes")
 
 
 def lsass_access_context(detected: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Attach to each LSASS access the latest earlier creation of the accessing process.
 
-    An as-of join in two levels, with no pairing of rows. Creations and
-    accesses are unioned and ordered per (host, process, hour): a running
-    "latest creation so far" answers accesses whose creation happened in the
-    same hour. The rest look up the latest earlier hour on a table reduced
-    to the best creation per (host, process, hour), whose size per key is
-    bounded by the number of hours. Ties at one time prefer the smallest
-    command, then the smallest parent; a creation at the access time counts.
+    An as-of join in two levels. Creations and accesses are first reduced to
+    one row per host, process and time. A running "latest creation so far"
+    answers within each hour; across hours it runs on one row per host,
+    process and hour. The answers are then joined to the accesses. Ties at one
+    time prefer the smallest command, then the smallest parent; a creation at
+    the access time counts.
     """
-    def bucket(ts: Column) -> Column:
-        return floor_to_seconds(ts, bucket_seconds)
-
-    creation = F.struct(F.col("event_time").alias("t"), F.col("_cmd").alias("cmd"),
-                        F.col("_parent").alias("parent"))
-    accesses = materialize(detected.where(F.col("f_lsass_access")).select(
-        "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
-        F.lit(1).alias("_kind"), F.monotonically_increasing_id().alias("_aid")), "lsass_accesses")
+    key = ["_host", "_process"]
+    accesses = materialize(detected.where("f_lsass_access").select(*key, "event_time"), "lsass_accesses")
     # Only creations of a (host, process) that accessed LSASS take part.
-    pairs = accesses.select("_host", "_process").distinct()
-    creations = detected.where(F.col("event_id") == C.EID_PROCESS_CREATE).join(
-        pairs, ["_host", "_process"], "left_semi").select(
-        "_host", "_process", bucket(F.col("event_time")).alias("_b"), "event_time",
-        F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_aid"),
-        creation.alias("_c"))
-    accesses = accesses.withColumn("_c", F.lit(None).cast(creations.schema["_c"].dataType))
-    # Same hour: creations sort before accesses at equal times, and equal-time
-    # creations sort by descending command and parent so the smallest is last.
-    w = (Window.partitionBy("_host", "_process", "_b")
-         .orderBy("event_time", "_kind", F.col("_c.cmd").desc(), F.col("_c.parent").desc())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    same_hour = (creations.unionByName(accesses)
-                 .withColumn("_same", F.last("_c", ignorenulls=True).over(w))
-                 .where(F.col("_kind") == 1))
-    # Earlier hours: best creation per (host, process, hour) = latest time,
-    # then smallest command and parent.
-    order = F.struct((F.lit(0) - F.unix_micros("event_time")).alias("nt"),
-                     F.col("_c.cmd").alias("cmd"), F.col("_c.parent").alias("parent"))
-    hourly = creations.groupBy("_host", "_process", "_b").agg(F.min_by("_c", order).alias("_c"))
-    hourly = hourly.select("_host", "_process", "_b", F.lit(0).alias("_kind"),
-                           F.lit(None).cast("long").alias("_aid"), "_c")
-    asked = same_hour.where(F.col("_same").isNull()).select(
-        "_host", "_process", "_b", F.lit(-1).alias("_kind"), "_aid",
-        F.lit(None).cast(creations.schema["_c"].dataType).alias("_c"))
-    # Accesses sort before the hour table's row of their own hour, so only
-    # strictly earlier hours are seen.
-    w2 = (Window.partitionBy("_host", "_process").orderBy("_b", "_kind")
-          .rowsBetween(Window.unboundedPreceding, 0))
-    earlier = (hourly.unionByName(asked)
-               .withColumn("_prior", F.last("_c", ignorenulls=True).over(w2))
-               .where(F.col("_kind") == -1).select("_aid", "_prior"))
-    out = same_hour.join(earlier, "_aid", "left")
-    chosen = F.coalesce(F.col("_same"), F.col("_prior"))
-    return out.select(
-        "_host", "event_time", "_process",
-        chosen["t"].alias("creator_time"), chosen["cmd"].alias("creator_cmd"),
-        chosen["parent"].alias("creator_parent"))
+    creations = (detected.where(F.col("event_id") == C.EID_PROCESS_CREATE)
+                 .join(accesses.select(*key).distinct(), key, "left_semi")
+                 .select(*key, "event_time", F.struct(F.col("event_time").alias("t"), F.col("_cmd").alias("cmd"),
+                                                      F.col("_parent").alias("parent")).alias("_c")))
+    asked = accesses.select(*key, "event_time", F.lit(None).cast(creations.schema["_c"].dataType).alias("_c"))
+    times = materialize(
+        creations.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)))
+        .groupBy(*key, "event_time").agg(F.min("_c").alias("_c"), F.bool_or("_asked").alias("_asked"))
+        .withColumn("_b", floor_to_seconds(F.col("event_time"), bucket_seconds)), "lsass_process_times")
+    latest = F.last("_c", ignorenulls=True)
+    same_hour = times.withColumn("_same", latest.over(
+        Window.partitionBy(*key, "_b").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)))
+    hours = times.groupBy(*key, "_b").agg(F.max_by("_c", F.when(F.col("_c").isNotNull(), F.col("event_time"))).alias("_c"))
+    hours = hours.select(*key, "_b", latest.over(
+        Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
+    found = same_hour.where("_asked").join(hours, [*key, "_b"]).select(
+        *key, "event_time", F.coalesce("_same", "_prior").alias("_c"))
+    return accesses.join(found, [*key, "event_time"]).select(
+        "_host", "event_time", "_process", F.col("_c.t").alias("creator_time"),
+        F.col("_c.cmd").alias("creator_cmd"), F.col("_c.parent").alias("creator_parent"))
+
+
+def renamed_hack_tools(detected: DataFrame) -> DataFrame:
+    """Launches whose file hash belongs to a hacking tool, but whose name does not.
+
+    A hash is a tool's if any launch under a known tool name has it, on any
+    host and at any time. Both sides are grouped before they meet, so a hash
+    that most launches share costs one row per host and process.
+    """
+    launches = detected.where((F.col("event_id") == C.EID_PROCESS_CREATE) & (F.col("hashes") != "")).select(
+        "_host", "_process", F.upper("hashes").alias("hashes"), "event_time", "f_hack_tool")
+    known = launches.where("f_hack_tool").groupBy("hashes").agg(
+        F.sort_array(F.collect_set("_process")).alias("known_as"))
+    renamed = launches.where("not f_hack_tool").groupBy("_host", "_process", "hashes").agg(
+        F.count(F.lit(1)).alias("launches"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    return renamed.join(known, "hashes").select(
+        "_host", "_process", "hashes", "launches", "first_seen", "last_seen", "known_as")
+
+
+def connection_regularity(normalized: DataFrame, min_connections: int = 3) -> DataFrame:
+    """How evenly spaced each process's connections to a destination are.
+
+    ``variation`` is the spread of the gaps between connections relative to
+    their mean; implants that call home on a timer come close to 0. Gaps are
+    taken within each hour, and between hours from one row per hour, so a
+    busy process never has to be ordered as a whole.
+    """
+    key = ["host", "_process", "destination"]
+
+    def given(column: str) -> Column:
+        text = F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+        return F.when(text != "", text)
+
+    times = (normalized.where(F.col("event_id") == C.EID_NETWORK_CONNECT)
+             .select(canonical_host(F.col("_host")).alias("host"), "_process",
+                     F.coalesce(given("destination_hostname"), given("destination_ip")).alias("destination"),
+                     F.unix_micros("event_time").alias("_x"))
+             .where((F.col("host") != "unknown") & F.col("destination").isNotNull()).distinct()
+             .withColumn("_b", F.floor(F.col("_x") / (3600 * _US))))
+    hour = Window.partitionBy(*key, "_b").orderBy("_x")
+    times = materialize(times.withColumn("_gap", F.col("_x") - F.lag("_x").over(hour)), "connection_times")
+    hours = times.groupBy(*key, "_b").agg(F.min("_x").alias("_first"), F.max("_x").alias("_last"))
+    between = hours.select(*key, F.col("_first").alias("_x"), (F.col("_first") - F.lag("_last").over(
+        Window.partitionBy(*key).orderBy("_b"))).alias("_gap"), F.lit(1).alias("_n"))
+    inside = times.where("_gap is not null").select(*key, "_x", "_gap", F.lit(1).alias("_n"))
+    out = inside.unionByName(between).groupBy(*key).agg(
+        F.sum("_n").cast("long").alias("connections"), F.min("_x").alias("_first"), F.max("_x").alias("_last"),
+        F.stddev_pop(F.col("_gap") / _US).alias("_spread")).where(F.col("connections") >= min_connections)
+    mean = (F.col("_last") - F.col("_first")) / _US / (F.col("connections") - 1)
+    return out.select(*key, "connections", F.timestamp_micros("_first").alias("first_seen"),
+                      F.timestamp_micros("_last").alias("last_seen"), mean.alias("mean_gap"),
+                      (F.col("_spread") / mean).alias("variation"))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators import approx as A
+from hostlens.operators import drift as D
 from hostlens.operators import graph as G
 from hostlens.operators import hunting as H
+from hostlens.operators import incidents as I
 from hostlens.operators import normalize as N
 from hostlens.operators import quality as Q
 from hostlens.operators import reports as R
@@ -279,6 +281,22 @@ def lsass_access_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.lsass_access_context(analysis(spark, data_dir).detected)
 
 
+def renamed_hack_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launches of known hacking tools under another name, given away by the file hash."""
+    return H.renamed_hack_tools(analysis(spark, data_dir).detected)
+
+
+def connection_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly spaced each process's connections to a destination are."""
+    keep = ("destination_hostname", "destination_ip")
+    return H.connection_regularity(analysis(spark, data_dir, keep=keep).normalized)
+
+
+def build_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Critical host windows joined into incidents over time and network connections."""
+    return I.build_incidents(analysis(spark, data_dir, keep=("destination_hostname",)).detected)
+
+
 def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process ancestry to the oldest known ancestor."""
     a = analysis(spark, data_dir, keep=("process_guid", "parent_process_guid"))
@@ -394,6 +412,16 @@ def score_new_windows_frozen_model(spark: SparkSession, data_dir: str,
     return RUN.frozen_model_scores(windows, cutoff, fresh_dir(spark, "models"))
 
 
+def model_feature_drift(spark: SparkSession, data_dir: str, cutoff: dt.datetime = FROZEN_MODEL_CUTOFF) -> DataFrame:
+    """How far each model feature has moved since the windows before the cutoff."""
+    return D.feature_drift(analysis(spark, data_dir).windows, cutoff)
+
+
+def tune_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each contamination setting would flag, with and without strict signature checks."""
+    return RUN.sensitivity(tables.endpoint_events(spark, data_dir))
+
+
 def iforest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the 200-tree forest over all host windows; return its node table."""
     path = fresh_dir(spark, "models")

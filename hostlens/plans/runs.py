@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hostlens import catalog as C
 from hostlens.operators import reports, severity
 from hostlens.operators.iforest import IsolationForestModel, fit_isolation_forest
+from hostlens.operators.stats import exact_quantile
 from hostlens.operators.windows import rule_evidence_columns
 from hostlens.plans.analysis import EndpointAnalysis
 from hostlens.session import materialize
@@ -112,3 +114,25 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     counts = [(name, path, spark.read.format("json" if "/exports/" in path else "parquet").load(path).count())
               for name, path in written]
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
+
+
+def sensitivity(raw_events: DataFrame, contaminations: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2)) -> DataFrame:
+    """What each contamination would flag, with and without strict signature checks.
+
+    One forest per signature mode is fitted and scored once; its scores serve
+    every contamination. Without windows the thresholds are null.
+    """
+    parts = []
+    for strict in (False, True):
+        scored = EndpointAnalysis(raw_events, strict_signature=strict).scored
+        settings = []
+        for share in contaminations:
+            threshold = F.lit(exact_quantile(scored, "anomaly_score", share)).cast("double")
+            anomalous, evidence = F.coalesce(F.col("anomaly_score") < threshold, F.lit(False)), F.col("rule_score") > 0
+            settings.append(F.struct(
+                F.lit(float(share)).alias("contamination"), F.lit(strict).alias("strict_signature"),
+                threshold.alias("threshold"), F.count_if(anomalous).alias("anomalous_windows"),
+                F.count_if(evidence).alias("evidence_windows"), F.count_if(anomalous | evidence).alias("suspicious_windows"),
+                F.coalesce(F.sum(F.when(anomalous | evidence, F.col("total_events"))), F.lit(0)).cast("long").alias("threat_events")))
+        parts.append(scored.agg(F.array(*settings).alias("s")).select(F.inline("s")))
+    return parts[0].unionByName(parts[1])
