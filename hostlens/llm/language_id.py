@@ -115,7 +115,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 600,
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select(
         "text", "lang", unit_hash(F.col("doc_id")).alias("luck"))
     counts = rows.groupBy("lang").count()
-    likely = rows.join(counts, "lang").where(F.col("luck") * F.col("count") < 2 * per_language)
+    # One row for each language, which the model lists too; texts then stay where they are.
+    likely = rows.join(F.broadcast(counts), "lang").where(F.col("luck") * F.col("count") < 2 * per_language)
     order = Window.partitionBy("lang").orderBy("luck", "text")
     sample = store(likely.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
                    .select("lang", "text"), "language-sample")
