@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hostlens.llm.common import store, text_of
-from hostlens.llm.components import connected_components
 from hostlens.llm.words import mix, shingles, split_words, windows_inside
+from hostlens.operators.components import connected_components
 from hostlens.session import ship_code
 
 # Shingle frequencies are kept in this many counters, whatever the corpus.
@@ -273,13 +273,13 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     pivots = ranked.groupBy("token").agg(F.min("r").alias("p")).select("token", F.col("p.doc_id").alias("b"))
     stars = ranked.join(pivots, "token").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
     linked = store(compare(store(_may_link(stars, single, percent), "star-pairs"), docs, width, percent), "star-links")
-    groups = connected_components(linked)
+    groups = connected_components(linked, store)
 
     lists = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
     others = _may_link(pairs_between_groups(lists, single, percent), single, percent)
     others = store(compare(store(others, "other-pairs"), docs, width, percent), "other-links")
-    groups = connected_components(linked.union(others)).withColumnRenamed("node", "same")
+    groups = connected_components(linked.union(others), store).withColumnRenamed("node", "same")
     found = owners.join(groups, "same", "left").select("doc_id", F.coalesce("component", "same").alias("component_id"))
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found.distinct(), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
