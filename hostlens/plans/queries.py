@@ -386,6 +386,16 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("request_id", "snapshot", "outcome", "snapshot_rows")
 
 
+ARCHIVE_WINDOW_COLUMNS = ("_host", "time_window", "total_events", "rule_score", "anomaly_score", "is_anomaly",
+                          "anomaly_risk", "severity_score", "severity", "top_reasons")
+
+
+def analyze_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded host windows of the logs in all readable archives, kept as JSON lines on the way."""
+    listing = ARC.readable_archives(tables.archive_files(spark, data_dir))
+    return RUN.analyze_archives(listing, fresh_dir(spark, "archive_analysis")).select(*ARCHIVE_WINDOW_COLUMNS)
+
+
 # -- exports -----------------------------------------------------------------------------
 
 def export_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,23 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
 
 
+def analyze_archives(listing: DataFrame, out_dir: str, **settings) -> DataFrame:
+    """Graded host windows of all records in the listed archives.
+
+    The records are kept as JSON lines under ``out_dir`` and analysed from
+    there, so that a later run can start from them. ``settings`` are those of
+    :class:`EndpointAnalysis`, such as ``contamination``.
+    """
+    archives.store_records(listing, f"{out_dir}/records")
+    return analyze_json_lines(listing.sparkSession, f"{out_dir}/records", **settings)
+
+
+def analyze_json_lines(spark: SparkSession, path: str, **settings) -> DataFrame:
+    """Graded host windows of logs stored as JSON lines."""
+    raw = archives.read_json_lines(spark, path)
+    return EndpointAnalysis(archives.drop_unfilled(raw), **settings).scored
+
+
 def sensitivity(raw_events: DataFrame, contaminations: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2)) -> DataFrame:
     """What each contamination would flag, with and without strict signature checks.
 

@@ -10,6 +10,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from hostlens.__main__ import main
+from hostlens.plans import runs
 from hostlens.sinks import exports
 from hostlens.sinks.window_store import HostWindowStore
 from hostlens.sources import archives, snapshot
@@ -238,3 +240,18 @@ def test_archive_folder_and_security_only_logs(spark, tmp_path):
     requests = spark.createDataFrame([(1, [(folder / "sec.zip").as_uri(), (folder / "sec.zip").as_uri()])],
                                      "request_id long, source_uris array<string>")
     assert fetch.fetch_archives(fetch.manifest_uris(requests)).count() == 1
+
+
+def test_archives_to_graded_windows(spark, listing, tmp_path):
+    readable = archives.readable_archives(listing)
+    graded = runs.analyze_archives(readable, str(tmp_path / "run")).collect()
+    assert [(r["_host"], r["total_events"]) for r in graded] == [("ws1", 2)]
+    assert spark.read.text(str(tmp_path / "run/records")).count() == 2
+    with pytest.raises(Exception, match="cannot read archive file:///"):
+        runs.analyze_archives(listing, str(tmp_path / "failed"))
+
+
+def test_grades_logs_from_the_command_line(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zip_bytes({"events.json": LINES}))
+    assert main(["--archives", (tmp_path / "a.zip").as_uri(), "--output", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).first()["total_events"] == 2

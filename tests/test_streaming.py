@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from hostlens.streaming import events as SE
+from hostlens.streaming import notifications as SN
 from hostlens.streaming import windows as SW
 
 SCHEMA = ("event_time string, received_at timestamp, event_id long, hostname string, image string, "
@@ -62,3 +63,18 @@ def test_alert_sink_restarts_without_duplicates(spark, tmp_path):
     alerts = spark.read.parquet(out + "/sink")
     assert alerts.count() == 2
     assert alerts.where(F.col("f_encoded_cmd")).count() == 2
+
+
+def test_notifications_hold_back_repeats_for_an_hour(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    start = dt.datetime(2024, 1, 1)
+    minutes = [[0, 10, 10, 59], [60, 60, 100], [119, 120, 500]]
+    for k, batch in enumerate(minutes):
+        # Made-up encoded commands, so that the rule hits.
+        hits = [("2024-01-01T00:00:00Z", start + dt.timedelta(minutes=m), 1, "h", "C:\\a.exe", "x -enc QQ==", None, 0)
+                for m in reversed(batch)]
+        land(spark, landing, k, hits)
+        SN.start_notification_sink(SN.notification_stream(stream(spark, landing)), out + "/sink", out + "/cp").awaitTermination()
+    sent = spark.read.parquet(out + "/sink").where("rule = 'f_encoded_cmd'").collect()
+    assert sorted(((r["notified_at"] - start).total_seconds() / 60, r["held_back"]) for r in sent) == [
+        (0, 0), (60, 3), (120, 3), (500, 0)]
