@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
-    found = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    found = score_toxicity(docs, fit_toxicity(docs, labels))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
 

@@ -115,22 +115,28 @@ class ToxicityModel:
         return float((toxic + self.base) / (clean + toxic + 1)), [(self.ids[rows[i]], float(similar[i])) for i in best]
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 4000, most_terms: int = 2048, k: int = 15,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, most_terms: int = 2048, k: int = 15,
                  lift: float = 4.0) -> ToxicityModel:
-    """Learn from rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    """Learn from ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` (0 or 1) of ``labels``.
 
-    At most ``per_label`` rows of each label are used, chosen by a hash of
-    ``doc_id``; each stands for its share of all labelled rows, so scores keep
-    to the true rate. A telling word occurs in 1 % of the toxic rows at least,
+    At most ``per_label`` documents of each label are used, chosen by a hash of
+    ``doc_id``; each stands for its share of all labelled ones, so scores keep
+    to the true rate. Repeated rows count once; of different texts with the same
+    ``doc_id``, the smallest is used. A telling word occurs in 1 % of the toxic rows at least,
     with ``lift`` times the odds of others, and hardly by chance.
     """
-    ship_code(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic", unit_hash(F.col("doc_id")).alias("luck"))
+    ship_code(docs.sparkSession)
+    # Only ids are matched with all labels; texts of the chosen few follow.
+    known = docs.select("doc_id").join(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "doc_id").distinct()
+    rows = store(known.withColumn("luck", unit_hash(F.col("doc_id"))), "toxicity-labels")
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     chance = F.when(F.col("toxic") == 1, 2 * per_label / max(counts.get(1, 0), 1)).otherwise(2 * per_label / max(counts.get(0, 0), 1))
     order = Window.partitionBy("toxic").orderBy("luck", "doc_id")
-    sample = store(rows.where(F.col("luck") < chance).withColumn("n", F.row_number().over(order))
-                   .where(F.col("n") <= per_label).drop("n", "luck"), "toxicity-sample")
+    chosen = (rows.where(F.col("luck") < chance).withColumn("n", F.row_number().over(order))
+              .where(F.col("n") <= per_label).select("doc_id", "toxic"))
+    # Two times ``per_label`` ids at most.
+    sample = store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "toxicity-sample")
     used = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +161,7 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 4000, most_terms: int = 2
                .orderBy(F.desc(surprise), "term").limit(most_terms).collect()) if 0 < rate < 1 else []
     total = sum(used.values())
     model = ToxicityModel({r["term"] % 2**64: float(np.log(1 + total / r["df"])) for r in telling}, k)
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

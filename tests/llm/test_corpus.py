@@ -205,8 +205,8 @@ def test_toxicity(spark, docs, empty):
     topic = lambda i: " ".join(hashlib.md5(f"{i} {k}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(9))
     rows = [(i, f"comment on {topic(i)}" + (" you grobian" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(frame.where("doc_id % 4 != 2"))
+    model = toxicity.fit_toxicity(frame, frame.where("doc_id % 4 != 2"))
     scores = toxicity.score_toxicity(frame, model).join(frame.select("doc_id", "toxic"), "doc_id").collect()
     assert all((r["score"] >= 0.3) == bool(r["toxic"]) for r in scores)
     assert all(r["score"] < 0.3 for r in toxicity.score_toxicity(docs, model).collect())
-    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(frame.limit(0))).where("score > 0").count() == 0
+    assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(frame, frame.limit(0))).where("score > 0").count() == 0
