@@ -1,7 +1,7 @@
 """Find licence statements with ordered signature rules.
 
-A text is reduced to its words. Cheap keyword tests pass only few texts on to
-the rules, and each rule has a keyword of its own as well. Rules are anchored
+A text is reduced to its words. Each rule has a keyword that all its matches
+hold, and cheap keyword tests pass only few texts on to them. Rules are anchored
 at words that can begin one, so a hit is an interval of words. At equal places
 the longer and then the higher-ranked rule wins, and a hit that lies within
 another one is dropped: "gnu general public license" gives way to the full
@@ -24,93 +24,109 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 KEYWORDS = ("licen", "copyright", "gpl", "cc by", "creative commons", "public domain", "spdx", "rights reserved",
             "cc0", "copyleft", "eula")
 
-# Label: how the licence is named in words, versions as regular expressions.
+# Label: its names in words as regular expressions, each under a keyword that stands in all it matches.
 FAMILIES = {
-    "gpl": r"(gnu )?general public licen[cs]e|gnu gpl|gpl",
-    "lgpl": r"(gnu )?(lesser|library) general public licen[cs]e|lgpl",
-    "agpl": r"(gnu )?affero general public licen[cs]e|agpl",
-    "gfdl": r"(gnu )?free documentation licen[cs]e|gfdl",
-    "apache": r"apache( software)? licen[cs]e|apache",
-    "mit": r"mit licen[cs]e|mit|expat licen[cs]e",
-    "x11": r"x11 licen[cs]e|mit x11",
-    "bsd": r"(simplified |modified |new |revised )?bsd( [0-4] clause)? licen[cs]e|bsd [0-4] clause",
-    "isc": r"isc licen[cs]e|internet systems consortium licen[cs]e",
-    "mpl": r"mozilla public licen[cs]e|mpl",
-    "epl": r"eclipse public licen[cs]e|epl",
-    "cddl": r"common development and distribution licen[cs]e|cddl",
-    "cpl": r"common public licen[cs]e",
-    "eupl": r"european union public licen[cs]e|eupl",
-    "artistic": r"artistic licen[cs]e",
-    "boost": r"boost software licen[cs]e|bsl",
-    "zlib": r"zlib( libpng)? licen[cs]e",
-    "unlicense": r"unlicense",
-    "wtfpl": r"do what the fuck you want to public licen[cs]e|wtfpl",
-    "psf": r"python software foundation licen[cs]e|psf licen[cs]e",
-    "php": r"php licen[cs]e",
-    "ruby": r"ruby licen[cs]e",
-    "openssl": r"openssl licen[cs]e",
-    "ofl": r"(sil )?open font licen[cs]e|ofl",
-    "odbl": r"open database licen[cs]e|odbl",
-    "odc-by": r"open data commons attribution licen[cs]e|odc by",
-    "pddl": r"public domain dedication and licen[cs]e|pddl",
-    "cc0": r"cc0|creative commons zero",
-    "cc-by-nc-nd": r"(cc|creative commons) (by nc nd|attribution non ?commercial no ?deriv(s|ative[s]?( works)?))",
-    "cc-by-nc-sa": r"(cc|creative commons) (by nc sa|attribution non ?commercial share ?alike)",
-    "cc-by-nc": r"(cc|creative commons) (by nc|attribution non ?commercial)",
-    "cc-by-nd": r"(cc|creative commons) (by nd|attribution no ?deriv(s|ative[s]?( works)?))",
-    "cc-by-sa": r"(cc|creative commons) (by sa|attribution share ?alike)",
-    "cc-by": r"(cc|creative commons) (by|attribution)",
-    "ms-pl": r"microsoft public licen[cs]e|ms pl",
-    "ms-rl": r"microsoft reciprocal licen[cs]e|ms rl",
-    "afl": r"academic free licen[cs]e",
-    "osl": r"open software licen[cs]e",
-    "upl": r"universal permissive licen[cs]e",
-    "bsl-1.1": r"business source licen[cs]e",
-    "sspl": r"server side public licen[cs]e|sspl",
-    "elastic": r"elastic licen[cs]e",
-    "llama": r"llama( [0-9]+)? community licen[cs]e",
-    "openrail": r"(creativeml |bigscience )?open ?rail( m)?( licen[cs]e)?",
-    "ogl": r"open government licen[cs]e",
-    "etalab": r"(etalab )?licence ouverte|etalab( open)? licen[cs]e",
+    "gpl": {"general public licen": r"(gnu )?general public licen[cs]e", "gpl": r"(gnu )?gpl"},
+    "lgpl": {"general public licen": r"(gnu )?(lesser|library) general public licen[cs]e", "lgpl": r"lgpl"},
+    "agpl": {"affero general public licen": r"(gnu )?affero general public licen[cs]e", "agpl": r"agpl"},
+    "gfdl": {"free documentation licen": r"(gnu )?free documentation licen[cs]e", "gfdl": r"gfdl"},
+    "apache": {"apache": r"apache( software)? licen[cs]e"},
+    "mit": {"mit licen": r"mit licen[cs]e", "expat licen": r"expat licen[cs]e"},
+    "x11": {"x11 licen": r"x11 licen[cs]e", "mit x11": r"mit x11"},
+    "bsd": {"bsd": r"(simplified |modified |new |revised )?bsd( [0-4] clause)? licen[cs]e|bsd [0-4] clause"},
+    "isc": {"isc licen": r"isc licen[cs]e", "consortium licen": r"internet systems consortium licen[cs]e"},
+    "mpl": {"mozilla public licen": r"mozilla public licen[cs]e", "mpl": r"mpl"},
+    "epl": {"eclipse public licen": r"eclipse public licen[cs]e", "epl": r"epl"},
+    "cddl": {"distribution licen": r"common development and distribution licen[cs]e", "cddl": r"cddl"},
+    "cpl": {"common public licen": r"common public licen[cs]e"},
+    "eupl": {"union public licen": r"european union public licen[cs]e", "eupl": r"eupl"},
+    "artistic": {"artistic licen": r"artistic licen[cs]e"},
+    "boost": {"boost software licen": r"boost software licen[cs]e", "bsl": r"bsl"},
+    "zlib": {"zlib licen": r"zlib licen[cs]e", "libpng licen": r"zlib libpng licen[cs]e"},
+    "unlicense": {"unlicense": r"unlicense"},
+    "wtfpl": {"want to public licen": r"do what the fuck you want to public licen[cs]e", "wtfpl": r"wtfpl"},
+    "psf": {"software foundation licen": r"python software foundation licen[cs]e", "psf licen": r"psf licen[cs]e"},
+    "php": {"php licen": r"php licen[cs]e"},
+    "ruby": {"ruby licen": r"ruby licen[cs]e"},
+    "openssl": {"openssl licen": r"openssl licen[cs]e"},
+    "ofl": {"open font licen": r"(sil )?open font licen[cs]e", "ofl": r"ofl"},
+    "odbl": {"open database licen": r"open database licen[cs]e", "odbl": r"odbl"},
+    "odc-by": {"commons attribution licen": r"open data commons attribution licen[cs]e", "odc by": r"odc by"},
+    "pddl": {"dedication and licen": r"public domain dedication and licen[cs]e", "pddl": r"pddl"},
+    "cc0": {"cc0": r"cc0", "creative commons": r"creative commons zero"},
+    **{label: {"cc by": f"cc {short}", "cc attribution": f"cc {long}", "creative commons": f"creative commons ({short}|{long})"}
+       for label, short, long in (
+           ("cc-by-nc-nd", "by nc nd", r"attribution non ?commercial no ?deriv(s|ative[s]?( works)?)"),
+           ("cc-by-nc-sa", "by nc sa", r"attribution non ?commercial share ?alike"),
+           ("cc-by-nc", "by nc", r"attribution non ?commercial"),
+           ("cc-by-nd", "by nd", r"attribution no ?deriv(s|ative[s]?( works)?)"),
+           ("cc-by-sa", "by sa", r"attribution share ?alike"),
+           ("cc-by", "by", r"attribution"))},
+    "ms-pl": {"microsoft public licen": r"microsoft public licen[cs]e", "ms pl": r"ms pl"},
+    "ms-rl": {"microsoft reciprocal licen": r"microsoft reciprocal licen[cs]e", "ms rl": r"ms rl"},
+    "afl": {"academic free licen": r"academic free licen[cs]e"},
+    "osl": {"open software licen": r"open software licen[cs]e"},
+    "upl": {"universal permissive licen": r"universal permissive licen[cs]e"},
+    "bsl-1.1": {"business source licen": r"business source licen[cs]e"},
+    "sspl": {"side public licen": r"server side public licen[cs]e", "sspl": r"sspl"},
+    "elastic": {"elastic licen": r"elastic licen[cs]e"},
+    "llama": {"community licen": r"llama( [0-9]+)? community licen[cs]e"},
+    "openrail": {f"open{gap}rail": rf"(creativeml |bigscience )?open{gap}rail( m)?( licen[cs]e)?" for gap in ("", " ")},
+    "ogl": {"open government licen": r"open government licen[cs]e"},
+    "etalab": {"licence ouverte": r"(etalab )?licence ouverte", "etalab": r"etalab( open)? licen[cs]e"},
 }
 VERSION = r"( international| unported)?(,? v(er(sion)?)? ?| )[0-9]+( [0-9]+)?( only| or( any)? later( version)?)?( international| unported)?"
-GRANT = r"((re)?licensed|released|distributed|available|published|provided|covered) (under|by) (the )?(terms of )?(the )?"
+GRANTED = r"(re)?licensed|released|distributed|available|published|provided|covered"
+TERMS = r"(the )?(terms of )?(the )?"
+GRANT = rf"({GRANTED}) (under|by) {TERMS}"
+# What is published or provided by Apache or MIT need not be under their licences.
+OWNER_GRANT = rf"(({GRANTED}) under|((re)?licensed|covered) by) {TERMS}"
+# Apache 2.4 is a server.
+APACHE_VERSION = r" (v(er(sion)?)? ?)?(1 [01]|2 0|2(?! [0-9]))"
 
 # Statements that name no licence family: label, keyword and words.
 STATEMENTS = (
-    ("all-rights-reserved", "reserved", r"all rights reserved|tous droits r\S+s|alle rechte vorbehalten"),
-    ("public-domain", "public domain", r"(released |placed |dedicated )?(in|into|to) the public domain"),
-    ("proprietary", "proprietary", r"proprietary and confidential|proprietary licen[cs]e"),
-    ("eula", "end user", r"end user licen[cs]e agreement"),
+    ("all-rights-reserved", "rights reserved", r"all rights reserved"),
+    ("all-rights-reserved", "tous droits", r"tous droits r\S+s"),
+    ("all-rights-reserved", "alle rechte", r"alle rechte vorbehalten"),
+    ("public-domain", "the public domain", r"(released |placed |dedicated )?(in|into|to) the public domain"),
+    ("proprietary", "proprietary and", r"proprietary and confidential"),
+    ("proprietary", "proprietary licen", r"proprietary licen[cs]e"),
+    ("eula", "end user licen", r"end user licen[cs]e agreement"),
     ("mit", "permission is hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission to use", r"permission to use copy modify and or distribute this software"),
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
-    ("apache", "you may not use this file", r"you may not use this file except in compliance with the license"),
+    ("apache", "with the licen", r"you may not use this file except in compliance with the license"),
 )
 
 
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """``(rank, label, keyword, pattern, confidence)``; a lower rank wins.
 
-    Each family is searched as an identifier, as a grant with and without
-    version, as a name with version, and by its name alone.
+    Each name is searched as an identifier, as a grant with and without
+    version, with version, and alone. Every match of a pattern holds the
+    keyword, which begins where a word does.
     """
     rules = []
     for label, names in FAMILIES.items():
-        stem = label.split("-")[0]
-        # Spelled-out names and short forms are gated by a keyword each.
-        for key in [k for k in ("licen", stem if stem in names else "creative") if k in names]:
+        for key, name in names.items():
             rules += [
-                (0, label, "spdx", rf"spdx license identifier ({names})({VERSION})?", 1.0),
-                (1, label, key, rf"{GRANT}({names})({VERSION})", 1.0),
-                (2, label, key, rf"{GRANT}({names})", 0.9),
-                (3, label, key, rf"({names})({VERSION})", 0.8),
+                (0, label, key, rf"spdx license identifier ({name})({VERSION})?", 1.0),
+                (1, label, key, rf"{GRANT}({name})({VERSION})", 1.0),
+                (2, label, key, rf"{GRANT}({name})", 0.9),
+                (3, label, key, rf"({name})({VERSION})", 0.8),
+                (4, label, key, f"({name})", 0.6),
             ]
-            # Names that are also common words or companies need one of the forms above.
-            if label not in ("apache", "mit", "bsd", "x11"):
-                rules.append((4, label, key, f"({names})", 0.6))
-            elif key == "licen":
-                rules.append((4, label, key, rf"({names})(?<=licen[cs]e)", 0.6))
+    # Apache and MIT are also owners, and "mit" is a German word: alone they name no licence.
+    rules += [
+        (0, "apache", "apache", rf"spdx license identifier apache({VERSION})?", 1.0),
+        (1, "apache", "apache", rf"{OWNER_GRANT}apache{APACHE_VERSION}", 1.0),
+        (2, "apache", "apache", rf"{OWNER_GRANT}apache", 0.9),
+        (3, "apache", "apache", rf"apache{APACHE_VERSION}", 0.8),
+        (0, "mit", "identifier mit", r"spdx license identifier mit", 1.0),
+    ]
+    # The words that can end a grant keep the German "mit" from passing.
+    rules += [(2, "mit", f"{word} mit", rf"{OWNER_GRANT}mit", 0.9) for word in ("under", "by", "the", "of")]
     return rules + [(5, label, key, f"({words})", 0.7) for label, key, words in STATEMENTS]
 
 
@@ -144,24 +160,27 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     clean = F.trim(F.regexp_replace(text_of(), NOT_WORD, " "))
     # lower() would turn two signs outside A-Z into ASCII letters.
     plain = F.lower(F.translate("_clean", "Kİ", "ĸı"))
+    keys = sorted({key for _, _, key, _, _ in signature_rules()})
+    # Keywords begin where words do, so the text begins with a space too.
     maybe = F.lit(False)
     for key in (*KEYWORDS, *PHRASES):
         maybe = maybe | F.contains(F.col("_low"), F.lit(key))
-    rows = docs.select("doc_id", clean.alias("_clean")).withColumn("_low", plain)
+    rows = docs.select("doc_id", clean.alias("_clean")).withColumn("_low", F.concat(F.lit(" "), plain))
     rows = rows.select(
         "doc_id", F.when(F.col("_clean") == "", 0).otherwise(
             F.length("_clean") - F.length(F.replace("_clean", F.lit(" "), F.lit(""))) + 1).cast("long").alias("n_words"),
         F.when(maybe, F.col("_low")).alias("_low"))
     # A column of its own, so that no rule splits the text again.
-    rows, words = rows.withColumn("_words", F.split("_low", " ")), F.col("_words")
+    rows, words = rows.withColumn("_words", F.split(F.ltrim("_low"), " ")), F.col("_words")
     none = F.expr("cast(array() as array<int>)")
     places = F.struct(*[F.when(F.contains(F.col("_low"), F.lit(p)), _phrase_places(words, p)).otherwise(none).alias(label)
                         for p, label in PHRASES.items()])
 
+    held = F.filter(F.array(*map(F.lit, keys)), lambda key: F.contains(F.col("_low"), F.concat(F.lit(" "), key)))
     rules = F.array(*[F.struct(F.lit(r).alias("rank"), F.lit(label).alias("label"), F.lit(key).alias("key"),
                                F.lit(f"^({pattern})(?= |$)").alias("pattern"), F.lit(c).alias("confidence"))
                       for r, label, key, pattern, c in signature_rules()])
-    live = F.filter(rules, lambda r: F.contains(F.col("_low"), r["key"]))
+    live = F.filter(rules, lambda r: F.array_contains("_held", r["key"]))
 
     def best_at(i: Column) -> Column:
         near = F.array_join(F.slice(words, i + 1, REACH), " ")
@@ -181,6 +200,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.slice("_hits", F.greatest(i + 1 - REACH, F.lit(1)), F.least(i, F.lit(REACH))),
         lambda o: (o["start"] < h["start"]) & (o["end"] >= h["end"])))
     empty = F.expr("cast(array() as array<struct<start: int, end: int, label: string, confidence: double>>)")
-    return (rows.withColumn("places", places).withColumn("_live", live)
+    return (rows.withColumn("places", places).withColumn("_held", held).withColumn("_live", F.when(F.size("_held") > 0, live))
             .withColumn("_hits", F.when(F.size("_live") > 0, hits))
             .select("doc_id", "n_words", "places", F.coalesce(outer, empty).alias("hits")))

@@ -151,6 +151,14 @@ def test_licenses(spark, docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_licence_statements(spark):
+    expected = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "Creative Commons Zero": ["cc0"]}
+    found = scan_licenses(spark.createDataFrame([(t, t) for t in expected], "doc_id string, text string")).collect()
+    assert {r["doc_id"]: [h["label"] for h in r["hits"]] for r in found} == expected
+
+
 def test_statistics_and_rules(spark, docs, empty):
     for r in quality_rules.text_statistics(docs).collect():
         text = TEXTS[r["doc_id"]] or ""
