@@ -1,7 +1,7 @@
 """Find licence statements with ordered signature rules.
 
 A text is reduced to its words. Each rule has a keyword that all its matches
-hold, and cheap keyword tests pass only few texts on to them. Rules are anchored
+hold, and only texts with one of them are searched. Rules are anchored
 at words that can begin one, so a hit is an interval of words. At equal places
 the longer and then the higher-ranked rule wins, and a hit that lies within
 another one is dropped: "gnu general public license" gives way to the full
@@ -20,10 +20,6 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that always count, wherever their words stand together.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Texts without any of these hold no licence statement.
-KEYWORDS = ("licen", "copyright", "gpl", "cc by", "creative commons", "public domain", "spdx", "rights reserved",
-            "cc0", "copyleft", "eula")
-
 # Label: its names in words as regular expressions, each under a keyword that stands in all it matches.
 FAMILIES = {
     "gpl": {"general public licen": r"(gnu )?general public licen[cs]e", "gpl": r"(gnu )?gpl"},
@@ -141,6 +137,11 @@ OPENERS = (r"^(gnu|general|gpl|lesser|library|lgpl|affero|agpl|free|gfdl|apache|
            r"all|tous|alle|proprietary|end|permission|redistribution|you)$")
 
 
+def _shortest(keys: set[str]) -> list[str]:
+    """The keys that hold no other one at the start of a word: a text with any key has one of these."""
+    return sorted(k for k in keys if not any(f" {other}" in f" {k}" for other in keys - {k}))
+
+
 def _phrase_places(words: Column, phrase: str) -> Column:
     parts = phrase.split(" ")
     first = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i) == parts[0])
@@ -163,8 +164,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     keys = sorted({key for _, _, key, _, _ in signature_rules()})
     # Keywords begin where words do, so the text begins with a space too.
     maybe = F.lit(False)
-    for key in (*KEYWORDS, *PHRASES):
-        maybe = maybe | F.contains(F.col("_low"), F.lit(key))
+    for key in _shortest({"licen", "unlicen", *keys, *PHRASES}):
+        maybe = maybe | F.contains(F.col("_low"), F.lit(f" {key}"))
     rows = docs.select("doc_id", clean.alias("_clean")).withColumn("_low", F.concat(F.lit(" "), plain))
     rows = rows.select(
         "doc_id", F.when(F.col("_clean") == "", 0).otherwise(

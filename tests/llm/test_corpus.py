@@ -151,10 +151,56 @@ def test_licenses(spark, docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def spelled_out(pattern):
+    """Texts that match ``pattern``, with each of its alternatives in one at least."""
+    def branches(at):
+        found = []
+        while True:
+            texts, at = sequence(at)
+            found += texts
+            if at == len(pattern) or pattern[at] == ")":
+                return found, at + 1
+            at += 1
+
+    def sequence(at):
+        parts = []
+        while at < len(pattern) and pattern[at] not in "|)":
+            if pattern.startswith("(?!", at):
+                at = branches(at + 3)[1]
+                continue
+            if pattern[at] == "(":
+                texts, at = branches(at + 1)
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                texts, at = list(pattern[at + 1:end].replace("-", "")), end + 1
+            elif pattern[at] == "\\":
+                texts, at = ["éservé"], at + 2
+            else:
+                texts, at = [pattern[at]], at + 1
+            if pattern[at:at + 1] in ("?", "+"):
+                texts, at = texts + [""] * (pattern[at] == "?"), at + 1
+            parts.append(texts)
+        return ["".join(p[k % len(p)] for p in parts) for k in range(max(map(len, parts), default=1))], at
+
+    return branches(0)[0]
+
+
+def test_every_licence_name_is_found_alone(spark):
+    rows = [(label, text) for _, label, _, pattern, _ in signature_rules() for text in spelled_out(pattern)]
+    found = scan_licenses(spark.createDataFrame([(f"{label}: {text}", text) for label, text in set(rows)], "doc_id string, text string"))
+    missed = [r["doc_id"] for r in found.collect() if r["doc_id"].split(": ")[0] not in {h["label"] for h in r["hits"]}]
+    assert len(rows) > 1000 and missed == []
+
+
 def test_licence_statements(spark):
     expected = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
-        "Creative Commons Zero": ["cc0"]}
+        "Creative Commons Zero": ["cc0"], "OpenRAIL-M": ["openrail"], "Released under Apache 2.0": ["apache"],
+        "distributed under MIT": ["mit"], "available under MPL 2.0": ["mpl"], "BSD 3-Clause": ["bsd"],
+        "proprietary and confidential": ["proprietary"], "Tous droits réservés": ["all-rights-reserved"],
+        "Alle Rechte vorbehalten": ["all-rights-reserved"], "Redistribution and use in source and binary forms": ["bsd"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "Wir fahren mit 3 Leuten": [], "published by MIT Press": [], "Apache 2.4 server": []}
     found = scan_licenses(spark.createDataFrame([(t, t) for t in expected], "doc_id string, text string")).collect()
     assert {r["doc_id"]: [h["label"] for h in r["hits"]] for r in found} == expected
 
