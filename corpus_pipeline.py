@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hostlens.llm.common import store
 from hostlens.llm.exact_dedup import find_duplicates
 from hostlens.llm.jaccard_join import link_documents
-from hostlens.llm.language_id import UNKNOWN, fit_languages, identify_languages
+from hostlens.llm.language_id import LETTER, UNKNOWN, fit_languages, identify_languages
 from hostlens.llm.packing import pack_documents
 from hostlens.llm.queries import default_vocabulary
 from hostlens.llm.source_mixing import mix_sources
@@ -26,9 +26,12 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language; those without a stated one get the predicted."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with a letter; those without a stated language get the predicted.
+
+    It stays null where no document states one to learn from.
+    """
+    found = identify_languages(docs, fit_languages(docs)).where(F.col("text").rlike(LETTER))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hostlens.llm import exact_dedup, jaccard_join, language_id, packing, quality_rules, substring_dedup, toxicity
 from hostlens.llm.chat_format import END, START, format_conversations, read_back
 from hostlens.llm.license_scan import scan_licenses, signature_rules
@@ -237,6 +238,13 @@ def test_languages(spark, docs, empty):
     assert language_id.identify_languages(docs, language_id.fit_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_documents_stay_without_any_stated_language(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.with_language(spark, unlabelled, "").collect()
+    assert {r["doc_id"] for r in kept} == {i for i, t in enumerate(TEXTS) if re.search("[a-z]", t or "")}
+    assert all(r["lang"] is None for r in kept)
+
+
 def test_nearest_examples_equal_a_full_search():
     import numpy as np
 
