@@ -1,7 +1,7 @@
 """Score toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over telling words, those that toxic examples use far
-more often than others. The closest examples by exact cosine vote, nearer ones
+Texts are TF-IDF vectors over all words of the examples, weighted by how many of
+all documents hold them. The closest examples by exact cosine vote, nearer ones
 with more weight, and also serve as evidence. Examples lie in an inverted index
 in blocks: a block whose best possible similarity can't reach the nearest found
 so far is skipped, which changes no result.
@@ -9,7 +9,7 @@ so far is skipped, which changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,85 +24,102 @@ from hostlens.session import ship_code
 BLOCK = 64
 
 
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` to its ``last`` (exclusive), one range after another."""
+    length = last - first
+    return np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def known_words(column: pa.Array, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Places in the sorted ``hashes`` of each text's different words, and how often they occur.
+
+    Texts are counted from the first of their slice, which comes with them.
+    """
+    for words in split_words(column, lower=True, between=NOT_LETTER):
+        place = np.searchsorted(hashes, words.hashes)
+        hits = np.flatnonzero(hashes[np.minimum(place, len(hashes) - 1)] == words.hashes) if len(hashes) else np.empty(0, int)
+        text = np.repeat(np.arange(words.last - words.first), words.counts())[hits]
+        pairs, n = np.unique(text * len(hashes) + place[hits], return_counts=True)
+        if len(pairs):
+            yield words.first, pairs // len(hashes), pairs % len(hashes), n
+
+
 class BlockMaxIndex:
     """Postings of unit vectors with the largest weight of every term and block."""
 
-    def __init__(self, vectors: list[dict[int, float]]):
-        self.size, self.postings = len(vectors), {}
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                lists.setdefault(term, []).append((i, weight))
-        for term, entries in lists.items():
-            rows, weights = np.array([i for i, _ in entries]), np.array([w for _, w in entries])
-            blocks, first = np.unique(rows // BLOCK, return_index=True)
-            self.postings[term] = rows, weights, blocks, np.append(first, len(rows)), np.maximum.reduceat(weights, first)
+    def __init__(self, vectors: Iterable[dict[int, float]]):
+        parts = [(np.fromiter(v, np.int64, len(v)), np.fromiter(v.values(), float, len(v))) for v in vectors]
+        self.size = len(parts)
+        terms = np.concatenate([t for t, _ in parts] or [np.empty(0, np.int64)])
+        rows = np.repeat(np.arange(self.size), [len(t) for t, _ in parts])
+        order = np.lexsort((rows, terms))
+        terms, self.rows = terms[order], rows[order].astype(np.int32)
+        self.weights = np.concatenate([w for _, w in parts] or [np.empty(0)])[order]
+        # An entry is the part of a term's postings that lies in one block.
+        blocks = self.rows // BLOCK
+        begins = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.first, self.blocks = np.append(begins, len(terms)), blocks[begins]
+        self.most = np.maximum.reduceat(self.weights, begins) if len(begins) else np.empty(0)
+        self.entries = np.searchsorted(terms[begins], np.arange(terms.max(initial=-1) + 2))
 
     def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and similarities of the ``k`` best, and of all that equal the last."""
-        bound = np.zeros(-(-self.size // BLOCK))
-        lists = [(w, self.postings[t]) for t, w in vector.items() if t in self.postings]
-        for w, (_, _, blocks, _, most) in lists:
-            bound[blocks] += w * most
-        rows, found, least = [np.empty(0, int)], [np.empty(0)], 1e-9
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] < least - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for w, (ids, weights, blocks, first, _) in lists:
-                at = np.searchsorted(blocks, block)
-                if at < len(blocks) and blocks[at] == block:
-                    part = slice(first[at], first[at + 1])
-                    scores[ids[part] - block * BLOCK] += w * weights[part]
-            hit = np.flatnonzero(scores > 0)
-            rows.append(hit + block * BLOCK)
-            found.append(scores[hit])
-            so_far = np.concatenate(found)
-            if len(so_far) >= k:
-                least = max(least, np.partition(so_far, -k)[-k])
-        rows, found = np.concatenate(rows), np.concatenate(found)
-        near = found >= least - 1e-9
-        return rows[near], found[near]
+        terms, weights = np.fromiter(vector, np.int64, len(vector)), np.fromiter(vector.values(), float, len(vector))
+        weights, terms = weights[terms < len(self.entries) - 1], terms[terms < len(self.entries) - 1]
+        entry = _ranges(self.entries[terms], self.entries[terms + 1])
+        weight = np.repeat(weights, self.entries[terms + 1] - self.entries[terms])
+        block, n_blocks = self.blocks[entry], -(-self.size // BLOCK)
+        bound = np.bincount(block, weight * self.most[entry], n_blocks)
+        order, done, step, least, scores = np.argsort(-bound, kind="stable"), 0, 4, 1e-9, np.zeros(self.size)
+        while done < n_blocks and bound[order[done]] >= least - 1e-9:
+            chosen = np.zeros(n_blocks, bool)
+            chosen[order[done:done + step]] = True
+            chosen &= bound >= least - 1e-9
+            use = chosen[block]
+            first, last = self.first[entry[use]], self.first[entry[use] + 1]
+            at = _ranges(first, last)
+            scores += np.bincount(self.rows[at], np.repeat(weight[use], last - first) * self.weights[at], self.size)
+            done, step = done + step, 4 * step
+            if np.count_nonzero(scores) >= k:
+                least = max(least, np.partition(scores, -k)[-k])
+        rows = np.flatnonzero((scores > 0) & (scores >= least - 1e-9))
+        return rows, scores[rows]
 
 
 class ToxicityModel:
-    """Telling words with their weights, and the indexed examples."""
+    """The words of the examples with their weights, and the indexed examples."""
 
-    def __init__(self, terms: dict[int, float], k: int):
-        self.hashes = np.array(sorted(terms), np.uint64)
-        self.idf = np.array([terms[h] for h in sorted(terms)])
+    def __init__(self, hashes: np.ndarray, idf: np.ndarray, k: int):
+        self.hashes, self.idf = hashes, idf
         self.k, self.index, self.ids, self.votes, self.base = k, BlockMaxIndex([]), [], np.empty((0, 2)), 0.0
 
     def vectors(self, column: pa.Array) -> list[dict[int, float]]:
-        """Unit TF-IDF vectors of whole texts; empty without a telling word."""
+        """Unit TF-IDF vectors of whole texts; empty without a known word."""
         found: list[dict[int, float]] = [{} for _ in range(len(column))]
-        if not len(self.hashes):
-            return found
-        for words in split_words(column, lower=True, between=NOT_LETTER):
-            place = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-            hits = np.flatnonzero(self.hashes[place] == words.hashes)
-            text = np.searchsorted(words.offsets, hits, "right") - 1 + words.first
-            pairs, counts = np.unique(np.stack([text, place[hits]]), axis=1, return_counts=True)
-            for row, term, n in zip(*pairs, counts):
-                found[row][int(term)] = (1 + np.log(n)) * self.idf[term]
-        for vector in found:
-            norm = np.sqrt(sum(w * w for w in vector.values()))
-            vector.update({t: w / norm for t, w in vector.items()})
+        for first, text, term, n in known_words(column, self.hashes):
+            weight = (1 + np.log(n)) * self.idf[term]
+            norm = np.sqrt(np.bincount(text, weight * weight))
+            weight /= norm[text]
+            edges = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+            for a, b in zip(edges, edges[1:]):
+                found[first + text[a]] = dict(zip(term[a:b].tolist(), weight[a:b].tolist()))
         return found
 
     def add_examples(self, examples: list[tuple[object, int, float, dict[int, float]]]) -> None:
         """Index ``(id, toxic, rows it stands for, vector)``; equal vectors share an entry."""
         groups: dict[tuple, list] = {}
         for doc_id, toxic, weight, vector in sorted(examples, key=lambda e: str(e[0])):
-            entry = groups.setdefault(tuple(sorted((t, round(w, 9)) for t, w in vector.items())), [doc_id, [0.0, 0.0]])
+            # Examples with the same weightiest words stand together, so that whole blocks can be skipped.
+            top = tuple(sorted(vector, key=lambda t: (-round(vector[t], 9), t))[:8])
+            key = top, np.fromiter(vector, np.int64).tobytes(), np.fromiter(vector.values(), float).round(9).tobytes()
+            entry = groups.setdefault(key, [doc_id, [0.0, 0.0], vector])
             entry[1][toxic] += weight
-        clean, toxic = groups.pop((), [None, [1.0, 0.0]])[1]
+        clean, toxic = groups.pop(((), b"", b""), [None, [1.0, 0.0]])[1]
         self.base = toxic / (clean + toxic)
-        # Examples of the same words stand together, so that whole blocks can be skipped.
-        ordered = sorted(groups.items())
-        self.index = BlockMaxIndex([dict(vector) for vector, _ in ordered])
-        self.ids = [doc_id for _, (doc_id, _) in ordered]
-        self.votes = np.array([votes for _, (_, votes) in ordered]).reshape(-1, 2)
+        ordered = [groups[key] for key in sorted(groups)]
+        self.index = BlockMaxIndex(vector for _, _, vector in ordered)
+        self.ids = [doc_id for doc_id, _, _ in ordered]
+        self.votes = np.array([votes for _, votes, _ in ordered]).reshape(-1, 2)
 
     def score(self, vector: dict[int, float]) -> tuple[float, list[tuple[object, float]]]:
         """The weighted share of toxic neighbours, and the nearest of them."""
@@ -115,15 +132,13 @@ class ToxicityModel:
         return float((toxic + self.base) / (clean + toxic + 1)), [(self.ids[rows[i]], float(similar[i])) for i in best]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, most_terms: int = 2048, k: int = 15,
-                 lift: float = 4.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, k: int = 15) -> ToxicityModel:
     """Learn from ``doc_id`` and ``text`` of ``docs``, and ``doc_id`` and ``toxic`` (0 or 1) of ``labels``.
 
     At most ``per_label`` documents of each label are used, chosen by a hash of
     ``doc_id``; each stands for its share of all labelled ones, so scores keep
     to the true rate. Repeated rows count once; of different texts with the same
-    ``doc_id``, the smallest is used. A telling word occurs in 1 % of the toxic rows at least,
-    with ``lift`` times the odds of others, and hardly by chance.
+    ``doc_id``, the smallest is used. Word weights come from all of ``docs``.
     """
     ship_code(docs.sparkSession)
     # Only ids are matched with all labels; texts of the chosen few follow.
@@ -141,38 +156,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4000, most
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch["toxic"].to_numpy()
             for words in split_words(batch["text"], lower=True, between=NOT_LETTER):
-                text = np.repeat(np.arange(words.first, words.last), words.counts())
-                kin = np.full(words.last, 2**64 - 1, np.uint64)
-                np.minimum.at(kin, text, words.hashes)
-                pairs = np.unique(np.stack([text.astype(np.uint64), words.hashes]), axis=1)
-                text = pairs[0].astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(pairs[1].view(np.int64)), pa.array(toxic[text].astype(np.int32)), pa.array(kin[text].view(np.int64))],
-                    ["term", "toxic", "kin"])
-
-    # Near copies mostly share their smallest word hash and count once.
-    a, df, rate = F.col("a"), F.col("df"), used.get(1, 0) / max(sum(used.values()), 1)
-    surprise = a * F.log(a / (df * rate)) + F.when(df > a, (df - a) * F.log((df - a) / (df * (1 - rate)))).otherwise(0.0)
-    telling = (sample.select("text", "toxic").mapInArrow(terms, "term long, toxic int, kin long").distinct()
-               .groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("df"))
-               .where((a >= 0.01 * used.get(1, 0)) & (a / df >= lift * rate / (1 + (lift - 1) * rate)) & (surprise >= 8))
-               .orderBy(F.desc(surprise), "term").limit(most_terms).collect()) if 0 < rate < 1 else []
-    total = sum(used.values())
-    model = ToxicityModel({r["term"] % 2**64: float(np.log(1 + total / r["df"])) for r in telling}, k)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(words.hashes).view(np.int64))], ["term"])
+
+    hashes = np.sort(sample.select("text").mapInArrow(terms, "term long").distinct().toArrow()["term"].to_numpy().view(np.uint64))
+    known_hashes = docs.sparkSession.sparkContext.broadcast(hashes)
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the documents.
+        n = np.zeros(len(known_hashes.value) + 1, np.int64)
+        for batch in batches:
+            n[-1] += batch.num_rows
+            for _, _, term, _ in known_words(batch["text"], known_hashes.value):
+                n[:-1] += np.bincount(term, minlength=len(n) - 1)
+        place = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n[place])], ["place", "n"])
+
+    df = np.ones(len(hashes) + 1)
+    if len(hashes):
+        found = docs.select("text").mapInArrow(frequencies, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+        df[found["place"].to_numpy()] = found["n"].to_numpy()
+    model = ToxicityModel(hashes, np.log(1 + df[-1] / df[:-1]), k)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shared.value.vectors(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array([list(v) for v in found], pa.list_(pa.int32())),
-                 pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
-
-    schema = T.StructType([sample.schema["doc_id"], sample.schema["toxic"], T.StructField("terms", T.ArrayType(T.IntegerType())),
-                           T.StructField("weights", T.ArrayType(T.DoubleType()))])
-    model.add_examples([(r["doc_id"], r["toxic"], counts[r["toxic"]] / used[r["toxic"]], dict(zip(r["terms"], r["weights"])))
+                [batch["doc_id"], batch["toxic"], pa.array([np.fromiter(v, "<i8", len(v)).tobytes() for v in found], pa.binary()),
+                 pa.array([np.fromiter(v.values(), "<f8", len(v)).tobytes() for v in found], pa.binary())],
+                ["doc_id", "toxic", "terms", "weights"])
+
+    schema = T.StructType([sample.schema["doc_id"], sample.schema["toxic"], T.StructField("terms", T.BinaryType()),
+                           T.StructField("weights", T.BinaryType())])
+    model.add_examples([(r["doc_id"], r["toxic"], counts[r["toxic"]] / used[r["toxic"]],
+                         dict(zip(np.frombuffer(r["terms"], "<i8").tolist(), np.frombuffer(r["weights"], "<f8").tolist())))
                         for r in sample.mapInArrow(vectors, schema).collect()])
     return model
 
@@ -181,7 +199,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``evidence`` of each whole text.
 
     ``evidence`` lists up to three nearest examples with their similarity. A
-    text without telling words, null and empty ones included, gets the rate of
+    text without words of the examples, null and empty ones included, gets the rate of
     such examples. Without toxic examples all scores are 0.
     """
     ship_code(docs.sparkSession)

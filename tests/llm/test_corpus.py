@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,3 +274,12 @@ def test_toxicity(spark, docs, empty):
     assert all((r["score"] >= 0.3) == bool(r["toxic"]) for r in scores)
     assert all(r["score"] < 0.3 for r in toxicity.score_toxicity(docs, model).collect())
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(frame, frame.limit(0))).where("score > 0").count() == 0
+    # A made-up toxic text of words that no other has: its near copy must find it.
+    rare = spark.createDataFrame([(1000, "vile zwark frimble dolt", 1), (1001, "zwark frimble dolt", None)], frame.schema)
+    both = frame.union(rare)
+    model = toxicity.fit_toxicity(both, both.where("toxic is not null and (doc_id >= 1000 or doc_id % 4 != 2)"))
+    copy = toxicity.score_toxicity(rare.where("doc_id = 1001"), model).first()
+    assert copy["evidence"][0]["doc_id"] == 1000 and copy["score"] >= 0.3
+    # Weights count all documents, not only the examples.
+    word = next(iter(model.vectors(pa.array(["grobian"]))[0]))
+    assert model.idf[word] == pytest.approx(math.log(1 + 402 / 80))
