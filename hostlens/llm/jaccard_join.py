@@ -7,7 +7,7 @@ An exact set-similarity join in three steps that use how sets relate:
   compared with one pivot only. What links to the same pivot is one group, so
   none of its pairs needs an answer of its own.
 * Pairs left between different groups are read from the lists in order of set
-  size, and blocks whose sizes or positions rule a link out are skipped. A
+  size, which ends each scan; positions then rule out single pairs. A
   fingerprint of each set bounds how much two of them differ; only pairs within
   the bound are compared in full.
 """
