@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from hostlens.llm.chat_format import format_conversations, read_back
 from hostlens.llm.common import store
 from hostlens.llm.exact_dedup import find_duplicates
+from hostlens.llm.hard_negatives import mine_hard_negatives
 from hostlens.llm.jaccard_join import link_documents
 from hostlens.llm.language_id import fit_languages, identify_languages
 from hostlens.llm.license_scan import PHRASES, scan_licenses
+from hostlens.llm.middle_filling import fill_in_middle, restore_texts
 from hostlens.llm.packing import pack_documents
 from hostlens.llm.quality_rules import judge, learn_rules, text_statistics
+from hostlens.llm.simhash_dedup import group_documents
 from hostlens.llm.source_mixing import mix_sources
 from hostlens.llm.substring_dedup import remove_repeats
 from hostlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -112,3 +115,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return link_documents(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector of a table with ``vec_id, label, embedding``."""
+    rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
+    found = mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def middle_filled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents rearranged to fill in their middle, and of what is read back."""
+    back = restore_texts(fill_in_middle(read_table(spark, data_dir, "documents")))
+    return back.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("text", 256).alias("restored_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in three bits at most."""
+    return group_documents(read_table(spark, data_dir, "documents"))
