@@ -123,3 +123,16 @@ def windows_inside(offsets: np.ndarray, width: int) -> np.ndarray:
     np.add.at(inside, offsets[:-1][full], 1)
     np.add.at(inside, offsets[1:][full] - width + 1, -1)
     return np.flatnonzero(np.cumsum(inside[:n]))
+
+
+def beginnings(words: Words, letters: int) -> np.ndarray:
+    """Hashes of the first ``letters`` (8 at most) characters of every word, A-Z in lower case."""
+    begins = (words.data & 0xC0) != 0x80
+    places = np.append(np.flatnonzero(begins), np.full(letters, len(words.data)))
+    length = np.minimum(words.end, places[np.cumsum(begins)[words.start] - 1 + letters]) - words.start
+    padded = np.concatenate([_LOWER[words.data], np.zeros(32, np.uint8)])
+    eight = np.ndarray((len(words.data) + 25,), np.dtype("<u8"), padded, 0, (1,))
+    hashes = length.astype(np.uint64) * _M3
+    for at in range(0, int(length.max(initial=0)), 8):
+        hashes = mix(hashes * _M3 ^ (eight[words.start + at] & _KEEP[np.clip(length - at, 0, 8)]))
+    return hashes

@@ -247,23 +247,35 @@ def test_documents_stay_without_any_stated_language(spark, docs):
     assert all(r["lang"] is None for r in kept)
 
 
-def test_nearest_examples_equal_a_full_search():
+@pytest.mark.parametrize("n_terms", [30, 300])
+def test_nearest_examples_equal_a_full_search(n_terms):
     import numpy as np
 
+    # With few terms all are common; with many all are read in blocks.
     rng = np.random.default_rng(3)
-    vectors = []
-    for _ in range(700):
-        terms = rng.choice(30, rng.integers(1, 6), replace=False)
-        weights = rng.random(len(terms)) + 0.1
-        vectors.append(dict(zip(map(int, terms), weights / np.sqrt((weights ** 2).sum()))))
-    index = toxicity.BlockMaxIndex(vectors)
+    vectors = np.zeros((700, n_terms))
+    for vector in vectors:
+        terms = rng.choice(n_terms, rng.integers(1, 6), replace=False)
+        vector[terms] = rng.random(len(terms)) + 0.1
+    vectors[:, 0] += rng.random(700) < 0.5
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    row, term = np.nonzero(vectors)
+    index = toxicity.BlockMaxIndex(row, term, vectors[row, term], len(vectors), n_terms)
     for query in vectors[:60]:
-        scores = np.array([sum(w * v.get(t, 0) for t, w in query.items()) for v in vectors])
-        rows, found = index.nearest(query, 10)
-        assert set(rows) == set(np.flatnonzero(scores >= np.sort(scores)[-10] - 1e-9))
+        scores = vectors @ query
+        rows, found = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+        assert set(rows) == set(np.flatnonzero((scores > 1e-9) & (scores >= np.sort(scores)[-10] - 1e-9)))
         assert np.allclose(found, scores[rows])
 
 
+def test_rates_never_fall():
+    import numpy as np
+
+    ends, rates = toxicity.rising_rate(np.array([0.0, 0.2, 0.2, 0.5, 0.7, 1.0]), np.array([0, 1, 0, 0, 1, 1]),
+                                       np.array([3.0, 1, 1, 2, 1, 1]))
+    assert list(ends) == [0, 0, 0.2, 0.5, 0.7, 1] and list(rates) == [0, 0, 0.25, 0.25, 1, 1]
+
+
 def test_toxicity(spark, docs, empty):
     # Made-up comments; one word marks the toxic ones.
     topic = lambda i: " ".join(hashlib.md5(f"{i} {k}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for k in range(9))
@@ -281,5 +293,5 @@ def test_toxicity(spark, docs, empty):
     copy = toxicity.score_toxicity(rare.where("doc_id = 1001"), model).first()
     assert copy["evidence"][0]["doc_id"] == 1000 and copy["score"] >= 0.3
     # Weights count all documents, not only the examples.
-    word = next(iter(model.vectors(pa.array(["grobian"]))[0]))
+    (word,), _ = next(model.vectors(pa.array(["grobian"])))
     assert model.idf[word] == pytest.approx(math.log(1 + 402 / 80))
