@@ -13,7 +13,8 @@ result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +77,20 @@ class BlockMaxIndex:
         self.most = np.maximum.reduceat(self.weights, begins) if len(begins) else np.empty(0)
         self.of_term = np.searchsorted(term[begins], np.arange(n_terms + 1))
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and similarities of the ``k`` best, and of all that equal the last."""
-        column = self.column[term]
-        scores = weight[column >= 0] @ self.matrix[column[column >= 0]]
-        term, weight = term[column < 0], weight[column < 0]
+    def begun(self, vectors: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every vector with what its common terms add to each row's similarity, many at a time."""
+        vectors = iter(vectors)
+        while some := [*itertools.islice(vectors, BLOCK)]:
+            queries = np.zeros((len(some), len(self.matrix)))
+            for query, (term, weight) in zip(queries, some):
+                column = self.column[term]
+                query[column[column >= 0]] = weight[column >= 0]
+            yield from ((*vector, scores) for vector, scores in zip(some, queries @ self.matrix))
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and similarities of the ``k`` best, and of all that equal the last, for a vector from ``begun``."""
+        rare = self.column[term] < 0
+        term, weight = term[rare], weight[rare]
         entry = _ranges(self.of_term[term], self.of_term[term + 1])
         weight = np.repeat(weight, self.of_term[term + 1] - self.of_term[term])
         block = self.blocks[entry]
@@ -137,11 +147,21 @@ class ToxicityModel:
             edges = np.searchsorted(text, np.arange(last - first + 1))
             yield from ((term[a:b], weight[a:b]) for a, b in zip(edges, edges[1:]))
 
-    def share(self, term: np.ndarray, weight: np.ndarray, own: object = None) -> tuple[float | None, list[tuple[object, float]]]:
-        """The toxic share of the neighbours' votes, and the nearest of them. Example ``own`` has no vote."""
-        if self.index is None or not len(term):
+    def shares(self, column: pa.Array, own: Iterable[object] = itertools.repeat(None)) -> Iterator[
+            tuple[float | None, list[tuple[object, float]]]]:
+        """For each text the toxic share of its neighbours' votes, and the nearest of them.
+
+        The example named in ``own`` has no vote.
+        """
+        if self.index is None:
+            return iter([(None, [])] * len(column))
+        return (self._share(*query, name) for query, name in zip(self.index.begun(self.vectors(column)), own))
+
+    def _share(self, term: np.ndarray, weight: np.ndarray, scores: np.ndarray, own: object) -> tuple[
+            float | None, list[tuple[object, float]]]:
+        if not len(term):
             return None, []
-        rows, similar = self.index.nearest(term, weight, self.k + (own is not None))
+        rows, similar = self.index.nearest(term, weight, scores, self.k + (own is not None))
         if own is not None:
             others = np.array([self.ids[r] != own for r in rows], bool)
             rows, similar = rows[others], similar[others]
@@ -244,8 +264,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1600, k: i
 
     def kept_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = [shared.value.share(t, w, own)[0] for (t, w), own in
-                      zip(shared.value.vectors(batch["text"]), batch["doc_id"].to_pylist())]
+            shares = [share for share, _ in shared.value.shares(batch["text"], batch["doc_id"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(shares, pa.float64())], ["toxic", "share"])
 
     votes = (sample.repartition("doc_id").mapInArrow(kept_back, T.StructType([kept[1], T.StructField("share", T.DoubleType())]))
@@ -275,8 +294,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             kind = pa.list_(pa.struct([("doc_id", batch["doc_id"].type), ("similarity", pa.float64())]))
             scores, evidence = [], []
-            for term, weight in model.vectors(batch["text"]):
-                share, nearest = model.share(term, weight)
+            for share, nearest in model.shares(batch["text"]):
                 scores.append(model.score(share))
                 evidence.append([{"doc_id": i, "similarity": s} for i, s in nearest])
             yield pa.RecordBatch.from_arrays(

@@ -261,9 +261,9 @@ def test_nearest_examples_equal_a_full_search(n_terms):
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     row, term = np.nonzero(vectors)
     index = toxicity.BlockMaxIndex(row, term, vectors[row, term], len(vectors), n_terms)
-    for query in vectors[:60]:
+    for query, begun in zip(vectors[:70], index.begun((np.flatnonzero(v), v[v > 0]) for v in vectors[:70]), strict=True):
         scores = vectors @ query
-        rows, found = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+        rows, found = index.nearest(*begun, 10)
         assert set(rows) == set(np.flatnonzero((scores > 1e-9) & (scores >= np.sort(scores)[-10] - 1e-9)))
         assert np.allclose(found, scores[rows])
 
