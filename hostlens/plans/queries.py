@@ -9,6 +9,7 @@ folder inside the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,10 @@ from hostlens.operators import incidents as I
 from hostlens.operators import normalize as N
 from hostlens.operators import quality as Q
 from hostlens.operators import reports as R
+from hostlens.operators import rules as U
 from hostlens.operators import windows as W
+from hostlens.operators.attribution import explain_scores
+from hostlens.operators.sequences import attack_chains
 from hostlens.plans import runs as RUN
 from hostlens.plans.analysis import EndpointAnalysis
 from hostlens.session import fresh_dir, materialize
@@ -30,6 +34,7 @@ from hostlens.sinks import exports as X
 from hostlens.sources import archives as ARC
 from hostlens.sources import snapshot as SNAP
 from hostlens.sources import tables
+from hostlens.sources.fetch import fetch_archives
 
 
 def analysis(spark: SparkSession, data_dir: str, **kwargs) -> EndpointAnalysis:
@@ -297,6 +302,11 @@ def build_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.build_incidents(analysis(spark, data_dir, keep=("destination_hostname",)).detected)
 
 
+def attack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts where an encoded command, an LSASS access and a connection follow within half an hour."""
+    return attack_chains(analysis(spark, data_dir).detected)
+
+
 def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process ancestry to the oldest known ancestor."""
     a = analysis(spark, data_dir, keep=("process_guid", "parent_process_guid"))
@@ -315,6 +325,13 @@ def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.lateral_movement_reach(a.detected)
 
 
+def run_detection_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user-written detection rule hits; writes a table of the faulty ones and their faults."""
+    result, faults = U.check_rules(tables.read_table(spark, data_dir, "detection_rules"), normalize_events(spark, data_dir))
+    faults.write.parquet(fresh_dir(spark, "rule_faults"))
+    return result
+
+
 # -- approximate -------------------------------------------------------------------
 
 def approx_distinct_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,7 +399,7 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = tables.archive_files(spark, data_dir)
     report = materialize(ARC.archive_ingest_report(archives), "archive_report")
     plan = materialize(SNAP.refresh_plan(tables.refresh_requests(spark, data_dir), report), "refresh_plan")
-    SNAP.write_snapshots(plan, ARC.ingest_archives(archives), fresh_dir(spark, "snapshots"))
+    SNAP.write_snapshots(plan, ARC.ingest_archives(archives, all_fields=True), fresh_dir(spark, "snapshots"))
     return plan.select("request_id", "snapshot", "outcome", "snapshot_rows")
 
 
@@ -390,10 +407,21 @@ ARCHIVE_WINDOW_COLUMNS = ("_host", "time_window", "total_events", "rule_score",
                           "anomaly_risk", "severity_score", "severity", "top_reasons")
 
 
-def analyze_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Graded host windows of the logs in all readable archives, kept as JSON lines on the way."""
-    listing = ARC.readable_archives(tables.archive_files(spark, data_dir))
-    return RUN.analyze_archives(listing, fresh_dir(spark, "archive_analysis")).select(*ARCHIVE_WINDOW_COLUMNS)
+def analyze_archives(spark: SparkSession, data_dir: str, uris: Sequence[str] | None = None) -> DataFrame:
+    """Graded host windows of the logs in archives, kept as JSON lines on the way.
+
+    Takes the archives at ``uris``, each of which must be readable, or else all
+    readable ones of the listing.
+    """
+    listing = tables.archive_files(spark, data_dir) if uris is None else fetch_archives(
+        spark.createDataFrame([(uri,) for uri in uris], "uri string"))
+    graded = RUN.analyze_archives(listing, fresh_dir(spark, "archive_analysis"), strict=uris is not None)
+    return graded.select(*ARCHIVE_WINDOW_COLUMNS)
+
+
+def log_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the logs in readable archives carry, also those without a column of their own."""
+    return ARC.field_inventory(ARC.store_dataset(tables.archive_files(spark, data_dir), fresh_dir(spark, "archive_dataset")))
 
 
 # -- exports -----------------------------------------------------------------------------
@@ -410,6 +438,12 @@ EXPORT_CSV_COLUMNS = ("event_time", "_host", "event_id", "_process", "_parent",
                       "rule_score", "is_alert", "anomaly_score", "severity", "top_reasons")
 
 
+def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributed to the score of every anomalous host window."""
+    a = analysis(spark, data_dir)
+    return explain_scores(a.scored.where("is_anomaly"), a.model)
+
+
 # -- models and whole runs -------------------------------------------------------------
 
 FROZEN_MODEL_CUTOFF = dt.datetime(2026, 3, 4, tzinfo=dt.timezone.utc)

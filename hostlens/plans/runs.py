@@ -75,14 +75,14 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     """
     report = materialize(archives.archive_ingest_report(archive_listing), "archive_report")
     plan = materialize(snapshot.refresh_plan(requests, report), "refresh_plan")
-    data_schema = snapshot.write_snapshots(plan, archives.ingest_archives(archive_listing),
+    data_schema = snapshot.write_snapshots(plan, archives.ingest_archives(archive_listing, all_fields=True),
                                            f"{out_dir}/snapshots")
     in_force = (plan.groupBy("snapshot").agg(F.max_by("build_id", F.struct("requested_at", "request_id")).alias("build"))
                 .where(F.col("build").isNotNull()))
     snap_rows = (snapshot.read_snapshot_data(spark, f"{out_dir}/snapshots", data_schema)
                  .join(in_force, ["snapshot", "build"], "left_semi"))
     sources = events.unionByName(
-        snap_rows.drop("snapshot", "build", "source_pos", "path", "line_no"), allowMissingColumns=True)
+        snap_rows.drop("snapshot", "build", "source_pos", "path", "line_no", "record"), allowMissingColumns=True)
 
     a = EndpointAnalysis(sources)
     outputs = {
@@ -116,14 +116,15 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     return spark.createDataFrame(counts, "output string, path string, rows bigint")
 
 
-def analyze_archives(listing: DataFrame, out_dir: str, **settings) -> DataFrame:
+def analyze_archives(listing: DataFrame, out_dir: str, strict: bool = True, **settings) -> DataFrame:
     """Graded host windows of all records in the listed archives.
 
     The records are kept as JSON lines under ``out_dir`` and analysed from
-    there, so that a later run can start from them. ``settings`` are those of
+    there, so that a later run can start from them. An archive that can't be
+    read fails the run unless ``strict`` is off. ``settings`` are those of
     :class:`EndpointAnalysis`, such as ``contamination``.
     """
-    archives.store_records(listing, f"{out_dir}/records")
+    archives.store_records(listing, f"{out_dir}/records", strict)
     return analyze_json_lines(listing.sparkSession, f"{out_dir}/records", **settings)
 
 

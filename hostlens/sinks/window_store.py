@@ -2,9 +2,9 @@
 
 Distinct counts cannot be merged from partial results, so a window touched
 by a new batch (late rows included) is recomputed from all of its stored
-events. Events are kept per batch (``batch=<id>``) and UTC day, stored
-once, so re-applying a batch reuses its stored events and a recompute reads
-only the days the batch touched. The table is versioned per UTC day: a batch
+events. Events are kept per batch and UTC day, stored once, so re-applying a
+batch reuses its stored events. A batch is listed with its days, and a recompute
+reads only the folders of the days it touches, in one scan. The table is versioned per UTC day: a batch
 writes new versions of only the days it touched, then manifest lines
 naming them; readers always go through the manifest, so a partly written
 version is never seen.
@@ -12,11 +12,13 @@ version is never seen.
 
 from __future__ import annotations
 
+import json
 import uuid
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hostlens import catalog as C
 from hostlens.functions.time import utc_date
@@ -45,67 +47,71 @@ class HostWindowStore:
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def _current_days(self) -> list:
-        latest = self.versions().groupBy("day").agg(F.max_by("path", "version").alias("path"))
-        return latest.collect()
+    def _read_days(self, kind: str, folders: dict[str, list], schema: T.StructType) -> DataFrame:
+        """One scan of the named days of each write, whatever their number."""
+        paths = [f"{self.root}/{kind}/write={write}/day={day}" for write, days in folders.items() for day in days]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(T.StructType([*schema, T.StructField("write", T.StringType())]))
+        return reader.option("basePath", f"{self.root}/{kind}").parquet(*paths).drop("write")
 
     def current(self) -> DataFrame | None:
         """The table: for every day, the rows of its latest version."""
-        days = self._current_days()
-        if not days:
+        latest = self.versions().groupBy("day").agg(F.max_by(F.struct("write", "columns"), "version").alias("v")).collect()
+        if not latest:
             return None
-        by_path: dict[str, list] = {}
-        for row in days:
-            by_path.setdefault(row["path"], []).append(row["day"])
-        parts = [self.spark.read.parquet(path).where(F.col("day").isin(ds)) for path, ds in by_path.items()]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.select(*WINDOW_KEYS, *C.MODEL_FEATURES)
-
-    def apply_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
+        folders: dict[str, list] = {}
+        for row in latest:
+            folders.setdefault(row["v"]["write"], []).append(row["day"])
+        schema = T.StructType.fromJson(json.loads(latest[0]["v"]["columns"]))
+        return self._read_days("table", folders, schema).select(*WINDOW_KEYS, *C.MODEL_FEATURES)
+
+    def apply_batch(self, raw_batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Merge one batch of raw records; returns the new current table.
 
         New windows are inserted; windows that gain events are replaced by
         their values over all their events so far. Only the UTC days the
         batch touches are rewritten, as a new version of those days.
-        Applying the same batch again changes nothing.
+        Applying the same batch again changes nothing, nor does one without
+        valid events.
         """
+        detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
         # Every attempt writes to a folder of its own; only finished ones are listed.
         listed = f"{self.root}/batches"
-        batches = {r["batch_id"]: r["path"] for r in self._lines(listed, BATCH_SCHEMA).collect()}
+        batches = {r["batch_id"]: r for r in self._lines(listed, BATCH_SCHEMA).collect()}
         if batch_id not in batches:
             # A batch is stored once; applying it again reuses the stored copy.
-            detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
-            path = batches[batch_id] = f"{self.root}/events/{uuid.uuid4().hex}"
-            detected.write.partitionBy("day").parquet(path)
-            self.spark.createDataFrame([(batch_id, path)], BATCH_SCHEMA).write.mode("append").parquet(listed)
-        batch_events = self.spark.read.parquet(batches[batch_id])
-        touched = batch_events.select(*WINDOW_KEYS, "day").distinct()
-        days = [r[0] for r in touched.select("day").distinct().collect()]
+            write = uuid.uuid4().hex
+            folder = f"{self.root}/events/write={write}"
+            detected.write.partitionBy("day").parquet(folder)
+            days = [r[0] for r in self.spark.read.schema(detected.schema).parquet(folder).select("day").distinct().collect()]
+            entry = self.spark.createDataFrame([(batch_id, write, days)], BATCH_SCHEMA)
+            entry.write.mode("append").parquet(listed)
+            batches[batch_id] = entry.first()
+        days = batches[batch_id]["days"]
         if not days:
             return self.current()
-        stored = reduce(DataFrame.unionByName, map(self.spark.read.parquet, batches.values())).where(
-            F.col("day").isin(days))
+
+        def events(of: Iterable[Row]) -> DataFrame:
+            return self._read_days("events", {b["write"]: [d for d in days if d in b["days"]] for b in of}, detected.schema)
+
+        touched = events([batches[batch_id]]).select(*WINDOW_KEYS).distinct()
         recomputed = host_window_features(
-            stored.join(touched.drop("day"), list(WINDOW_KEYS), "left_semi")
+            events(batches.values()).join(touched, list(WINDOW_KEYS), "left_semi")
         ).withColumn("day", utc_date(F.col("time_window")))
-        previous = self.current()
-        if previous is None:
-            merged = recomputed
-        else:
+        merged, previous = recomputed, self.current()
+        if previous is not None:
             kept = (previous.withColumn("day", utc_date(F.col("time_window")))
-                    .where(F.col("day").isin(days))
-                    .join(touched.drop("day"), list(WINDOW_KEYS), "left_anti"))
+                    .where(F.col("day").isin(days)).join(touched, list(WINDOW_KEYS), "left_anti"))
             merged = kept.unionByName(recomputed)
         version = self.versions().agg(F.max("version")).first()[0]
-        version = 0 if version is None else version + 1
-        path = f"{self.root}/table/{uuid.uuid4().hex}"
-        merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day").write.parquet(path)
-        entries = self.spark.createDataFrame([(version, batch_id, d, path) for d in days], MANIFEST_SCHEMA)
-        entries.write.mode("append").parquet(self._manifest)
+        version, write = 0 if version is None else version + 1, uuid.uuid4().hex
+        merged = merged.select(*WINDOW_KEYS, *C.MODEL_FEATURES, "day")
+        merged.write.partitionBy("day").parquet(f"{self.root}/table/write={write}")
+        entries = [(version, batch_id, day, write, merged.schema.json()) for day in days]
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(self._manifest)
         return self.current()
 
 
-BATCH_SCHEMA = "batch_id long, path string"
-MANIFEST_SCHEMA = "version long, batch_id long, day date, path string"
+BATCH_SCHEMA = "batch_id long, write string, days array<date>"
+MANIFEST_SCHEMA = "version long, batch_id long, day date, write string, columns string"

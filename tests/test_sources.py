@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostlens.__main__ import main
-from hostlens.plans import runs
+from hostlens.plans import queries, runs
 from hostlens.sinks import exports
 from hostlens.sinks.window_store import HostWindowStore
 from hostlens.sources import archives, snapshot
@@ -161,6 +161,22 @@ def test_window_store_is_idempotent_and_matches_batch(spark, tmp_path):
     assert_same_rows(twice, expected)
 
 
+def test_window_store_takes_batches_without_events(spark, tmp_path):
+    raw = spark.read.parquet(str(data_root() / "sf0.001/endpoint_events.parquet")).where("hostname like 'DC01%'")
+    # Made-up junk times: none of these rows is a valid event.
+    junk = raw.limit(20).withColumn("event_time", F.lit("not a time"))
+    store = HostWindowStore(spark, str(tmp_path / "windows"))
+    assert store.apply_batch(junk, 0) is None
+    store.apply_batch(raw.where("event_record_id % 2 = 0"), 1)
+    store.apply_batch(raw.limit(0), 2)
+    store.apply_batch(junk, 3)
+    store.apply_batch(raw.where("event_record_id % 2 = 1"), 4)
+    expected = W.host_window_features(EndpointAnalysis(raw).detected).toPandas()
+    assert_same_rows(store.current().toPandas(), expected)
+    plan = store.current()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1 and "Union" not in plan
+
+
 def test_fetch_and_read_json_lines(spark, tmp_path):
     from hostlens.sources import fetch
     good = tmp_path / "a.zip"
@@ -243,8 +259,7 @@ def test_archive_folder_and_security_only_logs(spark, tmp_path):
 
 
 def test_archives_to_graded_windows(spark, listing, tmp_path):
-    readable = archives.readable_archives(listing)
-    graded = runs.analyze_archives(readable, str(tmp_path / "run")).collect()
+    graded = runs.analyze_archives(listing, str(tmp_path / "run"), strict=False).collect()
     assert [(r["_host"], r["total_events"]) for r in graded] == [("ws1", 2)]
     assert spark.read.text(str(tmp_path / "run/records")).count() == 2
     with pytest.raises(Exception, match="cannot read archive file:///"):
@@ -255,3 +270,45 @@ def test_grades_logs_from_the_command_line(spark, tmp_path):
     (tmp_path / "a.zip").write_bytes(zip_bytes({"events.json": LINES}))
     assert main(["--archives", (tmp_path / "a.zip").as_uri(), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).first()["total_events"] == 2
+
+
+def made_up_archive(lines):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        archive.writestr("log.json", "\n".join(lines))
+    return bytes(buffer.getvalue())
+
+
+def test_fields_that_no_schema_names(spark, tmp_path):
+    """Made-up records with unknown, nested, repeated and awkward names, through the dataset and a snapshot."""
+    first = ['{"EventID": 1, "RuleName": "x", "ProcessId": 1, "Nested": {"deep": [1, {"k": "v"}]}, "a.b": true, "gone": null}',
+             '{"EventID": "10", "RuleName": 1, "RuleName": "last", "ProcessID": 2, "q\\"uote": 1.5}', "junk", "[1]"]
+    second = ['{"EventID": "none", "RuleName": null, "Nested": [], "\\u0041": 1}', "{}"]
+    rows = [("a.zip", None, 1, made_up_archive(first)), ("b.zip", None, 1, made_up_archive(second)), ("c.zip", None, 1, b"no archive")]
+    listing = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+    dataset = archives.store_dataset(listing, str(tmp_path / "dataset"))
+    got = {r[0]: tuple(r)[1:] for r in archives.field_inventory(dataset).collect()}
+    assert got == {
+        "EventID": (3, 2, ["number", "string"], [1, 10]), "RuleName": (2, 1, ["string"], [1, 10]),
+        "ProcessId": (1, 1, ["number"], [1]), "ProcessID": (1, 1, ["number"], [10]), "Nested": (2, 2, ["array", "object"], [1]),
+        "a.b": (1, 1, ["boolean"], [1]), "gone": (0, 0, [], []), 'q"uote': (1, 1, ["number"], [10]), "A": (1, 1, ["number"], [])}
+    rules = dataset.orderBy("path", "line_no").select(archives.record_field("RuleName"), archives.record_field('q"uote', "double"))
+    assert [tuple(r) for r in rules.collect()] == [("x", None), ("last", 1.5), (None, None), (None, None)]
+
+    requests = spark.createDataFrame([(1, "s", None, ["a.zip"], False)],
+                                     "request_id long, snapshot string, requested_at timestamp, source_uris array<string>, force_refresh boolean")
+    plan = snapshot.refresh_plan(requests, archives.archive_ingest_report(listing))
+    snapshot.write_snapshots(plan, archives.ingest_archives(listing, all_fields=True), str(tmp_path / "snapshots"))
+    kept = snapshot.read_snapshot(spark, str(tmp_path / "snapshots"), "s")
+    assert {r[0] for r in kept.select(F.try_variant_get("record", "$.Nested.deep[1].k", "string")).collect()} == {"v", None}
+    assert {r[0] for r in kept.select(archives.record_field("RuleName")).collect()} == {"x", "last"}
+
+
+def test_archives_by_uri(spark, tmp_path):
+    good = tmp_path / "made up.zip"
+    good.write_bytes(made_up_archive(['{"@timestamp": "2026-03-02T00:00:00Z", "EventID": 1, "Hostname": "h", "Image": "cmd.exe"}'] * 2))
+    (tmp_path / "bad.zip").write_bytes(b"no archive")
+    graded = queries.analyze_archives(spark, "unused", [good.as_uri()]).collect()
+    assert [(r["_host"], r["total_events"]) for r in graded] == [("h", 2)]
+    with pytest.raises(Exception, match="cannot read archive .*bad.zip"):
+        queries.analyze_archives(spark, "unused", [good.as_uri(), (tmp_path / "bad.zip").as_uri()])
