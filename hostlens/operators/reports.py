@@ -70,20 +70,17 @@ def score_histogram(scored: DataFrame, normal_bins: int = 30, anomaly_bins: int
     points = scored.select(cls.alias("class"), F.col("anomaly_score").alias("s"))
     ranges = points.groupBy("class").agg(F.min("s").alias("lo"), F.max("s").alias("hi")).withColumn(
         "bins", F.when(F.col("class") == "anomaly", F.lit(anomaly_bins)).otherwise(F.lit(normal_bins)))
-    joined = points.join(F.broadcast(ranges), "class")
-    span = F.col("hi") - F.col("lo")
-    raw_bin = F.floor((F.col("s") - F.col("lo")) / span * F.col("bins")) + 1
-    b = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.col("bins"))).cast("long")
-    width = span / F.col("bins")
-    counted = joined.withColumn("bin", b).groupBy("class", "bin", "lo", "hi", "bins").agg(
+    # The edges are computed once; rows find their bin by comparing with them.
+    width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    edges = F.when(F.col("hi") == F.col("lo"), F.array("lo", "hi")).otherwise(F.transform(
+        F.sequence(F.lit(0), "bins"), lambda i: F.when(i == F.col("bins"), F.col("hi")).otherwise(F.col("lo") + i * width)))
+    joined = points.join(F.broadcast(ranges.select("class", edges.alias("edges"))), "class")
+    reached = F.size(F.filter("edges", lambda edge: edge <= F.col("s")))
+    counted = joined.withColumn("bin", F.least(reached, F.size("edges") - 1)).groupBy("class", "bin", "edges").agg(
         F.count(F.lit(1)).alias("count"))
     return counted.select(
-        "class", "bin",
-        F.when(span == 0, F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        # The last edge is the maximum itself, which a sum of widths may just miss.
-        F.when(F.col("bin") == F.col("bins"), F.col("hi")).when(span == 0, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
-        "count",
-    ).orderBy("class", "bin")
+        "class", F.col("bin").cast("long").alias("bin"), F.col("edges")[F.col("bin") - 1].alias("lower"),
+        F.col("edges")[F.col("bin")].alias("upper"), "count").orderBy("class", "bin")
 
 
 def top_windows(scored: DataFrame, suspicious_count: int, k: int = 15) -> DataFrame:

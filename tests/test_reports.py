@@ -75,3 +75,20 @@ def test_exported_lines_hold_milliseconds_and_nulls(spark, tmp_path):
     export_json_lines(rows, str(tmp_path / "out"), ("event_time",))
     lines = "".join(p.read_text() for p in Path(tmp_path, "out").glob("part-*")).splitlines()
     assert [json.loads(line) for line in lines] == [{"_host": "a", "event_time": 1500, "hashes": None}]
+
+
+def test_histogram_rows_lie_within_their_edges(spark):
+    # Made-up scores, many of them exactly on the edges that the result states.
+    scores = [-0.7 + 0.4 * k / 30 for k in range(31)] + [-0.7 + 0.1 * k / 3 for k in range(12)]
+    rows = [(s, False) for s in scores] + [(-0.9, True)] * 3
+    frame = spark.createDataFrame(rows, "anomaly_score double, is_anomaly boolean")
+    for lower in [r["lower"] for r in reports.score_histogram(frame).collect()]:
+        rows.append((lower, False))
+    bins = reports.score_histogram(spark.createDataFrame(rows, frame.schema)).collect()
+    for label, anomalous in (("normal", False), ("anomaly", True)):
+        values = [s for s, a in rows if a == anomalous]
+        own = [b for b in bins if b["class"] == label]
+        assert sum(b["count"] for b in own) == len(values)
+        for b in own:
+            last = b["upper"] == max(values)
+            assert b["count"] == sum(b["lower"] <= v < b["upper"] or last and v == b["upper"] for v in values)
