@@ -20,10 +20,12 @@ from hostlens.operators import drift as D
 from hostlens.operators import graph as G
 from hostlens.operators import hunting as H
 from hostlens.operators import incidents as I
+from hostlens.operators import logons as L
 from hostlens.operators import normalize as N
 from hostlens.operators import quality as Q
 from hostlens.operators import reports as R
 from hostlens.operators import rules as U
+from hostlens.operators import spread as S
 from hostlens.operators import windows as W
 from hostlens.operators.attribution import explain_scores
 from hostlens.operators.sequences import attack_chains
@@ -307,6 +309,11 @@ def attack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return attack_chains(analysis(spark, data_dir).detected)
 
 
+def open_sessions_at_tool_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each use of a hacking tool, the other hosts where its user was logged on."""
+    return L.open_sessions_at_tool_use(analysis(spark, data_dir).detected, tables.read_table(spark, data_dir, "logon_sessions"))
+
+
 def process_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process ancestry to the oldest known ancestor."""
     a = analysis(spark, data_dir, keep=("process_guid", "parent_process_guid"))
@@ -339,6 +346,11 @@ def approx_distinct_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_per_host(analysis(spark, data_dir).normalized)
 
 
+def program_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per program and day, about how many hosts ran it and how many of them are new; stores the daily summaries."""
+    return S.program_spread(materialize(S.daily_program_hosts(analysis(spark, data_dir).normalized), "program_hosts"))
+
+
 def heavy_hitter_command_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent command lines, estimated in one pass."""
     return A.heavy_hitter_command_lines(analysis(spark, data_dir).normalized)
