@@ -35,6 +35,7 @@ from hostlens.session import fresh_dir, materialize
 from hostlens.sinks import exports as X
 from hostlens.sources import archives as ARC
 from hostlens.sources import snapshot as SNAP
+from hostlens.sources import snapshot_changes as SC
 from hostlens.sources import tables
 from hostlens.sources.fetch import fetch_archives
 
@@ -415,6 +416,17 @@ def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("request_id", "snapshot", "outcome", "snapshot_rows")
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records each snapshot rebuild added and removed; writes these records as well."""
+    archives, root = tables.archive_files(spark, data_dir), fresh_dir(spark, "snapshot_changes")
+    report = materialize(ARC.archive_ingest_report(archives), "archive_report")
+    plan = materialize(SNAP.refresh_plan(tables.refresh_requests(spark, data_dir), report), "refresh_plan")
+    SC.store_builds(plan, ARC.valid_lines(archives), root)
+    builds = SC.successive_builds(plan)
+    SC.changed_records(builds, root).write.parquet(f"{root}/changes")
+    return SC.change_report(builds, root, spark.read.parquet(f"{root}/changes"))
+
+
 ARCHIVE_WINDOW_COLUMNS = ("_host", "time_window", "total_events", "rule_score", "anomaly_score", "is_anomaly",
                           "anomaly_risk", "severity_score", "severity", "top_reasons")
 
