@@ -30,8 +30,11 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     It stays null where no document states one to learn from.
     """
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("text").rlike(LETTER))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
+    # Other columns stand aside, whatever their names.
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("document")
+    found = identify_languages(docs.select("text", others), fit_languages(docs)).where(F.col("text").rlike(LETTER))
+    known = {"text": F.col("text"), "lang": F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNKNOWN)))}
+    return found.select(*[known.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +49,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them, a row for each time."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("copies"))
-    taken = docs.join(copies.where("copies > 0"), docs["doc_id"].eqNullSafe(copies["_id"]))
-    return taken.withColumn("_time", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    times = copies.select(F.col("doc_id").alias("taken"), F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["taken"])).select(*[docs[c] for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

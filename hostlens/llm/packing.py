@@ -26,6 +26,8 @@ from hostlens.session import ship_code
 
 # How a byte-level vocabulary splits texts before merging bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MARKS = ("<|endoftext|>",)
+_MARK = re.compile(f"({'|'.join(map(re.escape, MARKS))})")
 _ODD_SPACE = re.compile(r" (?!\S)")
 _CACHED = 400_000
 _RANKED = 4096
@@ -36,7 +38,8 @@ class Encoder:
 
     The split pattern never crosses a space that a visible character follows,
     so texts without other spaces are encoded word by word. The ids equal those
-    of encoding the whole text; strings of special tokens are ordinary text.
+    of encoding the whole text. Marks that a text holds are one token each,
+    numbered from the end of the vocabulary.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -45,8 +48,14 @@ class Encoder:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self._plain = tiktoken.Encoding("bytes", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words: dict[str, bytes] = {}
+        self._marks = {mark: np.array([len(ranks) + k], "<u4").tobytes() for k, mark in enumerate(MARKS)}
 
     def encode(self, text: str) -> bytes:
+        if any(mark in text for mark in MARKS):
+            return b"".join(self._marks.get(part) or self._encode(part) for part in _MARK.split(text) if part)
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if _ODD_SPACE.search(text):
             return self._ids(text)
         first, *words = text.split(" ")

@@ -94,10 +94,9 @@ def test_packing(docs, empty):
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")
     plain = Tokenizer.from_file(str(Path(folder, "byte_bpe_50k.json")))
-    plain.encode_special_tokens = True
     vocabulary = Path(folder, "byte_bpe_50k.tiktoken").read_bytes()
     encoder = packing.Encoder(vocabulary)
-    for text in [*filter(None, TEXTS), "a  b \n c", "it's  1234 ½²\n\n\nx   y ", "<|endoftext|> ok"]:
+    for text in [*filter(None, TEXTS), "a  b \n c", "it's  1234 ½²\n\n\nx   y ", "<|endoftext|> ok", "a <|endoftext|><|endoftext|>", "<|endoftext| >"]:
         ids = plain.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
     rows = packing.pack_documents(docs, vocabulary, capacity=100).toPandas()
@@ -247,6 +246,29 @@ def test_documents_stay_without_any_stated_language(spark, docs):
     assert all(r["lang"] is None for r in kept)
 
 
+def test_stages_keep_columns_of_any_name(spark, docs):
+    clashing = docs.withColumns({c: F.lit(f"own {c}") for c in ("score", "lang_pred", "copies", "_time", "taken", "document", "_letter", "_kept")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, clashing, "")
+        assert kept.columns == clashing.columns
+        rows = kept.collect()
+        assert rows and all(r[c] == f"own {c}" for r in rows for c in clashing.columns[5:] + ["score"])
+
+
+def test_stages_keep_the_right_documents(spark, docs):
+    whole = {i for i, t in enumerate(TEXTS) if re.search("[a-z]", t or "", re.I)}
+    stages = dict(corpus_pipeline.STAGES)
+    kept = lambda name, rows: {r["doc_id"] for r in stages[name](spark, rows, "").collect()}
+    assert kept("language", docs) == whole
+    copies = {r["doc_id"]: r["kept"] for r in exact_dedup.find_duplicates(docs).collect()}
+    assert kept("exact copies", docs) == {i for i, stays in copies.items() if stays}
+    groups = {r["component_id"] for r in jaccard_join.link_documents(docs).collect()}
+    assert kept("near copies", docs) == groups
+    taken = {r["doc_id"]: r["copies"] for r in mix_sources(docs).collect()}
+    mix = [r["doc_id"] for r in stages["source mix"](spark, docs, "").collect()]
+    assert {i: mix.count(i) for i in taken} == taken
+
+
 @pytest.mark.parametrize("n_terms", [30, 300])
 def test_nearest_examples_equal_a_full_search(n_terms):
     import numpy as np
