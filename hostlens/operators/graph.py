@@ -104,6 +104,54 @@ def process_tree_alerts(lineage: DataFrame, nodes: DataFrame) -> DataFrame:
             .withColumn("has_alert", F.col("alerting_processes") > 0))
 
 
+def ancestors(parents: DataFrame) -> DataFrame:
+    """``node, above``: each node with itself and all nodes that following parents leads to, each once.
+
+    ``parents`` has ``node, parent``; a parent that is no node is ignored. Every round doubles the length of the paths, so
+    their number grows with the logarithm of the depth, in cycles as well.
+    """
+    nodes = parents.select(F.col("node").alias("parent"))
+    jump = parents.join(nodes, "parent", "left_semi").select("node", "parent").transform(_cut)
+    pairs = parents.select("node", F.col("node").alias("above")).transform(_cut)
+    size, before = pairs.count(), -1
+    while size != before:
+        # Paths of up to n steps, and those that begin n steps higher.
+        higher = jump.join(pairs.withColumnsRenamed({"node": "parent"}), "parent").select("node", "above")
+        pairs = pairs.union(higher).distinct().transform(_cut)
+        jump = jump.join(jump.select(F.col("node").alias("parent"), F.col("parent").alias("next")), "parent").select(
+            "node", F.col("next").alias("parent")).transform(_cut)
+        size, before = pairs.count(), size
+    return pairs
+
+
+def process_tree_activity(events: DataFrame) -> DataFrame:
+    """What each process and everything it started did, to judge a launch by its consequences.
+
+    ``events`` name the acting process in ``process_guid``. A process's parent
+    is that of its earliest creation record; processes without one have none.
+    Records are first summed up for each process, so that only sums and
+    distinct addresses are handed up to its ancestors. Repeated records count.
+    """
+    rows = events.where(F.col("process_guid").isNotNull()).withColumn("node", F.col("process_guid"))
+    code = F.col("event_id")
+    order = F.struct(F.col("event_time").isNull(), "event_time", F.col("parent_process_guid").isNull(), "parent_process_guid")
+    nodes = rows.groupBy("node").agg(
+        F.min(F.when(code == C.EID_PROCESS_CREATE, order))["parent_process_guid"].alias("parent"),
+        F.count_if(code == C.EID_NETWORK_CONNECT).alias("connections"),
+        F.count_if(code == C.EID_FILE_CREATE).alias("files_created"),
+        F.count_if((code == C.EID_PROCESS_ACCESS) & F.lower("target_image").contains("lsass")).alias("lsass_accesses"),
+    ).transform(_cut)
+    above = ancestors(nodes.select("node", "parent"))
+    sums = above.join(nodes, "node").groupBy("above").agg(
+        F.count("*").alias("processes"), *(F.sum(c).alias(c) for c in ("connections", "files_created", "lsass_accesses")))
+    peers = rows.where((code == C.EID_NETWORK_CONNECT) & F.col("destination_ip").isNotNull()).select("node", "destination_ip")
+    reached = (above.join(peers.distinct(), "node").select("above", "destination_ip").distinct()
+               .groupBy("above").agg(F.count("*").alias("destinations")))
+    return sums.join(reached, "above", "left").select(
+        F.col("above").alias("process_guid"), "processes", "connections",
+        F.coalesce("destinations", F.lit(0).cast("long")).alias("destinations"), "files_created", "lsass_accesses")
+
+
 def _walk_with_path(nodes: DataFrame, start: DataFrame) -> DataFrame:
     """Step-by-step walk, remembering the path, for nodes whose chain has a cycle."""
     parent = nodes.select(F.col("guid").alias("u"), F.col("parent").alias("u_parent"),

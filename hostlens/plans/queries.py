@@ -28,6 +28,7 @@ from hostlens.operators import rules as U
 from hostlens.operators import spread as S
 from hostlens.operators import windows as W
 from hostlens.operators.attribution import explain_scores
+from hostlens.operators.pseudonyms import pseudonymize
 from hostlens.operators.sequences import attack_chains
 from hostlens.plans import runs as RUN
 from hostlens.plans.analysis import EndpointAnalysis
@@ -327,6 +328,11 @@ def process_tree_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.process_tree_alerts(G.process_lineage(a.detected), G.process_nodes(a.detected))
 
 
+def process_tree_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each process and everything it started did: connections, files and LSASS accesses."""
+    return G.process_tree_activity(tables.read_table(spark, data_dir, "process_events"))
+
+
 def lateral_movement_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts reachable over network connections from compromised-looking hosts."""
     a = analysis(spark, data_dir, keep=("destination_hostname",))
@@ -381,6 +387,11 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "signed", "signature_status", "hashes")
 
 
+def pseudonymize_events(spark: SparkSession, data_dir: str, secret: str = "secret") -> DataFrame:
+    """Events with every name of a person or machine replaced; writes them as a table fit to share."""
+    return materialize(pseudonymize(tables.endpoint_events(spark, data_dir), secret), "pseudonymized_events")
+
+
 def quarantine_invalid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the analysis drops or defaults, with reasons; writes clean and quarantine tables."""
     raw = tables.endpoint_events(spark, data_dir)

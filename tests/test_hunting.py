@@ -198,3 +198,15 @@ def test_host_baseline_drift_matches_plain_rolling_stats(spark, folder):
                 assert row["drifted"] == (row["z_score"] >= 3)
             else:
                 assert row["z_score"] is None and not row["drifted"]
+
+
+def test_process_tree_activity_counts_cycles_once(spark):
+    # Made-up GUIDs: a -> b -> c -> a is a cycle, d hangs off it, and e was never created.
+    rows = [("a", 1, 1, "c", None, None), ("b", 1, 1, "a", None, None), ("c", 1, 1, "b", None, None), ("d", 1, 1, "b", None, None),
+            ("d", None, 1, "e", None, None), ("d", 2, 3, None, "1.1.1.1", None), ("d", 2, 3, None, "1.1.1.1", None),
+            ("a", 3, 3, None, None, None), ("c", 3, 3, None, "2.2.2.2", None), ("e", 4, 10, None, None, "C:\\LSASS.exe"),
+            ("e", 4, 11, None, None, None), (None, 5, 3, None, "3.3.3.3", None)]
+    schema = "process_guid string, event_time int, event_id long, parent_process_guid string, destination_ip string, target_image string"
+    found = {r[0]: tuple(r)[1:] for r in graph.process_tree_activity(spark.createDataFrame(rows, schema)).collect()}
+    cycle = (4, 4, 2, 0, 0)
+    assert found == {"a": cycle, "b": cycle, "c": cycle, "d": (1, 2, 1, 0, 0), "e": (1, 0, 0, 1, 1)}

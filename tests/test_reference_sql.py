@@ -8,7 +8,7 @@ import pytest
 from hostlens.plans import queries, reference_sql
 from tests.conftest import assert_same_rows, data_root
 
-TABLES = ("endpoint_events", "archive_files", "refresh_requests")
+TABLES = ("endpoint_events", "archive_files", "refresh_requests", "process_events")
 JOBS = sorted(reference_sql.all_sql())
 
 
