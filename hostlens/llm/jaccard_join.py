@@ -6,10 +6,13 @@ An exact set-similarity join in three steps that use how sets relate:
 * An index lists sets by their rarest shingles. In every list, sets are first
   compared with one pivot only. What links to the same pivot is one group, so
   none of its pairs needs an answer of its own.
-* Pairs left between different groups are read from the lists in order of set
-  size, which ends each scan; positions then rule out single pairs. A
-  fingerprint of each set bounds how much two of them differ; only pairs within
-  the bound are compared in full.
+* Lists are divided into blocks of equal set size and position. Between
+  different groups, sets in order of size end each scan, and a block whose
+  position leaves too few shingles is skipped as a whole, as are a block's sets of
+  the same group. A fingerprint of each set bounds how much two of them differ.
+* What links to a pivot is kept as the shingles in which it differs. The overlap
+  of two pivots is computed once, and those of the sets around them are derived
+  from it and these differences, without their texts.
 """
 
 from __future__ import annotations
@@ -131,33 +134,98 @@ def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those ``a, b`` of ``pairs`` whose whole sets reach the similarity."""
+    """Those ``a, b`` of ``pairs`` whose whole sets reach the similarity, and how they differ.
+
+    ``less`` lists the shingles that only ``b`` has, ``more`` those that only ``a`` has.
+    """
     texts = _texts_of(pairs, docs)
     both = (pairs.join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
             .join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
+    node, hashes = docs.schema["doc_id"].dataType, T.ArrayType(T.LongType())
+    schema = T.StructType([T.StructField("a", node), T.StructField("b", node), T.StructField("less", hashes), T.StructField("more", hashes)])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
-                linked = []
+                linked, less, more = [], [], []
                 for (_, a), (_, b) in zip(shingle_sets(batch["text_a"], width), shingle_sets(batch["text_b"], width)):
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    linked.append(100 * common >= percent * (len(a) + len(b) - common))
-                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    common = np.intersect1d(a, b, assume_unique=True)
+                    linked.append(100 * len(common) >= percent * (len(a) + len(b) - len(common)))
+                    if linked[-1]:
+                        less.append(np.setdiff1d(b, common, assume_unique=True).view(np.int64))
+                        more.append(np.setdiff1d(a, common, assume_unique=True).view(np.int64))
+                ids = batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                yield pa.RecordBatch.from_arrays(
+                    [*ids.columns, *(pa.array(x, pa.list_(pa.int64())) for x in (less, more))], schema.names)
+
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, schema)
+
+
+def _shared(part: np.ndarray, whole: np.ndarray) -> int:
+    """How many of ``part`` stand in ``whole``, which is sorted."""
+    if not len(part) or not len(whole):
+        return 0
+    return int((whole[np.minimum(np.searchsorted(whole, part), len(whole) - 1)] == part).sum())
+
+
+def derive_links(pairs: DataFrame, stars: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those ``a, b`` of ``pairs`` that are linked, derived from the sets that they resemble.
 
+    ``stars`` tells by which shingles ``a`` differs from a similar ``b``, for
+    one ``b`` each; sets that it doesn't list stand for themselves. The sets at
+    both centres are read once for up to :data:`LIST_BLOCK` pairs around them.
+    """
+    pivot = lambda of, name: stars.select(F.col("a").alias(of), F.col("b").alias(name))
+    named = (pairs.join(pivot("a", "x"), "a", "left").join(pivot("b", "y"), "b", "left")
+             .select("a", "b", F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y")))
+    named = store(named, "pairs-by-centre")
+    centres = named.groupBy("x", "y").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("parts"))
+    texts = _texts_of(centres.select(F.col("x").alias("a"), F.col("y").alias("b")), docs)
+    heads = (centres.join(texts.withColumnsRenamed({"doc_id": "x", "text": "text_x"}), "x")
+             .join(texts.withColumnsRenamed({"doc_id": "y", "text": "text_y"}), "y")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    differs = lambda of: stars.select(F.col("a").alias(of), F.col("less").alias(f"less_{of}"), F.col("more").alias(f"more_{of}"))
+    rows = (named.join(centres, ["x", "y"]).withColumn("part", F.pmod(F.xxhash64("a", "b"), "parts").cast("int")).drop("parts")
+            .join(differs("a"), "a", "left").join(differs("b"), "b", "left"))
     node = docs.schema["doc_id"].dataType
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(
-        check, T.StructType([T.StructField("a", node), T.StructField("b", node)]))
+    changes = ("less_a", "more_a", "less_b", "more_b")
+
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x = y = np.empty(0, np.uint64)
+        common = 0
+        for batch in batches:
+            linked = np.zeros(batch.num_rows, bool)
+            is_head = batch["a"].is_null().to_numpy(zero_copy_only=False)
+            for i in range(batch.num_rows):
+                if is_head[i]:
+                    (_, x), (_, y) = (next(shingle_sets(batch[c].slice(i, 1), width)) for c in ("text_x", "text_y"))
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    continue
+                less_a, more_a, less_b, more_b = (
+                    np.asarray(batch[c][i].values if batch[c][i].is_valid else [], np.int64).view(np.uint64) for c in changes)
+                # What a lost and gained, counted in b = y - less_b + more_b.
+                in_b = lambda part: _shared(part, y) - _shared(part, less_b) + _shared(part, more_b)
+                both = common - _shared(less_b, x) + _shared(more_b, x) - in_b(less_a) + in_b(more_a)
+                total = len(x) - len(less_a) + len(more_a) + len(y) - len(less_b) + len(more_b)
+                linked[i] = 100 * both >= percent * (total - both)
+            yield batch.select(["a", "b"]).filter(pa.array(linked))
+
+    # The centres' texts come before the pairs around them.
+    return (heads.unionByName(rows, allowMissingColumns=True).repartition("x", "y", "part")
+            .sortWithinPartitions("x", "y", "part", F.col("a").asc_nulls_first())
+            .select("a", "b", "text_x", "text_y", *changes)
+            .mapInArrow(derive, T.StructType([T.StructField("a", node), T.StructField("b", node)])))
 
 
 def pairs_between_groups(lists: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     """Pairs of one list and different groups that may be linked.
 
     ``lists`` has ``token, doc_id, n, at, group``, and ``prints`` the
-    fingerprint of each ``doc_id``. Lists are read in
-    order of size, and each set meets the ones after it until they are too
-    large, its position leaves too few shingles, or the fingerprints differ in
+    fingerprint of each ``doc_id``. Lists are read in order of size, and each
+    set meets the ones after it until they are too large. Blocks of equal size
+    and position are skipped where these leave too few shingles, and so are
+    runs of the set's own group. Fingerprints of the others mustn't differ in
     more places than linked sets could.
     """
     blocks = F.ceil(F.count("*") / LIST_BLOCK).cast("int")
@@ -189,7 +257,7 @@ def pairs_between_groups(lists: DataFrame, prints: DataFrame, percent: int) -> D
             if cut:
                 yield _pairs_in(table.slice(0, cut), percent, schema.names)
 
-    return (rows.repartition("token", "x", "y").sortWithinPartitions("token", "x", "y", "n", "doc_id")
+    return (rows.repartition("token", "x", "y").sortWithinPartitions("token", "x", "y", "n", "at", "group", "doc_id")
             .mapInArrow(search, schema).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -199,27 +267,37 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _pairs_in(table: pa.Table, percent: int, names: list[str]) -> pa.RecordBatch:
-    """Candidates in whole lists sorted by size: each row with the 1st, 2nd, ... after it."""
+    """Candidates in whole lists sorted by size, position and group: each row with those after it."""
     table = table.combine_chunks()
     token, x, y, part, n, at, group = (table[c].to_numpy() for c in ("token", "x", "y", "part", "n", "at", "group"))
     prints = table["print"].combine_chunks().flatten().to_numpy().reshape(len(n), -1)
-    left, right, i, step = [], [], np.arange(len(n)), 1
+
+    def next_run(*columns: np.ndarray) -> np.ndarray:
+        """Where the run of equal values ends that each row is in."""
+        ends = np.append(np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], 0)) + 1, len(n))
+        return np.repeat(ends, np.diff(ends, prepend=0))
+
+    list_end = next_run(token, x, y)
+    block_end = next_run(token, x, y, n, at)
+    group_end = next_run(token, x, y, n, at, group)
+    left, right, i = [], [], np.arange(len(n))
+    j = i + 1
     while True:
-        i = i[i + step < len(n)]
-        j = i + step
+        go = j < list_end[i]
+        i, j = i[go], j[go]
         # Later rows of the list are larger still, so a set that stops here is done.
-        go = (token[i] == token[j]) & (x[i] == x[j]) & (y[i] == y[j]) & (percent * n[j] <= 100 * n[i])
+        go = percent * n[j] <= 100 * n[i]
         i, j = i[go], j[go]
         if not len(i):
             break
         need = -(-percent * (n[i] + n[j]) // (100 + percent))
-        fits = ((group[i] != group[j]) & ((x[i] == y[i]) | (part[i] != part[j]))
-                & (np.minimum(n[i] - at[i], n[j] - at[j]) >= need))
+        reach, other = np.minimum(n[i] - at[i], n[j] - at[j]) >= need, group[i] != group[j]
+        fits = reach & other & ((x[i] == y[i]) | (part[i] != part[j]))
         a, b, most = i[fits], j[fits], (n[i] + n[j] - 2 * need)[fits]
         close = np.bitwise_count(prints[a] ^ prints[b]).sum(1, dtype=np.int64) <= most
         left.append(a[close])
         right.append(b[close])
-        step += 1
+        j = np.where(reach, np.where(other, j + 1, group_end[j]), block_end[j])
     ids = table["doc_id"].combine_chunks()
     take = lambda rows: ids.take(pa.array(np.concatenate(rows) if rows else np.empty(0, np.int64)))
     return pa.RecordBatch.from_arrays([take(left), take(right)], names)
@@ -278,8 +356,19 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lists = (index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("group", F.coalesce("component", "doc_id")).drop("component"))
     others = _may_link(pairs_between_groups(lists, single, percent), single, percent)
-    others = store(compare(store(others, "other-pairs"), docs, width, percent), "other-links")
-    groups = connected_components(linked.union(others), store).withColumnRenamed("node", "same")
+    others = store(others, "other-pairs")
+    # Rows that share an identifier have several sets, which are compared one by one.
+    repeated = store(sets.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    stars = linked
+    for end in ("a", "b"):
+        stars = stars.join(repeated.withColumnRenamed("doc_id", end), end, "left_anti")
+    stars = stars.join(stars.groupBy("a").agg(F.min("b").alias("b")), ["a", "b"], "left_semi")
+    for end in ("a", "b"):
+        others = others.join(repeated.select(F.col("doc_id").alias(end), F.lit(True).alias(f"{end}_repeated")), end, "left")
+    unclear = F.coalesce("a_repeated", "b_repeated", F.lit(False))
+    others = store(derive_links(others.where(~unclear).select("a", "b"), stars, docs, width, percent).union(
+        compare(others.where(unclear).select("a", "b"), docs, width, percent).select("a", "b")), "other-links")
+    groups = connected_components(linked.select("a", "b").union(others), store).withColumnRenamed("node", "same")
     found = owners.join(groups, "same", "left").select("doc_id", F.coalesce("component", "same").alias("component_id"))
     return sets.select("doc_id", F.col("n").alias("n_shingles")).join(found.distinct(), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
