@@ -42,8 +42,9 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     the ``(start, length)`` spans in code points to train on, the index of the
     window's first own segment (those before it are repeated) and the number of
     its own turns. A window holds ``budget`` tokens of its own at most, plus
-    the system turn and up to ``history`` tokens before; a turn longer than
-    that stays whole, in a window of its own. Null texts and roles are
+    the system turn and up to ``history`` tokens before. Windows begin every
+    three quarters of the budget, which leaves room for the turn that ends one;
+    a turn too long for what is left stays whole, in a window of its own. Null texts and roles are
     empty, a line break in a role becomes a space, rows without a conversation or turn form one, and rows of equal turn
     follow each other by role and text, repeated rows included. Conversations
     are ordered one by one, so a conversation must fit a task's disk, not its
@@ -53,11 +54,12 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     rows = rows.withColumn("role", F.regexp_replace("role", "\n", " ")).withColumn("tokens", turn_tokens(F.col("body")))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "body")
     before = F.col("end") - F.col("tokens")
-    inside = F.floor(before / budget) == F.floor((F.col("end") - 1) / budget)
+    step = max(budget * 3 // 4, 1)
+    cell = F.floor(F.col("start") / step)
     rows = (rows.withColumn("end", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("start", before)
-            # A turn across a multiple of the budget is a span of its own.
-            .withColumn("window", 2 * F.floor(F.col("start") / budget) + F.when(inside, 0).otherwise(1))
+            # Only the last turn that begins in a cell can exceed the budget; it is a span of its own.
+            .withColumn("window", 2 * cell + F.when(F.col("end") <= cell * step + budget, 0).otherwise(1))
             .withColumn("segment", F.struct("role", "body")))
     by_place = Window.partitionBy("conv_id").orderBy("start")
     rows = (rows.withColumn("head", F.coalesce(F.lag("window").over(by_place) != F.col("window"), F.lit(True)))

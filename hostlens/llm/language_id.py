@@ -108,7 +108,9 @@ def fit_languages(labelled: DataFrame, per_language: int = 600,
 
     At most ``per_language`` texts of each language are used, chosen by a hash
     of ``doc_id``. Rows without a language or a letter are left out. A language
-    that ``families`` doesn't list is a family of its own.
+    that ``families`` doesn't list is a family of its own. Only features of
+    fixed size leave the tasks that read the texts, so long texts cost a
+    machine no more memory than short ones.
     """
     ship_code(labelled.sparkSession)
     family = {language: name for name, members in families.items() for language in members}
@@ -117,9 +119,18 @@ def fit_languages(labelled: DataFrame, per_language: int = 600,
     counts = rows.groupBy("lang").count()
     # One row for each language, which the model lists too; texts then stay where they are.
     likely = rows.join(F.broadcast(counts), "lang").where(F.col("luck") * F.col("count") < 2 * per_language)
-    order = Window.partitionBy("lang").orderBy("luck", "text")
-    sample = store(likely.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-                   .select("lang", "text"), "language-sample")
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                x = pa.array([row.tobytes() for row in features(batch["text"])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["lang"], batch["luck"], x], ["lang", "luck", "x"])
+
+    described = likely.select("lang", "luck", "text").mapInArrow(describe, "lang string, luck double, x binary")
+    order = Window.partitionBy("lang").orderBy("luck", "x")
+    sample = store(described.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+                   .select("lang", "x"), "language-sample")
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
     groups: dict[str, list[str]] = {}
     for language in languages:
@@ -131,7 +142,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 600,
         return LanguageModel(languages, {}, family)
 
     def train(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        w, bias = train_machine(features(pa.array(rows["text"])), rows["side"].to_numpy(np.float32))
+        w, bias = train_machine(np.stack([np.frombuffer(x, np.float32) for x in rows["x"]]), rows["side"].to_numpy(np.float32))
         return pd.DataFrame({"a": [key[0]], "b": [key[1]], "w": [w.astype("<f4").tobytes()], "bias": [bias]})
 
     pairs = labelled.sparkSession.createDataFrame(duels, "a string, b string, lang string, side int")
