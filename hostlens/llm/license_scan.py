@@ -20,16 +20,19 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that always count, wherever their words stand together.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+# BSL 1.1 is the Business Source License, other versions are Boost's.
+ONE_ONE = r"(v(er(sion)?)? ?)?1 1"
+
 # Label: its names in words as regular expressions, each under a keyword that stands in all it matches.
 FAMILIES = {
     "gpl": {"general public licen": r"(gnu )?general public licen[cs]e", "gpl": r"(gnu )?gpl"},
     "lgpl": {"general public licen": r"(gnu )?(lesser|library) general public licen[cs]e", "lgpl": r"lgpl"},
     "agpl": {"affero general public licen": r"(gnu )?affero general public licen[cs]e", "agpl": r"agpl"},
     "gfdl": {"free documentation licen": r"(gnu )?free documentation licen[cs]e", "gfdl": r"gfdl"},
-    "apache": {"apache": r"apache( software)? licen[cs]e"},
-    "mit": {"mit licen": r"mit licen[cs]e", "expat licen": r"expat licen[cs]e"},
+    "apache": {"apache": r"apache( software)? licen[cs]ed?"},
+    "mit": {"mit licen": r"mit licen[cs]ed?", "expat licen": r"expat licen[cs]e"},
     "x11": {"x11 licen": r"x11 licen[cs]e", "mit x11": r"mit x11"},
-    "bsd": {"bsd": r"(simplified |modified |new |revised )?bsd( [0-4] clause)? licen[cs]e|bsd [0-4] clause"},
+    "bsd": {"bsd": r"(simplified |modified |new |revised )?bsd( [0-4] clause)? licen[cs]ed?|bsd [0-4] clause"},
     "isc": {"isc licen": r"isc licen[cs]e", "consortium licen": r"internet systems consortium licen[cs]e"},
     "mpl": {"mozilla public licen": r"mozilla public licen[cs]e", "mpl": r"mpl"},
     "epl": {"eclipse public licen": r"eclipse public licen[cs]e", "epl": r"epl"},
@@ -37,7 +40,7 @@ FAMILIES = {
     "cpl": {"common public licen": r"common public licen[cs]e"},
     "eupl": {"union public licen": r"european union public licen[cs]e", "eupl": r"eupl"},
     "artistic": {"artistic licen": r"artistic licen[cs]e"},
-    "boost": {"boost software licen": r"boost software licen[cs]e", "bsl": r"bsl"},
+    "boost": {"boost software licen": r"boost software licen[cs]e", "bsl": rf"bsl(?! {ONE_ONE})"},
     "zlib": {"zlib licen": r"zlib licen[cs]e", "libpng licen": r"zlib libpng licen[cs]e"},
     "unlicense": {"unlicense": r"unlicense"},
     "wtfpl": {"want to public licen": r"do what the fuck you want to public licen[cs]e", "wtfpl": r"wtfpl"},
@@ -63,7 +66,7 @@ FAMILIES = {
     "afl": {"academic free licen": r"academic free licen[cs]e"},
     "osl": {"open software licen": r"open software licen[cs]e"},
     "upl": {"universal permissive licen": r"universal permissive licen[cs]e"},
-    "bsl-1.1": {"business source licen": r"business source licen[cs]e"},
+    "bsl-1.1": {"business source licen": r"business source licen[cs]e", "bsl": f"bsl {ONE_ONE}", "busl": r"busl"},
     "sspl": {"side public licen": r"server side public licen[cs]e", "sspl": r"sspl"},
     "elastic": {"elastic licen": r"elastic licen[cs]e"},
     "llama": {"community licen": r"llama( [0-9]+)? community licen[cs]e"},
@@ -80,6 +83,12 @@ OWNER_GRANT = rf"(({GRANTED}) under|((re)?licensed|covered) by) {TERMS}"
 # Apache 2.4 is a server.
 APACHE_VERSION = r" (v(er(sion)?)? ?)?(1 [01]|2 0|2(?! [0-9]))"
 
+# Short names that versions are written onto, as in "GPLv3" and "LGPLv2.1".
+JOINED = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "eupl")
+JOINED_VERSION = r"v?[0-9]+( [0-9]+)?( only| or( any)? later( version)?)?"
+# Short names that mean other things as well, and count only with a version or grant.
+AMBIGUOUS = ("epl",)
+
 # Statements that name no licence family: label, keyword and words.
 STATEMENTS = (
     ("all-rights-reserved", "rights reserved", r"all rights reserved"),
@@ -111,14 +120,20 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
                 (1, label, key, rf"{GRANT}({name})({VERSION})", 1.0),
                 (2, label, key, rf"{GRANT}({name})", 0.9),
                 (3, label, key, rf"({name})({VERSION})", 0.8),
-                (4, label, key, f"({name})", 0.6),
             ]
+            if name not in AMBIGUOUS:
+                rules.append((4, label, key, f"({name})", 0.6))
+    for name in JOINED:
+        rules += [(1, name, name, f"{GRANT}(gnu )?{name}{JOINED_VERSION}", 1.0), (3, name, name, f"(gnu )?{name}{JOINED_VERSION}", 0.8)]
     # Apache and MIT are also owners, and "mit" is a German word: alone they name no licence.
     rules += [
         (0, "apache", "apache", rf"spdx license identifier apache({VERSION})?", 1.0),
         (1, "apache", "apache", rf"{OWNER_GRANT}apache{APACHE_VERSION}", 1.0),
         (2, "apache", "apache", rf"{OWNER_GRANT}apache", 0.9),
         (3, "apache", "apache", rf"apache{APACHE_VERSION}", 0.8),
+        # Alone, "apache2" is a server too.
+        (1, "apache", "apache2", rf"{OWNER_GRANT}apache2( 0)?", 1.0),
+        (3, "apache", "apache2", r"apache2( 0)? licen[cs]ed?", 0.8),
         (0, "mit", "identifier mit", r"spdx license identifier mit", 1.0),
     ]
     # The words that can end a grant keep the German "mit" from passing.
@@ -133,7 +148,7 @@ OPENERS = (r"^(gnu|general|gpl|lesser|library|lgpl|affero|agpl|free|gfdl|apache|
            r"revised|bsd|isc|internet|mozilla|mpl|eclipse|epl|common|cddl|european|eupl|artistic|boost|bsl|zlib|"
            r"unlicense|do|wtfpl|python|psf|php|ruby|openssl|sil|open|openrail|ofl|odbl|odc|public|pddl|cc0|cc|creative|"
            r"creativeml|bigscience|microsoft|ms|academic|universal|business|server|sspl|elastic|llama|etalab|licence|"
-           r"spdx|(re)?licensed|released|distributed|available|published|provided|covered|placed|dedicated|in|into|to|"
+           r"spdx|busl|apache2|([al]?g|m|e|eu)plv?[0-9]+|gfdlv?[0-9]+|(re)?licensed|released|distributed|available|published|provided|covered|placed|dedicated|in|into|to|"
            r"all|tous|alle|proprietary|end|permission|redistribution|you)$")
 
 

@@ -153,6 +153,16 @@ def test_licenses(spark, docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Licensed under the BSL 1.1", "bsl-1.1"), ("BUSL-1.1", "bsl-1.1"), ("BSL-1.0", "boost"), ("GPLv3", "gpl"), ("GNU GPLv2+", "gpl"),
+    ("LGPLv2.1 or later", "lgpl"), ("under AGPL3", "agpl"), ("MIT-licensed code", "mit"), ("BSD-licensed", "bsd"),
+    ("the Apache2 license", "apache"), ("covered by Apache2", "apache"), ("restart apache2 now", None), ("the EPL season starts", None),
+    ("released under the EPL", "epl"), ("EPL-2.0", "epl")])
+def test_licence_names(spark, text, label):
+    hits = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["hits"]
+    assert [h["label"] for h in hits] == ([label] if label else [])
+
+
 def spelled_out(pattern):
     """Texts that match ``pattern``, with each of its alternatives in one at least."""
     def branches(at):
