@@ -9,7 +9,7 @@ window is ever read again, and a restart continues from the stored counts.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,11 +71,12 @@ class AdaptiveScorer:
                     fade = 1.0 if hour is None else 0.5 ** ((h - hour) / self.half_life)
                     hour, before, seen = h, (before + seen) * fade, np.zeros_like(seen)
                 models[h], seen = before, seen + counts[h]
-                states.append(pd.DataFrame({"hour": h, "tree": range(self.model.trees), "before": list(before), "seen": list(seen)}))
+                states.append(pa.table({"hour": [h] * self.model.trees, "tree": pa.array(range(self.model.trees), pa.int32()),
+                                        "before": list(before), "seen": list(seen)}))
             # Only what a failed attempt at this same batch left can be here.
             mode = "append" if first else "overwrite"
             score_by_period(part, self.model, "_hour", WINDOW_KEYS, models).write.mode(mode).parquet(scores)
-            self.spark.createDataFrame(pd.concat(states), STATE_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{learned}-parts")
+            self.spark.createDataFrame(pa.concat_tables(states), STATE_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{learned}-parts")
         if hours:
             # The batch counts as done once its model is complete.
             self.spark.read.schema(STATE_SCHEMA).parquet(f"{learned}-parts").write.mode("overwrite").parquet(learned)

@@ -9,6 +9,7 @@ import pytest
 
 from hostlens import catalog as C
 from hostlens.operators.half_space import HalfSpaceTrees
+from hostlens.session import setting
 from hostlens.streaming.adaptive import AdaptiveScorer
 
 START = dt.datetime(2024, 1, 1)
@@ -48,6 +49,12 @@ def test_later_windows_change_no_score(spark, tmp_path, windows):
     assert all(whole[key] == score for key, score in early.items())
 
 
+def test_scores_do_not_depend_on_the_arrow_setting(spark, tmp_path, windows):
+    whole = apply(spark, tmp_path / "whole", [windows])
+    with setting(spark, "spark.sql.execution.arrow.pyspark.enabled", "false"):
+        assert apply(spark, tmp_path / "plain", [windows[:95], windows[95:]]) == whole
+
+
 def test_counts_follow_the_splits():
     x = np.random.default_rng(2).uniform(0, 3, (50, len(C.MODEL_FEATURES)))
     counts, (feature, threshold) = SMALL.count(x), SMALL.splits
