@@ -62,7 +62,8 @@ class AdaptiveScorer:
             some = hours[first:first + HOURS_AT_ONCE]
             part = rows.where(F.col("_hour").between(some[0], some[-1]))
             counts = {h: np.zeros_like(seen) for h in some}
-            table = count_by_period(part, self.model, "_hour").toPandas()
+            # As Arrow tables, counts come and go as arrays whatever the session's settings.
+            table = count_by_period(part, self.model, "_hour").toArrow().to_pandas()
             for h, of_hour in table.groupby("period"):
                 counts[h][of_hour["tree"], of_hour["node"]] = of_hour["n"]
             models, states = {}, []
