@@ -18,12 +18,18 @@ def _epoch_millis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.unix_millis(F.col(c)) for c in columns if c in df.columns})
 
 
-def export_json_lines(df: DataFrame, path: str, time_columns: Sequence[str] = ()) -> None:
+# Text exports repeat names and values in every line, so the fastest level
+# already shrinks them to a fraction.
+GZIP_LEVEL = {"zlib.compress.level": "BEST_SPEED"}
+
+
+def export_json_lines(df: DataFrame, path: str, time_columns: Sequence[str] = (), compression: str = "none") -> None:
     """Write ``df`` as JSON lines, times as epoch milliseconds, nulls written out.
 
-    ``path`` must not exist yet; exports never replace earlier files.
+    ``path`` must not exist yet; exports never replace earlier files. With
+    ``compression="gzip"`` the files end in ``.json.gz``.
     """
-    _epoch_millis(df, time_columns).write.option("ignoreNullFields", "false").json(path)
+    _epoch_millis(df, time_columns).write.options(**GZIP_LEVEL).json(path, compression=compression, ignoreNullFields=False)
 
 
 def write_raw_json_lines(raw: DataFrame, path: str) -> None:
@@ -72,9 +78,12 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header line each, at a new ``path``."""
-    csv_ready(df).write.options(**CSV_WRITE_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV files with a header line each, at a new ``path``.
+
+    With ``compression="gzip"`` the files end in ``.csv.gz``.
+    """
+    csv_ready(df).write.options(**CSV_WRITE_OPTIONS, **GZIP_LEVEL).csv(path, compression=compression)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -232,6 +232,18 @@ def test_exports_refuse_existing_paths(spark, tmp_path):
     assert spark.read.json(path).count() == 1
 
 
+def test_compressed_exports_hold_the_same_rows(spark, tmp_path):
+    rows = [(k, f"two\nlines {k}") for k in range(50)]
+    df = spark.createDataFrame(rows, "x int, text string").coalesce(1)
+    exports.export_json_lines(df, str(tmp_path / "json"), compression="gzip")
+    exports.export_csv(df, str(tmp_path / "csv"), "gzip")
+    for kind in ("json", "csv"):
+        assert [p.name.endswith(f".{kind}.gz") for p in (tmp_path / kind).glob("part-*")] == [True]
+    assert {(r["x"], r["text"]) for r in spark.read.json(str(tmp_path / "json")).collect()} == set(rows)
+    back = exports.read_csv_text(spark, str(tmp_path / "csv"), df.columns)
+    assert {(int(r["x"]), r["text"]) for r in back.collect()} == set(rows)
+
+
 def test_archive_folder_and_security_only_logs(spark, tmp_path):
     from hostlens.plans.analysis import EndpointAnalysis
     from hostlens.sources import fetch
