@@ -14,7 +14,7 @@ from hostlens.operators.iforest import IsolationForestModel, fit_isolation_fores
 from hostlens.operators.stats import exact_quantile
 from hostlens.operators.windows import rule_evidence_columns
 from hostlens.plans.analysis import EndpointAnalysis
-from hostlens.session import materialize
+from hostlens.session import materialize, small_side_hashed
 from hostlens.sinks.exports import export_json_lines
 from hostlens.sources import archives, snapshot
 
@@ -93,7 +93,8 @@ def run_endpoint_analysis(spark: SparkSession, events: DataFrame, archive_listin
     written = []
     for name, (df, times) in outputs.items():
         path = f"{out_dir}/exports/{name}"
-        export_json_lines(df, path, times)
+        with small_side_hashed(spark):
+            export_json_lines(df, path, times, "gzip")
         written.append((name, path))
     tables = {
         "summary_kpis": reports.summary_kpis(a.scored),
