@@ -121,8 +121,9 @@ def sliding_window_features(events: DataFrame, width_seconds: int = 60,
     Events are first aggregated per host and slide-long bucket (counts and
     the bucket's set of processes), with map-side partial aggregation; each
     bucket then contributes to the width / slide windows that contain it,
-    and the windows merge their buckets' counts and process sets. Busy hosts
-    thus replicate one row per bucket, not every event.
+    and the windows merge their buckets' counts and process sets. Buckets are
+    dealt by host and span of time before they are copied, so only those at
+    the edge of a span are sent twice.
     """
     if width_seconds % slide_seconds:
         raise ValueError("the width must be a multiple of the slide")
@@ -134,13 +135,21 @@ def sliding_window_features(events: DataFrame, width_seconds: int = 60,
         F.sequence(F.lit(0), F.lit(copies - 1)),
         lambda i: F.timestamp_micros(F.unix_micros("_b") - i * F.lit(slide_seconds * 1_000_000)),
     )
+
+    def span(start: Column) -> Column:
+        return floor_to_seconds(start, 60 * width_seconds)
+
+    dealt = buckets.withColumn("_starts", starts).withColumn(
+        "_span", F.explode(F.array_distinct(F.transform("_starts", span)))).repartition("_host", "_span")
+    own = F.filter("_starts", lambda start: span(start) == F.col("_span"))
     return (
-        buckets.select("_host", "_n", "_alerts", "_lsass", "_procs", F.explode(starts).alias("window_start"))
-        .groupBy("_host", "window_start")
+        dealt.select("_host", "_span", "_n", "_alerts", "_lsass", "_procs", F.explode(own).alias("window_start"))
+        .groupBy("_host", "_span", "window_start")
         .agg(
             F.sum("_n").cast("long").alias("total_events"),
             F.sum("_alerts").cast("long").alias("alerts"),
             F.size(F.array_distinct(F.flatten(F.collect_list("_procs")))).cast("long").alias("unique_processes"),
             F.sum("_lsass").cast("long").alias("lsass_accesses"),
         )
+        .drop("_span")
     )

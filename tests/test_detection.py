@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators import detect, features, normalize, severity, windows
@@ -215,3 +216,16 @@ def test_rare_images_and_new_images_on_built_rows(spark):
     new = {(r["_host"], r["_process"]): (r["first_seen"].hour, r["events"])
            for r in hunting.new_process_images(norm).collect()}
     assert new == {("c", "rare.exe"): (5, 2), ("a", "UNKNOWN"): (7, 1)}
+
+
+def test_sliding_windows_across_the_edge_of_an_hour(spark):
+    # Made-up events a few seconds apart around a full hour, two of them by one process.
+    seconds = {3541: "a", 3595: "a", 3600: "b", 3652: "c"}
+    frame = spark.createDataFrame([("h", s, p) for s, p in seconds.items()], "_host string, s long, _process string").select(
+        "_host", "_process", F.timestamp_seconds("s").alias("event_time"), F.lit(True).alias("is_alert"), F.lit(False).alias("f_lsass_access"))
+    sliding = windows.sliding_window_features(frame)
+    got = {(r[0], r[1], r[2]) for r in sliding.select(
+        F.unix_seconds("window_start"), "total_events", "unique_processes").collect()}
+    inside = {start: [p for s, p in seconds.items() if start <= s < start + 60] for start in range(3480, 3660, 10)}
+    assert got == {(start, len(found), len(set(found))) for start, found in inside.items() if found}
+    assert sliding.count() == len(got)
