@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hostlens import catalog as C
 from hostlens.functions import canonical_host
 from hostlens.functions.time import floor_to_seconds, utc_date
-from hostlens.session import materialize
+from hostlens.session import materialize, setting
 
 _US = 1_000_000
 
@@ -279,7 +279,9 @@ def alert_context_events(detected: DataFrame, lookback_seconds: int = 60) -> Dat
                .unionByName(change(counts, F.col("_x") + span, -F.col("_n"), none))
                .unionByName(change(runs.where("_opens"), F.col("_first"), none, one))
                .unionByName(change(runs.where("_closes"), F.col("_last") + span, none, -one)))
-    found = _sums_before(changes, accesses, ("prior_events", "prior_processes"))
+    # These rows are a few bytes each when shuffled and many times that in memory.
+    with setting(detected.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"):
+        found = materialize(_sums_before(changes, accesses, ("prior_events", "prior_processes")), "context_counts")
     return accesses.join(found, ["_host", "_x"]).select(
         "_host", "event_time", "_process", "prior_events", "prior_processes")
 
