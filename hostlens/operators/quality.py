@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions import event_time_is_valid, parse_event_time
+from hostlens.session import materialize
 
 # Raw fields whose presence is profiled per channel and event type.
 PROFILED_FIELDS = (
@@ -15,14 +16,30 @@ PROFILED_FIELDS = (
 )
 
 
+# Size in bits of the map of hashes that occur more than once; it takes 8 MB.
+REPEAT_MAP_BITS = 1 << 26
+
+
 def dedupe_records(raw: DataFrame) -> DataFrame:
     """One row per set of identical records (all columns equal, nulls equal to nulls).
 
-    A hash aggregate over all columns: copies collapse in the map-side
-    partial aggregation, so a record delivered many times shuffles once
-    per task at most.
+    Only records whose hash occurs more than once are sent to other tasks and
+    compared as a whole. A map of fixed size, broadcast to every task, tells
+    them from the rest; what it takes for a repeat by chance is compared as well.
     """
-    return raw.dropDuplicates()
+    record = F.xxhash64(*(F.col(f"`{c}`") for c in raw.columns))
+
+    def place(value: Column) -> Column:
+        return F.pmod(value, F.lit(REPEAT_MAP_BITS)) + 1
+
+    hashes = raw.select(record.alias("hash")).groupBy("hash").agg(F.count("*").alias("times")).where("times > 1")
+    repeats = materialize(hashes.groupBy(F.bitmap_bucket_number(place(F.col("hash"))).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(F.col("hash")))).alias("_bits")), "repeated_hashes")
+    bit = F.bitmap_bit_position(place(record))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = (F.col("_part") == F.bitmap_bucket_number(place(record))) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    repeated = raw.join(F.broadcast(repeats), marked, "left_semi").dropDuplicates()
+    return raw.join(F.broadcast(repeats), marked, "left_anti").unionAll(repeated)
 
 
 def quarantine_reasons(raw: DataFrame) -> DataFrame:

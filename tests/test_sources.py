@@ -15,6 +15,7 @@ from hostlens.plans import queries, runs
 from hostlens.sinks import exports
 from hostlens.sinks.window_store import HostWindowStore
 from hostlens.sources import archives, snapshot
+from hostlens.operators import quality as Q
 from hostlens.operators import windows as W
 from hostlens.plans.analysis import EndpointAnalysis
 from tests.conftest import assert_same_rows, data_root
@@ -324,3 +325,13 @@ def test_archives_by_uri(spark, tmp_path):
     assert [(r["_host"], r["total_events"]) for r in graded] == [("h", 2)]
     with pytest.raises(Exception, match="cannot read archive .*bad.zip"):
         queries.analyze_archives(spark, "unused", [good.as_uri(), (tmp_path / "bad.zip").as_uri()])
+
+
+def test_only_records_that_may_repeat_are_compared(spark, monkeypatch):
+    rows = [(k, None if k % 3 else "x", k / 2) for k in range(500)]
+    raw = spark.createDataFrame([*rows, *rows[:7], *rows[:7]], "id long, `a.b` string, v double")
+    assert sorted(map(tuple, Q.dedupe_records(raw).collect()), key=lambda r: r[0]) == rows
+    assert sorted(map(tuple, Q.dedupe_records(raw.limit(0)).collect())) == []
+    # With a map this small, most places are taken by several records.
+    monkeypatch.setattr(Q, "REPEAT_MAP_BITS", 16)
+    assert sorted(map(tuple, Q.dedupe_records(raw).collect()), key=lambda r: r[0]) == rows
