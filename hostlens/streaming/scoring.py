@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hostlens.functions.time import utc_date
 from hostlens.operators import severity, threats
 from hostlens.operators.iforest import IsolationForestModel
-from hostlens.session import table_exists
+from hostlens.session import small_side_hashed, table_exists
 
 
 def scored_window_stream(windows: DataFrame, model: IsolationForestModel) -> DataFrame:
@@ -42,12 +42,17 @@ def threat_batch_writer(spark: SparkSession, event_store: str, sink_path: str):
         if table_exists(spark, target):
             return  # this batch was already written before a restart
         suspicious = threats.suspicious_windows(batch).persist()
-        days = [r[0] for r in suspicious.select(utc_date(F.col("time_window"))).distinct().collect()]
-        if days:
-            events = spark.read.parquet(event_store).where(F.col("day").isin(days)).drop("day")
-            out = threats.threat_events(events, suspicious)
+        start = F.unix_micros("time_window")
+        span = suspicious.agg(F.collect_set(utc_date(F.col("time_window"))).alias("days"),
+                              F.min(start).alias("first"), F.max(start).alias("last")).first()
+        if span["days"]:
+            # Windows close in order of time, so a batch needs the events of a short span.
+            first, last = (F.timestamp_micros(F.lit(span[end])) for end in ("first", "last"))
+            events = (spark.read.parquet(event_store).where(F.col("day").isin(span["days"]))
+                      .where(F.col("time_window").between(first, last)).drop("day"))
             # Only a leftover of a failed attempt at this same batch can be here.
-            out.write.mode("overwrite").parquet(target)
+            with small_side_hashed(spark):
+                threats.threat_events(events, suspicious).write.mode("overwrite").parquet(target)
         suspicious.unpersist()
 
     return write

@@ -7,8 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from hostlens.functions.time import utc_date
 from hostlens.streaming import events as SE
 from hostlens.streaming import notifications as SN
+from hostlens.streaming import scoring as SS
 from hostlens.streaming import windows as SW
 
 SCHEMA = ("event_time string, received_at timestamp, event_id long, hostname string, image string, "
@@ -78,3 +80,25 @@ def test_notifications_hold_back_repeats_for_an_hour(spark, tmp_path):
     sent = spark.read.parquet(out + "/sink").where("rule = 'f_encoded_cmd'").collect()
     assert sorted(((r["notified_at"] - start).total_seconds() / 60, r["held_back"]) for r in sent) == [
         (0, 0), (60, 3), (120, 3), (500, 0)]
+
+
+def test_threat_batches_join_only_events_of_their_time(spark, tmp_path, monkeypatch):
+    store, sink = str(tmp_path / "events"), str(tmp_path / "sink")
+    raw = spark.createDataFrame([row(f"2024-01-01T{h:02d}:{m:02d}:30Z", rid=h) for h in range(24) for m in (0, 1, 7)], SCHEMA)
+    events = SE.detected_stream(raw)
+    events.withColumn("day", utc_date(F.col("time_window"))).write.partitionBy("day").parquet(store)
+    windows = events.select("_host", "time_window").distinct().where(F.hour("time_window").isin(5, 6)).select(
+        "*", (F.minute("time_window") == 0).alias("is_anomaly"), F.lit(0.0).alias("rule_score"), F.lit("High").alias("severity"),
+        F.lit(7.0).alias("severity_score"), F.lit(-0.6).alias("anomaly_score"), F.lit("made up").alias("top_reasons"))
+    joined, join = [], SS.threats.threat_events
+
+    def counted(of, suspicious):
+        joined.append(of.count())
+        return join(of, suspicious)
+
+    monkeypatch.setattr(SS.threats, "threat_events", counted)
+    SS.threat_batch_writer(spark, store, sink)(windows, 0)
+    found = sorted((r["event_time"].hour, r["event_time"].minute) for r in spark.read.parquet(sink).collect())
+    assert found == [(5, 0), (5, 1), (6, 0), (6, 1)]
+    # The events of 05:00 to 06:05, not of the whole day.
+    assert joined == [5]
