@@ -67,6 +67,13 @@ def test_alert_sink_restarts_without_duplicates(spark, tmp_path):
     assert alerts.where(F.col("f_encoded_cmd")).count() == 2
 
 
+def test_alerts_are_selected_without_adding_up_the_rules(spark):
+    events = SE.detected_stream(spark.createDataFrame([row("2024-01-01T00:01:00Z"), row("2024-01-01T00:01:00Z", cmd="x -enc QQ==")], SCHEMA))
+    assert events.where(F.col("is_alert") != (F.col("rule_score") > 0)).count() == 0
+    plan = events.where("is_alert").select("_host")._jdf.queryExecution().optimizedPlan().toString()
+    assert "mimikatz" in plan and "as bigint) + " not in plan
+
+
 def test_notifications_hold_back_repeats_for_an_hour(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     start = dt.datetime(2024, 1, 1)
