@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostlens import catalog as C
-from hostlens.session import ship_code
+from hostlens.session import setting, ship_code
 from hostlens.streaming.events import detected_stream
 
 
@@ -21,9 +21,11 @@ def rule_hits(raw_stream: DataFrame) -> DataFrame:
 
     Events without an arrival time can't be ordered and are left out.
     """
-    hit = F.array_compact(F.array(*(F.when(F.col(flag), F.lit(flag)) for flag in C.FLAG_COLUMNS)))
+    # Misses are dropped after the explode: compacted before it, the rules would be tested twice.
+    hit = F.array(*(F.when(F.col(flag), F.lit(flag)) for flag in C.FLAG_COLUMNS))
     arrived = detected_stream(raw_stream, keep=("received_at",)).where(F.col("received_at").isNotNull())
-    return arrived.select("_host", F.explode(hit).alias("rule"), F.unix_micros("received_at").alias("at"))
+    hits = arrived.select("_host", F.explode(hit).alias("rule"), F.unix_micros("received_at").alias("at"))
+    return hits.where(F.col("rule").isNotNull())
 
 
 def throttle(times: np.ndarray, quiet: int, last: int | None, held: int) -> tuple[list[tuple[int, int]], int | None, int]:
@@ -71,7 +73,14 @@ def notification_stream(raw_stream: DataFrame, quiet: dt.timedelta = dt.timedelt
 
 def start_notification_sink(notifications: DataFrame, sink_path: str, checkpoint_path: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Append notifications to a Parquet folder, each exactly once across restarts."""
-    return (notifications.writeStream.format("parquet").option("path", sink_path)
-            .option("checkpointLocation", checkpoint_path).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+    """Append notifications to a Parquet folder, each exactly once across restarts.
+
+    The state is small, but each of its partitions costs a task with a Python
+    worker and a commit in every batch, so there is one per core. A restarted
+    stream keeps the number it began with.
+    """
+    spark = notifications.sparkSession
+    with setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        return (notifications.writeStream.format("parquet").option("path", sink_path)
+                .option("checkpointLocation", checkpoint_path).outputMode("append")
+                .trigger(**(trigger or {"availableNow": True})).start())

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from hostlens.functions.time import utc_date
+from hostlens.session import setting
 from hostlens.streaming import events as SE
 from hostlens.streaming import notifications as SN
 from hostlens.streaming import scoring as SS
@@ -74,6 +75,17 @@ def test_alerts_are_selected_without_adding_up_the_rules(spark):
     assert "mimikatz" in plan and "as bigint) + " not in plan
 
 
+def test_notification_state_has_a_partition_per_core(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, landing, 0, [row("2024-01-01T00:01:00Z", cmd="x -enc QQ==")])
+    cores = spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", str(cores + 3)):
+        query = SN.start_notification_sink(SN.notification_stream(stream(spark, landing)), out + "/sink", out + "/cp")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == cores
+
+
 def test_notifications_hold_back_repeats_for_an_hour(spark, tmp_path):
     landing, out = str(tmp_path / "in"), str(tmp_path / "out")
     start = dt.datetime(2024, 1, 1)
