@@ -17,6 +17,10 @@ from hostlens.functions import canonical_host, floor_to_seconds
 
 WINDOW_KEYS = ("_host", "time_window")
 
+# What ``host_window_features`` reads of an event.
+WINDOW_INPUTS = (*WINDOW_KEYS, "event_id", *C.FLAG_COLUMNS, "_process", "_parent", "_user",
+                 "cmd_len", "proc_depth", "is_system_ctx")
+
 
 def _distinct_count(col: str) -> Column:
     return F.size(F.collect_set(col)).cast("long")

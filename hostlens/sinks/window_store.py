@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from hostlens import catalog as C
 from hostlens.functions.time import utc_date
-from hostlens.operators.windows import WINDOW_KEYS, host_window_features
+from hostlens.operators.windows import WINDOW_INPUTS, WINDOW_KEYS, host_window_features
 from hostlens.plans.analysis import EndpointAnalysis
 from hostlens.session import table_exists
 
@@ -75,7 +75,7 @@ class HostWindowStore:
         Applying the same batch again changes nothing, nor does one without
         valid events.
         """
-        detected = EndpointAnalysis(raw_batch).detected.withColumn("day", utc_date(F.col("time_window")))
+        detected = EndpointAnalysis(raw_batch).detected.select(*WINDOW_INPUTS).withColumn("day", utc_date(F.col("time_window")))
         # Every attempt writes to a folder of its own; only finished ones are listed.
         listed = f"{self.root}/batches"
         batches = {r["batch_id"]: r for r in self._lines(listed, BATCH_SCHEMA).collect()}

@@ -162,6 +162,12 @@ def test_window_store_is_idempotent_and_matches_batch(spark, tmp_path):
     assert_same_rows(twice, expected)
 
 
+def test_window_store_keeps_only_what_windows_are_built_from(spark, tmp_path):
+    raw = spark.read.parquet(str(data_root() / "sf0.001/endpoint_events.parquet")).limit(50)
+    HostWindowStore(spark, str(tmp_path)).apply_batch(raw, 0)
+    assert set(spark.read.parquet(str(tmp_path / "events")).columns) == {*W.WINDOW_INPUTS, "write", "day"}
+
+
 def test_window_store_takes_batches_without_events(spark, tmp_path):
     raw = spark.read.parquet(str(data_root() / "sf0.001/endpoint_events.parquet")).where("hostname like 'DC01%'")
     # Made-up junk times: none of these rows is a valid event.
