@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hostlens import catalog as C
 from hostlens.operators import detect, features, iforest, normalize, severity, threats, windows
-from hostlens.session import materialize
+from hostlens.session import materialize, small_scans
 
 
 class EndpointAnalysis:
@@ -54,7 +54,9 @@ class EndpointAnalysis:
     # -- window level (materialised) -------------------------------------------------
     @cached_property
     def windows(self) -> DataFrame:
-        return materialize(windows.host_window_features(self.detected), "host_windows")
+        # Beyond a few windows, a task sorts its events by window.
+        with small_scans(self.spark):
+            return materialize(windows.host_window_features(self.detected), "host_windows")
 
     @cached_property
     def evidence(self) -> DataFrame:

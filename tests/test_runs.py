@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostlens.operators import detect, normalize
-from hostlens.plans import queries
+from hostlens.plans import analysis, queries
+from hostlens.session import setting
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -51,6 +52,23 @@ def test_threat_rows_equal_suspicious_window_totals(spark, folder):
     assert kpis["anomalous_windows"] <= 0.05 * kpis["windows"] + 2
 
 
+def test_tasks_that_build_windows_and_join_threats_read_little(spark, tmp_path, monkeypatch):
+    events = spark.range(0, 16, 1, 16).selectExpr("'2024-01-01T00:00:00Z' as event_time", "concat('host', id) as hostname")
+    events.write.parquet(f"{tmp_path}/endpoint_events.parquet")
+
+    def scan_tasks() -> int:
+        return queries.normalize_events(spark, str(tmp_path)).rdd.getNumPartitions()
+
+    seen, materialize, export = {}, analysis.materialize, queries.X.export_csv
+    monkeypatch.setattr(analysis, "materialize", lambda df, name: (seen.update({name: scan_tasks()}), materialize(df, name))[1])
+    monkeypatch.setattr(queries.X, "export_csv", lambda *args: (seen.update(export=scan_tasks()), export(*args))[1])
+    # Opening a file counts as reading 4 MB, so sixteen small ones make 64 MB.
+    with setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        assert scan_tasks() == 1
+        queries.export_alerts_csv(spark, str(tmp_path))
+    assert seen["host_windows"] == seen["export"] == 4
+
+
 def test_strict_signature_mode(spark):
     df = spark.createDataFrame(
         [(1, None, None), (1, "False", "Valid"), (1, "true", "Expired"), (1, "true", "Invalid")],
