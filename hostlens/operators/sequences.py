attack_sequences: hand slices to Python in batches, not one by one

Symptom: attack_sequences used 1357 CPU seconds per GB of input, and two single tasks of 41 s each made up most of its time.
Evidence: Each half-hour slice of a host was a pandas group of its own, twice. 12,620 slices held 20,166 candidate sequences, so building a DataFrame per call cost far more than the search in it. Python took 949 CPU seconds per GB.
Fix: Slices are stored as rows with their sorted candidates, and vectorised functions take them in Arrow batches. The search within a slice and the chaining of a host's slices are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1486 -> 401 s, shuffle 0.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 108 -> 13 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 7084 -> 1457 s, shuffle 1.34 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 261 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1421 -> 527 s, shuffle 0.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -58,22 +58,18 @@ def possible_chains(detected: DataFrame, within: dt.timedelta) -> DataFrame:
             .select("host", "slice", "command", "end.access", "end.connection"))
 
 
-def _sorted(chains: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    chains = chains.sort_values(["command", "connection"])
-    return chains, chains["command"].to_numpy(), chains["connection"].to_numpy()
-
-
-def slice_exits(chains: pd.DataFrame) -> pd.DataFrame:
-    """When the last sequence of a slice ends, by the end of the one before: ``exits[i]`` if that is below ``untils[i]``."""
-    chains, begin, end = _sorted(chains)
-    follow = np.searchsorted(begin, end, "right")
-    last = end.copy()
-    for i in reversed(range(len(last))):
-        if follow[i] < len(last):
-            last[i] = last[follow[i]]
-    keep = np.append(last[1:] != last[:-1], True)
-    return pd.DataFrame({"host": chains["host"].iloc[:1], "slice": chains["slice"].iloc[:1],
-                         "untils": [begin[keep]], "exits": [last[keep]]})
+def slice_exits(commands: pd.Series, connections: pd.Series) -> pd.DataFrame:
+    """When the last sequence of each slice ends, by the end of the one before: ``exits[i]`` if that is below ``untils[i]``."""
+    slices = []
+    for begin, end in zip(commands, connections):
+        follow = np.searchsorted(begin, end, "right")
+        last = end.copy()
+        for i in reversed(range(len(last))):
+            if follow[i] < len(last):
+                last[i] = last[follow[i]]
+        keep = np.append(last[1:] != last[:-1], True)
+        slices.append((begin[keep], last[keep]))
+    return pd.DataFrame(slices, columns=["untils", "exits"])
 
 
 def slice_entries(slices: pd.DataFrame) -> pd.DataFrame:
@@ -86,14 +82,16 @@ def slice_entries(slices: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": slices["host"], "slice": slices["slice"], "entry": entries})
 
 
-def chosen_chains(chains: pd.DataFrame) -> pd.DataFrame:
-    """The sequences taken in a slice, each the first to end after the one before."""
-    chains, begin, end = _sorted(chains)
-    taken, at = [], int(np.searchsorted(begin, chains["entry"].iloc[0], "right"))
-    while at < len(begin):
-        taken.append(at)
-        at = int(np.searchsorted(begin, end[at], "right"))
-    return chains.iloc[taken][["host", "command", "access", "connection"]]
+def chosen_chains(commands: pd.Series, connections: pd.Series, entries: pd.Series) -> pd.Series:
+    """Positions of the sequences taken in each slice, each the first to end after the one before."""
+    slices = []
+    for begin, end, entry in zip(commands, connections, entries):
+        taken, at = [], int(np.searchsorted(begin, entry, "right"))
+        while at < len(begin):
+            taken.append(at)
+            at = int(np.searchsorted(begin, end[at], "right"))
+        slices.append(taken)
+    return pd.Series(slices, dtype=object)
 
 
 def attack_chains(detected: DataFrame, within: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
@@ -105,10 +103,15 @@ def attack_chains(detected: DataFrame, within: dt.timedelta = dt.timedelta(minut
     are left out.
     """
     ship_code(detected.sparkSession)
-    chains = materialize(possible_chains(detected, within), "attack_chains")
-    exits = chains.groupBy("host", "slice").applyInPandas(
-        slice_exits, "host string, slice long, untils array<long>, exits array<long>")
-    entries = exits.groupBy("host").applyInPandas(slice_entries, "host string, slice long, entry long")
-    taken = chains.join(entries, ["host", "slice"]).groupBy("host", "slice").applyInPandas(
-        chosen_chains, "host string, command long, access long, connection long")
+    # One row per slice, so that Python gets many at once: a call for each would cost far more than its work.
+    chains = F.sort_array(F.collect_list(F.struct("command", "connection", "access")))
+    slices = materialize(possible_chains(detected, within).groupBy("host", "slice").agg(chains.alias("chains")), "attack_chains")
+    exits = F.pandas_udf(slice_exits, "untils array<long>, exits array<long>")
+    entries = (slices.select("host", "slice", exits("chains.command", "chains.connection").alias("last"))
+               .select("host", "slice", "last.*")
+               .groupBy("host").applyInPandas(slice_entries, "host string, slice long, entry long"))
+    chosen = F.pandas_udf(chosen_chains, "array<int>")
+    taken = (slices.join(entries, ["host", "slice"])
+             .withColumn("taken", chosen("chains.command", "chains.connection", "entry"))
+             .select("host", F.inline(F.transform("taken", lambda at: F.col("chains")[at]))))
     return taken.select("host", *[F.timestamp_micros(c).alias(f"{c}_time") for c in ("command", "access", "connection")])

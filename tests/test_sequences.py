@@ -62,6 +62,14 @@ def test_sequences_equal_a_walk(spark, minutes, rate):
     assert got == plain(rows) and len(got) > 3
 
 
+def test_repeats_and_events_without_host_or_time(spark):
+    at = lambda minute: dt.datetime(2026, 3, 2, 1, minute)
+    rows = [("a", at(0), True, False, 1), ("a", at(5), False, True, 10), ("a", at(20), False, False, 3)]
+    odd = [(None, *row[1:]) for row in rows] + [(None, None, True, True, 3), ("", at(1), True, True, None)]
+    found = attack_chains(spark.createDataFrame(rows + rows + odd, SCHEMA))
+    assert [tuple(r) for r in found.collect()] == [("a", at(0), at(5), at(20))]
+
+
 def test_limits(spark):
     at = lambda *parts: dt.datetime(2026, 3, 2, *parts)
     rows = [("a", at(1), True, False, 1), ("a", at(1, 10), False, True, 10), ("a", at(1, 30), False, False, 3),
@@ -71,6 +79,13 @@ def test_limits(spark):
     assert attack_chains(spark.createDataFrame(rows, SCHEMA).limit(0)).count() == 0
 
 
+def test_slices_share_python_calls(spark):
+    found = attack_chains(spark.createDataFrame(made_up(1, 200, 3), SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Only the chaining of a host's slices takes a call for each group.
+    assert "ArrowEvalPython" in plan and plan.count("FlatMapGroupsInPandas") == 1
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_stored_events(spark, name):
     if not (data_root() / name).exists():
