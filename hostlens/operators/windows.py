sliding_window_features: build windows by looking ahead, not by copying buckets

Symptom: sliding_window_features spilled 33 MB to disk over 0.09 GB of input, all of it in its last stage.
Evidence: That stage copied each ten-second bucket, with its set of processes, into six windows and then grouped the copies: six times the 2.0 million buckets were sorted, for 190 s of task time.
Fix: Buckets are sorted once by host and time. The first bucket of a window looks ahead to the others in it, so copies are neither grouped nor sorted, and window starts are no longer sent with the buckets.
Effect: at 1 GB of input CPU 1208 -> 939 s, shuffle 2.41 -> 1.71 GB, spill 3.39 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 35 -> 43 s, peak JVM execution memory of a task 0 -> 403 MB; at 6 GB of input CPU 6152 -> 4002 s, shuffle 15.09 -> 10.60 GB, spill 17.85 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 0 -> 302 MB; with hot keys, at 1 GB of input CPU 1194 -> 801 s, shuffle 2.41 -> 1.71 GB, spill 3.40 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 0 -> 403 MB.

@@ -9,7 +9,7 @@ hold the distinct values of one window only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens import catalog as C
@@ -123,37 +123,45 @@ def sliding_window_features(events: DataFrame, width_seconds: int = 60,
     """Host activity over sliding windows ``[s, s + width)``, ``s`` a multiple of the slide.
 
     Events are first aggregated per host and slide-long bucket (counts and
-    the bucket's set of processes), with map-side partial aggregation; each
-    bucket then contributes to the width / slide windows that contain it,
-    and the windows merge their buckets' counts and process sets. Buckets are
-    dealt by host and span of time before they are copied, so only those at
-    the edge of a span are sent twice.
+    the bucket's set of processes), with map-side partial aggregation. Buckets
+    are dealt by host and span of time; only those at the edge of a span are
+    sent twice. Each window comes from the first bucket in it, which looks ahead
+    to the others, so buckets are sorted once and never copied into all the
+    windows that hold them.
     """
     if width_seconds % slide_seconds:
         raise ValueError("the width must be a multiple of the slide")
-    copies = width_seconds // slide_seconds
+    width, slide = width_seconds * 1_000_000, slide_seconds * 1_000_000
+    reach = width - slide
     buckets = events.groupBy("_host", floor_to_seconds(F.col("event_time"), slide_seconds).alias("_b")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("is_alert").alias("_alerts"),
         F.count_if("f_lsass_access").alias("_lsass"), F.collect_set("_process").alias("_procs"))
-    starts = F.transform(
-        F.sequence(F.lit(0), F.lit(copies - 1)),
-        lambda i: F.timestamp_micros(F.unix_micros("_b") - i * F.lit(slide_seconds * 1_000_000)),
-    )
 
     def span(start: Column) -> Column:
-        return floor_to_seconds(start, 60 * width_seconds)
+        return F.floor(start / F.lit(60 * width))
+
+    at = F.col("_at")
+    dealt = (buckets.withColumn("_at", F.unix_micros("_b")).drop("_b")
+             .withColumn("_span", F.explode(F.array_distinct(F.array(span(at - reach), span(at)))))
+             .repartition("_host", "_span"))
+    by_time = Window.partitionBy("_host", "_span").orderBy("_at")
+    ahead = F.collect_list(F.struct("_at", "_n", "_alerts", "_lsass", "_procs")).over(by_time.rangeBetween(0, reach))
+    starts = F.filter(F.sequence(at - reach, at, F.lit(slide)), lambda start: (span(start) == F.col("_span"))
+                      & (F.col("_before").isNull() | (start > F.col("_before"))))
+    inside = F.filter("_ahead", lambda bucket: bucket["_at"] < F.col("_start") + width)
+
+    def total(counts: str) -> Column:
+        return F.aggregate(F.col(f"_inside.{counts}"), F.lit(0).cast("long"), lambda sum_, n: sum_ + n)
 
-    dealt = buckets.withColumn("_starts", starts).withColumn(
-        "_span", F.explode(F.array_distinct(F.transform("_starts", span)))).repartition("_host", "_span")
-    own = F.filter("_starts", lambda start: span(start) == F.col("_span"))
     return (
-        dealt.select("_host", "_span", "_n", "_alerts", "_lsass", "_procs", F.explode(own).alias("window_start"))
-        .groupBy("_host", "_span", "window_start")
-        .agg(
-            F.sum("_n").cast("long").alias("total_events"),
-            F.sum("_alerts").cast("long").alias("alerts"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_procs")))).cast("long").alias("unique_processes"),
-            F.sum("_lsass").cast("long").alias("lsass_accesses"),
+        dealt.select("_host", "_span", "_at", F.lag("_at").over(by_time).alias("_before"), ahead.alias("_ahead"))
+        .select("_host", "_ahead", F.explode(starts).alias("_start"))
+        .select("_host", "_start", inside.alias("_inside"))
+        .select(
+            "_host", F.timestamp_micros("_start").alias("window_start"),
+            total("_n").alias("total_events"),
+            total("_alerts").alias("alerts"),
+            F.size(F.array_distinct(F.flatten("_inside._procs"))).cast("long").alias("unique_processes"),
+            total("_lsass").alias("lsass_accesses"),
         )
-        .drop("_span")
     )

@@ -229,3 +229,17 @@ def test_sliding_windows_across_the_edge_of_an_hour(spark):
     inside = {start: [p for s, p in seconds.items() if start <= s < start + 60] for start in range(3480, 3660, 10)}
     assert got == {(start, len(found), len(set(found))) for start, found in inside.items() if found}
     assert sliding.count() == len(got)
+
+
+def test_sliding_windows_are_not_regrouped(spark):
+    # Made-up events: one repeated, one without a host, one without a process, one without a time.
+    rows = [("h", 5, "a"), ("h", 5, "a"), ("h", 62, None), (None, 5, "a"), ("h", None, "b")]
+    frame = spark.createDataFrame(rows, "_host string, s long, _process string").select(
+        "_host", "_process", F.timestamp_seconds("s").alias("event_time"), (F.col("s") == 5).alias("is_alert"), F.lit(True).alias("f_lsass_access"))
+    sliding = windows.sliding_window_features(frame)
+    got = {tuple(r) for r in sliding.withColumn("window_start", F.unix_seconds("window_start")).collect()}
+    early, late = range(-50, 10, 10), range(10, 70, 10)
+    assert got == {("h", start, 2, 2, 1, 2) for start in early} | {("h", start, 1, 0, 0, 1) for start in late} | {
+        (None, start, 1, 1, 1, 1) for start in early}
+    # Grouping copies of each bucket by window would hold six times as many rows in a task.
+    assert sliding._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
