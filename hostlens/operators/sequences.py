attack_sequences: fold host names only for events that can be a step

Symptom: Reading the events was the largest cost left in attack_sequences.
Evidence: The filter trimmed and folded the host name of every event with a regular expression before it tested whether the event is a command, an LSASS access or a connection. Most events are none of these.
Fix: The filter tests for a step first, and for an unknown host only then. The notes now also hold figures for larger input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1486 -> 401 s, shuffle 0.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 108 -> 13 s, peak JVM execution memory of a task 272 -> 272 MB; at 6 GB of input CPU 7084 -> 1457 s, shuffle 1.34 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 261 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1421 -> 527 s, shuffle 0.22 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 106 -> 19 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -36,7 +36,8 @@ def possible_chains(detected: DataFrame, within: dt.timedelta) -> DataFrame:
         host.alias("host"), F.unix_micros("event_time").alias("t"), F.col("f_encoded_cmd").alias("is_command"),
         F.col("f_lsass_access").alias("is_access"), F.col("event_id").eqNullSafe(F.lit(C.EID_NETWORK_CONNECT)).alias("is_connection"))
     kinds = ("is_command", "is_access", "is_connection")
-    steps = materialize(steps.where("host != 'unknown' and (is_command or is_access or is_connection)")
+    # In this order, the canonical host is worked out for steps only, not for all events.
+    steps = materialize(steps.where("(is_connection or is_access or is_command) and host != 'unknown'")
                         .groupBy("host", "t").agg(*[F.max(k).alias(k) for k in kinds]), "attack_steps")
     # Commands and accesses also count for connections in the next slice.
     own = F.floor(F.col("t") / span)
